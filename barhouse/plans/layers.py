@@ -147,3 +147,108 @@ def layer_readback_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((name, stored.count(), [(f.name, f.dataType) for f in stored.schema.fields] ==
                      [(f.name, f.dataType) for f in schema.fields]))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, schema_ok boolean")
+
+
+# -- reference SQL (DuckDB, over views named after the tables) -------------------------
+# These state each result independently of the Spark plans, for tests.
+
+
+def sql_number(c: str) -> str:
+    """DuckDB text-to-double rule matching ``measure_value``."""
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST({t} AS DOUBLE) END"
+
+
+def sql_label(t: str) -> str:
+    return f"strftime({t} - INTERVAL 15 MINUTE, '%H:%M:%S') || ' - ' || strftime({t}, '%H:%M:%S')"
+
+
+def raw_data_cte(log: str = "bar_log") -> str:
+    return f"""raw_data AS (
+  SELECT batch_id, "index", "date", currency, "open", high, low, "close", volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY currency, "date" ORDER BY batch_id DESC, "index" DESC) AS rn
+    FROM {log} WHERE currency IS NOT NULL AND "date" IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT batch_id, "index", "date", currency, "open", high, low, "close", volume
+  FROM {log} WHERE currency IS NULL OR "date" IS NULL)"""
+
+
+DIMENSION_CTE = """dim AS (
+  SELECT (row_number() OVER (ORDER BY batch_id, "index") - 1)::BIGINT AS cur_id, currency AS cur_name
+  FROM (SELECT currency, batch_id, "index",
+               row_number() OVER (PARTITION BY currency ORDER BY batch_id, "index") AS rn
+        FROM raw_data WHERE currency IS NOT NULL) WHERE rn = 1)"""
+
+FACTS_CTE = f"""facts AS (
+  SELECT (row_number() OVER (PARTITION BY d.cur_id ORDER BY r.batch_id, r."index") - 1)::BIGINT AS id,
+         d.cur_id, d.cur_name, r."date",
+         {sql_number('r."open"')} AS "open", {sql_number('r.high')} AS high, {sql_number('r.low')} AS low,
+         {sql_number('r."close"')} AS "close", {sql_number('r.volume')} AS volume,
+         r."open" AS open_text, r.high AS high_text, r.low AS low_text, r.volume AS volume_text
+  FROM raw_data r JOIN dim d ON r.currency = d.cur_name)"""
+
+
+def daily_cte(suffix: str = "") -> str:
+    v, h, lo = f"volume{suffix}", f"high{suffix}", f"low{suffix}"
+    return f"""daily AS (
+  SELECT cur_id, currency_name, datestamp, total_volume, open_price, close_price,
+         CASE WHEN open_price <> 0 THEN close_price / open_price * 100 - 100 END AS difference,
+         {sql_label('tv')} AS max_value_time, {sql_label('th')} AS max_price_time, {sql_label('tl')} AS min_price_time
+  FROM (SELECT cur_id, cur_name AS currency_name, "date"::DATE::TIMESTAMP AS datestamp,
+               sum(volume) AS total_volume,
+               first("open" ORDER BY "date") AS open_price,
+               first("close" ORDER BY "date" DESC) AS close_price,
+               first("date" ORDER BY {v} DESC, "date") FILTER (WHERE {v} IS NOT NULL) AS tv,
+               first("date" ORDER BY {h} DESC, "date") FILTER (WHERE {h} IS NOT NULL) AS th,
+               first("date" ORDER BY {lo}, "date") FILTER (WHERE {lo} IS NOT NULL) AS tl
+        FROM facts WHERE "date" IS NOT NULL GROUP BY ALL))"""
+
+
+MART_COLUMNS = ("datestamp, currency_name, total_volume, open_price, close_price, difference, "
+                "max_value_time, max_price_time, min_price_time")
+
+MART_FULL_SELECT = f"""SELECT (row_number() OVER (ORDER BY cur_id DESC, datestamp) - 1)::BIGINT AS "index", {MART_COLUMNS}
+FROM daily"""
+
+DELTA_CTE = """delta AS (
+  SELECT cur_id, currency_name,
+         CASE WHEN d2 IS NULL THEN strftime(d1, '%Y-%m-%d')
+              ELSE strftime(d2, '%Y-%m-%d') || ' - ' || strftime(d1, '%Y-%m-%d') END AS dates_diff,
+         v1 - v2 AS total_volume, o1 - o2 AS open_price, c1 - c2 AS close_price, p1 - p2 AS difference
+  FROM (SELECT cur_id, currency_name,
+               max(datestamp) FILTER (WHERE rk = 1) AS d1, max(datestamp) FILTER (WHERE rk = 2) AS d2,
+               max(total_volume) FILTER (WHERE rk = 1) AS v1, max(total_volume) FILTER (WHERE rk = 2) AS v2,
+               max(open_price) FILTER (WHERE rk = 1) AS o1, max(open_price) FILTER (WHERE rk = 2) AS o2,
+               max(close_price) FILTER (WHERE rk = 1) AS c1, max(close_price) FILTER (WHERE rk = 2) AS c2,
+               max(difference) FILTER (WHERE rk = 1) AS p1, max(difference) FILTER (WHERE rk = 2) AS p2
+        FROM (SELECT *, row_number() OVER (PARTITION BY currency_name ORDER BY datestamp DESC) AS rk FROM daily)
+        WHERE rk <= 2 GROUP BY ALL))"""
+
+RAW_LATEST_BARS_SQL = f"WITH {raw_data_cte()} SELECT * FROM raw_data"
+
+SYMBOL_DIMENSION_SQL = f"WITH {raw_data_cte()}, {DIMENSION_CTE} SELECT cur_id, cur_name FROM dim"
+
+CORE_FACTS_SQL = f"""WITH {raw_data_cte()}, {DIMENSION_CTE}, {FACTS_CTE}
+SELECT id, cur_id, cur_name, "date", "open", high, low, "close", volume FROM facts"""
+
+MART_FULL_SQL = f"WITH {raw_data_cte()}, {DIMENSION_CTE}, {FACTS_CTE}, {daily_cte()} {MART_FULL_SELECT}"
+
+MART_FULL_TEXT_ORDER_SQL = f"WITH {raw_data_cte()}, {DIMENSION_CTE}, {FACTS_CTE}, {daily_cte('_text')} {MART_FULL_SELECT}"
+
+MART_DELTA_SQL = f"""WITH {raw_data_cte()}, {DIMENSION_CTE}, {FACTS_CTE}, {daily_cte()}, {DELTA_CTE}
+SELECT (row_number() OVER (ORDER BY cur_id DESC) - 1)::BIGINT AS "index", dates_diff, currency_name,
+       total_volume, open_price, close_price, difference FROM delta"""
+
+MART_LAST_TWO_DAYS_SQL = f"""WITH {raw_data_cte()}, {DIMENSION_CTE}, {FACTS_CTE}, {daily_cte()},
+full_mart AS ({MART_FULL_SELECT})
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY currency_name ORDER BY datestamp DESC)::INTEGER AS recency
+               FROM full_mart) WHERE recency <= 2"""
+
+MART_DAY_OVER_DAY_SQL = f"""WITH {raw_data_cte()}, {DIMENSION_CTE}, {FACTS_CTE}, {daily_cte()}
+SELECT currency_name, datestamp,
+       lag(datestamp) OVER w AS prev_datestamp,
+       total_volume - lag(total_volume) OVER w AS total_volume,
+       open_price - lag(open_price) OVER w AS open_price,
+       close_price - lag(close_price) OVER w AS close_price,
+       difference - lag(difference) OVER w AS difference
+FROM daily WINDOW w AS (PARTITION BY currency_name ORDER BY datestamp)"""
