@@ -14,20 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.operators.sizing import materialize
 from barhouse.session import default_partitions
 
 
 def global_ordinal(df: DataFrame, name: str, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... over the whole frame in ``order`` (which must be unique).
 
-    The frame is range-partitioned into a fixed number of partitions (a fixed
-    count is never coalesced by adaptive execution, so partition ids are stable),
-    sorted inside each partition, and given a monotonically increasing id.  The
+    The frame is range-partitioned into a fixed number of partitions, sorted
+    inside each partition, and given a monotonically increasing id.  The
     per-partition row counts form a table with one row per partition; its running
     sum is broadcast back.  That table's size is bounded by the partition count.
+
+    Range boundaries come from a sample, and the two uses of the partitioned rows
+    (counting and numbering) are planned separately, so the partitioned rows are
+    stored once with their partition ids; both uses then read the same ids.
     """
     n = partitions or default_partitions(df.sparkSession)
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -140,3 +140,59 @@ def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = layers.raw_data(spark, tables_dir)
     dim = core.symbol_dimension(raw)
     return checks.orphan_facts(core.core_facts(raw, dim), dim)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+
+_CORE = f"{layers.raw_data_cte()}, {layers.DIMENSION_CTE}, {layers.FACTS_CTE}"
+
+SYMBOL_BARS_SQL = f"""WITH {_CORE}
+SELECT id, "date", "open", high, low, "close", volume FROM facts WHERE cur_name = '{DEFAULT_SYMBOL}'"""
+
+DAY_BARS_SQL = f"""WITH {_CORE}
+SELECT cur_name, "date", "open", high, low, "close", volume FROM facts
+WHERE "date" >= TIMESTAMP '{DEFAULT_DAY}' AND "date" < TIMESTAMP '{DEFAULT_DAY}' + INTERVAL 1 DAY"""
+
+SORTED_SYMBOL_BARS_SQL = f"""WITH {_CORE}
+SELECT (row_number() OVER (ORDER BY "date") - 1)::BIGINT AS seq, "date", "open", high, low, "close", volume
+FROM facts WHERE cur_name = '{DEFAULT_SYMBOL}' AND "date" IS NOT NULL"""
+
+EXTREME_BARS_SQL = f"""WITH {_CORE},
+g AS (SELECT *, "date"::DATE AS day,
+        max(volume) OVER w AS vmax, max(high) OVER w AS hmax, min(low) OVER w AS lmin
+      FROM facts WHERE "date" IS NOT NULL WINDOW w AS (PARTITION BY cur_name, "date"::DATE))
+SELECT cur_name, day, 'volume' AS measure, "date", volume AS value FROM g WHERE volume = vmax
+UNION ALL SELECT cur_name, day, 'high', "date", high FROM g WHERE high = hmax
+UNION ALL SELECT cur_name, day, 'low', "date", low FROM g WHERE low = lmin"""
+
+BAR_INTERVAL_LABELS_SQL = f"""WITH {_CORE}
+SELECT cur_name, "date", "date"::DATE AS day, {layers.sql_label('"date"')} AS label FROM facts WHERE "date" IS NOT NULL"""
+
+INTRADAY_GAPS_SQL = f"""WITH {_CORE}
+SELECT cur_name, "date"::DATE AS day, count(*) AS n_bars, min("date") AS first_bar, max("date") AS last_bar,
+       (floor(epoch_us(max("date") - min("date")) / 900000000) + 1 - count(*))::BIGINT AS missing
+FROM facts WHERE "date" IS NOT NULL GROUP BY ALL"""
+
+SYMBOL_HISTORY_SUMMARY_SQL = f"""WITH {_CORE}
+SELECT cur_id, cur_name, count(*) AS n_bars, count(DISTINCT "date"::DATE) AS n_days,
+       min("date") AS first_bar, max("date") AS last_bar, sum(volume) AS total_volume
+FROM facts GROUP BY ALL"""
+
+SYMBOL_VIEW_NAMES_SQL = f"""WITH {_CORE},
+v AS (SELECT d.cur_id, d.cur_name,
+             regexp_replace('core_' || lower(d.cur_name) || '_curdata', '[^a-z0-9_]', '_', 'g') AS view_name,
+             (SELECT count(*) FROM facts f WHERE f.cur_id = d.cur_id) AS n_bars
+      FROM dim d)
+SELECT cur_id, cur_name, view_name, count(*) OVER (PARTITION BY view_name) > 1 AS collides, n_bars FROM v"""
+
+SYMBOL_FACT_PARTITIONS_SQL = f"""WITH {_CORE}
+SELECT cur_id, cur_name, count(*) AS bar_rows, min("date") AS first_date, max("date") AS last_date,
+       'core_' || lower(cur_name) || '_curdata' AS view_name
+FROM facts GROUP BY ALL"""
+
+DIMENSION_KEY_VIOLATIONS_SQL = f"""WITH {layers.raw_data_cte()}, {layers.DIMENSION_CTE}
+SELECT cur_id, cur_name, count(*) OVER (PARTITION BY cur_id) AS count FROM dim
+QUALIFY cur_id IS NULL OR count(*) OVER (PARTITION BY cur_id) > 1"""
+
+ORPHAN_FACTS_SQL = f"""WITH {_CORE}
+SELECT id, cur_id, "date" FROM facts WHERE cur_id IS NOT NULL AND cur_id NOT IN (SELECT cur_id FROM dim)"""

@@ -150,3 +150,74 @@ def extreme_order_disagreements(spark: SparkSession, tables_dir: str) -> DataFra
         daily.select("currency_name", "datestamp", F.inline(labelled))
         .where(~F.col("numeric_label").eqNullSafe(F.col("text_label")))
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+
+_RAW = layers.raw_data_cte()
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_USABLE = "coalesce(regexp_full_match(" + _TRIM + ", '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'), false)"
+
+NULL_KEY_RAW_ROWS_SQL = """SELECT batch_id, "index", currency, "date",
+  CASE WHEN currency IS NULL AND "date" IS NULL THEN 'both' WHEN currency IS NULL THEN 'currency' ELSE 'date' END AS missing
+FROM bar_log WHERE currency IS NULL OR "date" IS NULL"""
+
+UNPARSEABLE_MEASURES_SQL = f"""WITH {_RAW},
+long AS (SELECT batch_id, "index", currency, "date", 'open' AS measure, "open" AS raw_text FROM raw_data
+  UNION ALL SELECT batch_id, "index", currency, "date", 'high', high FROM raw_data
+  UNION ALL SELECT batch_id, "index", currency, "date", 'low', low FROM raw_data
+  UNION ALL SELECT batch_id, "index", currency, "date", 'close', "close" FROM raw_data
+  UNION ALL SELECT batch_id, "index", currency, "date", 'volume', volume FROM raw_data)
+SELECT * FROM long WHERE NOT {_USABLE.format(c='raw_text')}"""
+
+PRICE_BOUND_VIOLATIONS_SQL = f"""WITH {_RAW}, {layers.DIMENSION_CTE}, {layers.FACTS_CTE},
+rules AS (
+  SELECT cur_name, id, "date", 'high_below_low' AS rule FROM facts WHERE high < low
+  UNION ALL SELECT cur_name, id, "date", 'open_outside' FROM facts WHERE "open" < low OR "open" > high
+  UNION ALL SELECT cur_name, id, "date", 'close_outside' FROM facts WHERE "close" < low OR "close" > high
+  UNION ALL SELECT cur_name, id, "date", 'non_positive_price' FROM facts
+    WHERE "open" <= 0 OR high <= 0 OR low <= 0 OR "close" <= 0
+  UNION ALL SELECT cur_name, id, "date", 'negative_volume' FROM facts WHERE volume < 0)
+SELECT * FROM rules"""
+
+BAR_VERSION_CHANGES_SQL = """SELECT currency, "date",
+  count(DISTINCT ("open", high, low, "close", volume)) AS versions, count(*) AS deliveries,
+  min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+  first(volume ORDER BY batch_id DESC, "index" DESC) AS final_volume
+FROM bar_log WHERE currency IS NOT NULL AND "date" IS NOT NULL GROUP BY ALL HAVING versions > 1"""
+
+REPEATED_LOG_ROWS_SQL = """SELECT batch_id, sum(n)::BIGINT AS rows, sum(n - 1)::BIGINT AS repeated_rows
+FROM (SELECT batch_id, "index", count(*) AS n FROM bar_log GROUP BY ALL)
+GROUP BY batch_id HAVING sum(n - 1) > 0"""
+
+SYMBOL_TEXT_VARIANTS_SQL = """WITH c AS (
+  SELECT upper(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS normal_form, currency, count(*) AS rows
+  FROM bar_log WHERE currency IS NOT NULL GROUP BY ALL)
+SELECT * FROM c WHERE normal_form IN (SELECT normal_form FROM c GROUP BY 1 HAVING count(*) > 1)"""
+
+OFF_GRID_BARS_SQL = f"""WITH {_RAW},
+r AS (SELECT DISTINCT batch_id, "index", currency, "date",
+        CASE WHEN second("date") <> 0 OR microsecond("date") % 1000000 <> 0 OR minute("date") % 15 <> 0
+             THEN 'not_quarter_hour'
+             WHEN "date"::TIME < TIME '04:15:00' OR "date"::TIME > TIME '20:00:00' THEN 'outside_session' END AS reason
+      FROM raw_data WHERE "date" IS NOT NULL)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+OBSERVED_DAYS_SQL = f"""WITH {_RAW}
+SELECT currency, "date"::DATE AS day, count(*) AS n_bars FROM raw_data
+WHERE currency IS NOT NULL AND "date" IS NOT NULL GROUP BY ALL"""
+
+EXTREME_ORDER_DISAGREEMENTS_SQL = f"""WITH {_RAW}, {layers.DIMENSION_CTE}, {layers.FACTS_CTE},
+d AS (SELECT cur_name AS currency_name, "date"::DATE::TIMESTAMP AS datestamp,
+        first("date" ORDER BY volume DESC, "date") FILTER (WHERE volume IS NOT NULL) AS nv,
+        first("date" ORDER BY volume_text DESC, "date") FILTER (WHERE volume_text IS NOT NULL) AS tv,
+        first("date" ORDER BY high DESC, "date") FILTER (WHERE high IS NOT NULL) AS nh,
+        first("date" ORDER BY high_text DESC, "date") FILTER (WHERE high_text IS NOT NULL) AS th,
+        first("date" ORDER BY low, "date") FILTER (WHERE low IS NOT NULL) AS nl,
+        first("date" ORDER BY low_text, "date") FILTER (WHERE low_text IS NOT NULL) AS tl
+      FROM facts WHERE "date" IS NOT NULL GROUP BY ALL),
+l AS (SELECT currency_name, datestamp, 'max_value_time' AS label_column,
+             {layers.sql_label('nv')} AS numeric_label, {layers.sql_label('tv')} AS text_label FROM d
+      UNION ALL SELECT currency_name, datestamp, 'max_price_time', {layers.sql_label('nh')}, {layers.sql_label('th')} FROM d
+      UNION ALL SELECT currency_name, datestamp, 'min_price_time', {layers.sql_label('nl')}, {layers.sql_label('tl')} FROM d)
+SELECT * FROM l WHERE numeric_label IS DISTINCT FROM text_label"""

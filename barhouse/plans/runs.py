@@ -129,3 +129,53 @@ def batch_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "rows", "keys", F.coalesce(F.col("winning"), F.lit(0)).alias("winning"),
         "symbols", "first_bar", "last_bar",
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+
+INTERRUPTED_LOAD_REPORT_SQL = """SELECT r.batch_id, r.shard_id, r.status, r.started_at,
+  (SELECT count(*) FROM bar_log b WHERE b.batch_id = r.batch_id) AS rows_left,
+  (SELECT first(l.batch_id ORDER BY l.started_at, l.batch_id) FROM load_runs l
+    WHERE l.shard_id = r.shard_id AND l.status = 'loaded' AND l.started_at > r.started_at
+      AND l.started_at <= r.started_at + INTERVAL 24 HOUR) AS recovered_by
+FROM load_runs r WHERE r.status IN ('stopped', 'failed')"""
+
+SHARD_DAY_OUTCOMES_SQL = """WITH a AS (SELECT batch_id, count(DISTINCT "index") AS n FROM bar_log GROUP BY 1)
+SELECT shard_id, started_at::DATE AS run_day, count(*) AS runs,
+  count(*) FILTER (WHERE attempt > 1) AS retries, count(*) FILTER (WHERE "trigger" = 'manual') AS manual_runs,
+  count(*) FILTER (WHERE status = 'loaded') AS loaded_runs, first(status ORDER BY r.batch_id DESC) AS final_status,
+  coalesce(sum(a.n), 0)::BIGINT AS appended_rows, max(finished_at) AS last_finished
+FROM load_runs r LEFT JOIN a USING (batch_id) GROUP BY ALL"""
+
+RUN_FAILURE_REASONS_SQL = """SELECT status,
+  CASE WHEN message IS NULL THEN NULL
+       ELSE regexp_replace(regexp_split_to_array(message, '\\r\\n|\\r|\\n')[1], '^\\s+|\\s+$', '', 'g') END AS reason,
+  count(*) AS runs, count(DISTINCT shard_id) AS shards, min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM load_runs WHERE status IN ('failed', 'stopped') GROUP BY ALL"""
+
+BARS_AFTER_RUN_START_SQL = """SELECT DISTINCT b.batch_id, b."index", b.currency, b."date", r.started_at, r."trigger",
+  floor(epoch_us(b."date" - r.started_at) / 1000000)::BIGINT AS ahead_seconds
+FROM bar_log b JOIN load_runs r USING (batch_id) WHERE b."date" IS NOT NULL AND b."date" > r.started_at"""
+
+LATE_BAR_ARRIVALS_SQL = """WITH f AS (SELECT currency, "date", min(batch_id) AS first_batch FROM bar_log
+  WHERE currency IS NOT NULL AND "date" IS NOT NULL GROUP BY ALL)
+SELECT f.currency, f."date", f.first_batch, r.started_at AS first_seen,
+  epoch_us(r.started_at - f."date") / 3600000000.0 AS delay_hours
+FROM f JOIN load_runs r ON r.batch_id = f.first_batch WHERE r.started_at > f."date" + INTERVAL 24 HOUR"""
+
+RUN_LOG_RECONCILIATION_SQL = """WITH c AS (SELECT batch_id, count(*) AS n FROM bar_log GROUP BY 1)
+SELECT c.batch_id, 'not_in_run_log' AS issue, NULL::VARCHAR AS status, c.n AS rows FROM c
+  WHERE c.batch_id NOT IN (SELECT batch_id FROM load_runs)
+UNION ALL
+SELECT r.batch_id, CASE r.status WHEN 'loaded' THEN 'loaded_without_rows' WHEN 'failed' THEN 'failed_with_rows'
+                                 ELSE 'fetched_with_rows' END, r.status, coalesce(c.n, 0)
+FROM load_runs r LEFT JOIN c USING (batch_id)
+WHERE (r.status = 'loaded' AND c.n IS NULL) OR (r.status IN ('failed', 'fetched') AND c.n > 0)"""
+
+BATCH_LOAD_STATS_SQL = f"""WITH {layers.raw_data_cte()},
+w AS (SELECT batch_id, count(*) AS winning FROM raw_data GROUP BY 1)
+SELECT b.batch_id, count(*) AS rows,
+  count(DISTINCT (currency, "date")) FILTER (WHERE currency IS NOT NULL AND "date" IS NOT NULL) AS keys,
+  coalesce(any_value(w.winning), 0) AS winning, count(DISTINCT currency) AS symbols,
+  min("date") AS first_bar, max("date") AS last_bar
+FROM bar_log b LEFT JOIN w USING (batch_id) GROUP BY b.batch_id"""

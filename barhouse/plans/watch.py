@@ -88,3 +88,32 @@ def daily_symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("unlisted_with_bars"), F.lit(0)).alias("unlisted_with_bars"),
         F.coalesce(F.col("missing"), F.array().cast("array<string>")).alias("missing"),
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+
+ACTIVE_WATCHLIST_SQL = f"""SELECT watch_id, symbol, shard_id, position,
+  (row_number() OVER (PARTITION BY shard_id ORDER BY position, watch_id) - 1)::BIGINT AS rn
+FROM watchlist WHERE added_at <= TIMESTAMP '{DEFAULT_AT}'
+  AND (removed_at IS NULL OR removed_at > TIMESTAMP '{DEFAULT_AT}')"""
+
+WATCHLIST_COVERAGE_SQL = f"""WITH {layers.raw_data_cte()},
+s AS (SELECT currency, count(*) AS n, max("date") AS last_bar FROM raw_data
+      WHERE currency IS NOT NULL AND "date" IS NOT NULL GROUP BY 1)
+SELECT w.watch_id, w.symbol, w.removed_at IS NULL AS listed, coalesce(s.n, 0) AS n_bars, s.last_bar
+FROM watchlist w LEFT JOIN s ON s.currency = w.symbol"""
+
+DAILY_SYMBOL_COVERAGE_SQL = f"""WITH {layers.raw_data_cte()},
+days AS (SELECT DISTINCT "date"::DATE AS day FROM raw_data WHERE "date" IS NOT NULL),
+listed AS (SELECT DISTINCT d.day, w.symbol FROM days d JOIN watchlist w
+           ON w.added_at < d.day + INTERVAL 1 DAY AND (w.removed_at IS NULL OR w.removed_at > d.day)),
+bars AS (SELECT DISTINCT "date"::DATE AS day, currency AS symbol FROM raw_data
+         WHERE currency IS NOT NULL AND "date" IS NOT NULL)
+SELECT d.day,
+  (SELECT count(*) FROM listed l WHERE l.day = d.day) AS listed,
+  (SELECT count(*) FROM listed l JOIN bars b USING (day, symbol) WHERE l.day = d.day) AS covered,
+  (SELECT count(*) FROM bars b WHERE b.day = d.day
+     AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.day = b.day AND l.symbol = b.symbol)) AS unlisted_with_bars,
+  coalesce((SELECT list(l.symbol ORDER BY l.symbol) FROM listed l WHERE l.day = d.day
+     AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.day = l.day AND b.symbol = l.symbol)), []::VARCHAR[]) AS missing
+FROM days d"""
