@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barhouse import schemas as S
-from barhouse.operators import bars as B
-from barhouse.operators import core, marts
+from barhouse.operators import core, incremental, marts
+from barhouse.operators.sizing import materialize
 from barhouse.operators.dedup import has_key, keep_latest
 from barhouse.plans import layers, loading
 from barhouse.sources import tables
@@ -130,20 +130,6 @@ def _differs(c: str) -> F.Column:
     return ~a.eqNullSafe(b)
 
 
-def affected_days(new_rows: DataFrame) -> DataFrame:
-    """(symbol, day) pairs that hold a newly loaded bar."""
-    return new_rows.where(has_key()).select(
-        F.col("currency").alias("currency_name"), marts.day_start("date").alias("datestamp")
-    ).distinct()
-
-
-def daily_for(raw: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily mart rows (keyed by symbol text) for the given symbol-days only."""
-    bars = B.typed(raw).withColumn("datestamp", marts.day_start("date"))
-    scoped = bars.join(days.withColumnRenamed("currency_name", "cur_name"), ["cur_name", "datestamp"], "left_semi")
-    return marts.daily_rows(scoped.drop("datestamp"))
-
-
 def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mart rows a load of the landed payloads adds or changes (index ignored).
 
@@ -151,9 +137,10 @@ def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     computed for those days alone.
     """
     new_rows = payload_rows(spark, tables_dir)
-    days = affected_days(new_rows)
-    before = daily_for(layers.raw_data(spark, tables_dir), days).withColumn("_seen", F.lit(True))
-    after = daily_for(keep_latest(tables.bar_log(spark, tables_dir).unionByName(new_rows)), days)
+    days = materialize(incremental.affected_days(new_rows))
+    log = tables.bar_log(spark, tables_dir)
+    before = incremental.daily_for(log, days).withColumn("_seen", F.lit(True))
+    after = incremental.daily_for(log.unionByName(new_rows), days)
     changed = F.concat_ws(",", *[F.when(_differs(c), F.lit(c)) for c in _COMPARED])
     is_new = F.col("b._seen").isNull()
     marked = after.alias("a").join(before.alias("b"), ["currency_name", "datestamp"], "left").select(
@@ -163,3 +150,15 @@ def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(is_new, F.lit("")).otherwise(changed).alias("changed_columns"),
     )
     return marked.where((F.col("change") == "new") | (F.col("changed_columns") != ""))
+
+
+def mart_full_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the daily mart over bar_log, load the landed payloads, then update only the
+    symbol-days their bars touch; return the updated stored mart."""
+    wh = layers.seeded_warehouse(spark, tables_dir)
+    wh.refresh_core()
+    wh.refresh_marts()
+    touched = wh.land(tables.quote_payloads(spark, tables_dir))
+    if touched:
+        wh.update_marts(wh.batches(touched))
+    return wh.read("mart_full")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.functions import payloads as P
+from barhouse.operators.ordinal import ordinal_within
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
@@ -50,3 +51,14 @@ def raw_batches(decoded_payloads: DataFrame) -> DataFrame:
         "currency",
         *[F.col("bar")[field].alias(m) for m, field in zip(S.MEASURES, S.SERIES_FIELDS)],
     )
+
+
+def number_batches(payload_rows: DataFrame) -> DataFrame:
+    """Raw log rows from logged payload rows (``schemas.PAYLOAD_BARS``), numbered per batch.
+
+    Rows logged twice (a replayed landing) collapse first; ``index`` then counts
+    a batch's rows by request_seq and document position, one request per bucket.
+    """
+    unique = payload_rows.dropDuplicates(["request_seq", "position"])
+    numbered = ordinal_within(unique, "index", ["batch_id"], "request_seq", [F.col("request_seq"), F.col("position")])
+    return numbered.select(*S.BAR_LOG.fieldNames())

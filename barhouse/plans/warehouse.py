@@ -3,6 +3,7 @@
 Layout below a root folder on shared storage::
 
     raw_log/batch_id=<b>/        appended batches; rewriting a batch replaces it
+    payload_log/batch_id=<b>/    flattened rows of landed payloads, before numbering
     quarantine/batch_id=<b>/     payloads that could not be loaded, with the reason
     core_currencies/<version>/   symbol dimension
     core_facts/<version>/cur_id=<id>/   typed facts, one partition per symbol
@@ -27,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from barhouse import schemas as S
-from barhouse.operators import core, marts
+from barhouse.operators import core, incremental, marts
 from barhouse.operators.checks import assert_keys
 from barhouse.operators.dedup import keep_latest
-from barhouse.operators.sizing import materialize
+from barhouse.operators.sizing import join_small, materialize
 from barhouse.plans import loading
 from barhouse.session import configure, default_partitions
 
@@ -55,6 +56,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed_logs = list(seed_logs)
         self._ensure_log("raw_log", S.BAR_LOG)
+        self._ensure_log("payload_log", S.PAYLOAD_BARS)
         self._ensure_log("quarantine", S.QUARANTINE)
 
     # -- storage helpers ---------------------------------------------------
@@ -134,27 +136,40 @@ class Warehouse:
             .parquet(self._path("raw_log"))
         )
 
-    def quarantine(self, rows: DataFrame) -> None:
-        (
-            rows.select(*S.QUARANTINE.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self._path("quarantine"))
-        )
-
     def quarantined(self) -> DataFrame:
-        return self._read(self._path("quarantine"), S.QUARANTINE)
+        """Payloads rejected so far, once each even if their landing was replayed."""
+        return self._read(self._path("quarantine"), S.QUARANTINE).dropDuplicates(["request_seq"])
 
-    def load_payloads(self, payloads: DataFrame) -> None:
-        """Raw layer load: quarantine bad payloads and append the rest as raw batches.
+    def land(self, payloads: DataFrame) -> list[int]:
+        """Load landed payloads; return the batch ids whose raw rows were rewritten.
 
-        The decoded payloads are materialized once, so the JSON is parsed a single
-        time for both outputs.
+        Bad payloads are appended to the quarantine and the flattened rows of good
+        ones to the payload log.  Every batch touched is then renumbered in full
+        from the payload log and its raw-log partition replaced, so a batch whose
+        payloads arrive in several parts ends up exactly as if it came at once,
+        and landing the same payloads again changes nothing.
         """
         decoded = materialize(loading.decoded(payloads))
-        self.quarantine(loading.rejected(decoded))
-        self.append_batches(loading.raw_batches(decoded))
+        loading.rejected(decoded).write.mode("append").partitionBy("batch_id").parquet(self._path("quarantine"))
+        loading.payload_bars(decoded).write.mode("append").partitionBy("batch_id").parquet(
+            self._path("payload_log")
+        )
+        touched = [
+            r["batch_id"]
+            for r in decoded.where(F.col("reason").isNull()).select("batch_id").distinct().collect()
+        ]
+        if touched:
+            logged = self._read(self._path("payload_log"), S.PAYLOAD_BARS).where(F.col("batch_id").isin(touched))
+            self.append_batches(loading.number_batches(logged))
+        return touched
+
+    def load_payloads(self, payloads: DataFrame) -> list[int]:
+        """Raw layer load of a set of landed payloads (see ``land``)."""
+        return self.land(payloads)
+
+    def batches(self, batch_ids: list[int]) -> DataFrame:
+        """The raw-log rows of the given batches (partition-pruned)."""
+        return self._read(self._path("raw_log"), S.BAR_LOG).where(F.col("batch_id").isin(batch_ids))
 
     def compact_raw(self) -> str:
         """Write the deduplicated raw table as a new snapshot, then switch readers to it.
@@ -187,15 +202,37 @@ class Warehouse:
         self.publish(core_currencies=dim_path, core_facts=facts_path)
 
     # -- marts -------------------------------------------------------------------
-    def refresh_marts(self) -> None:
-        """Rebuild both marts from the published facts and publish them together."""
-        daily = materialize(marts.daily_rows(self.read("core_facts")))
+    def _write_marts(self, daily: DataFrame) -> None:
+        """Write both marts from daily rows that carry cur_id, then publish them together."""
+        daily = materialize(daily)
         full_path = self._new_version("mart_full")
         delta_path = self._new_version("mart_delta")
         marts.with_mart_index(daily).select(*S.MART_FULL.fieldNames()).write.parquet(full_path)
         marts.mart_delta(daily).write.parquet(delta_path)
         self.publish(mart_full=full_path, mart_delta=delta_path)
 
+    def refresh_marts(self) -> None:
+        """Rebuild both marts from the published facts."""
+        self._write_marts(marts.daily_rows(self.read("core_facts")))
+
+    def update_marts(self, new_rows: DataFrame) -> None:
+        """Bring both marts up to date after ``new_rows`` reached the raw log.
+
+        Only symbol-days holding a new bar are recomputed and merged into the
+        stored daily mart.  Symbol ids follow first appearance over the whole raw
+        table, so they are renumbered, and the index is reassigned from them.
+        """
+        if self.current_path("mart_full") is None:
+            raw = self.raw_data()
+            dim = core.symbol_dimension(raw)
+            self._write_marts(marts.daily_rows(core.typed_bars(raw, dim)))
+            return
+        days = materialize(incremental.affected_days(new_rows))
+        stored = self.read("mart_full").drop("index")
+        merged = incremental.merge_daily(stored, incremental.daily_for(self.raw_log(), days), days)
+        dim = core.symbol_dimension(self.raw_data()).withColumnRenamed("cur_name", "currency_name")
+        self._write_marts(join_small(merged, dim, ["currency_name"]))
+
     def refresh(self, payloads: DataFrame | None = None) -> None:
         """Load landed payloads (if any), then rebuild core and both marts."""
         if payloads is not None:
