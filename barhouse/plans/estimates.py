@@ -59,3 +59,10 @@ def heavy_symbols_estimate(spark: SparkSession, tables_dir: str, threshold: floa
         "currency", (F.col("rows") / F.col("total")).alias("est_share")
     )
     return shares.where(F.col("currency").isNotNull() & (F.col("est_share") >= threshold))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+# The heavy-symbol shares are exact counts, so SQL can state them.
+
+HEAVY_SYMBOLS_SQL = f"""SELECT currency, count(*) / (SELECT count(*) FROM bar_log) AS est_share
+FROM bar_log GROUP BY currency HAVING currency IS NOT NULL AND count(*) / (SELECT count(*) FROM bar_log) >= {HEAVY_SHARE}"""

@@ -10,6 +10,7 @@ from barhouse.operators import core, incremental, marts
 from barhouse.operators.sizing import materialize
 from barhouse.operators.dedup import has_key, keep_latest
 from barhouse.plans import layers, loading
+from barhouse.plans.payload_sql import COMBINED_LOG_CTE, DECODED_CTE
 from barhouse.sources import tables
 
 # Default restatement point: a batch id inside the history's span (it need not exist).
@@ -162,3 +163,55 @@ def mart_full_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     if touched:
         wh.update_marts(wh.batches(touched))
     return wh.read("mart_full")
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+
+_AS_OF_LOG = f"as_of_log AS (SELECT * FROM bar_log WHERE batch_id <= {DEFAULT_AS_OF_BATCH})"
+
+RAW_AS_OF_BATCH_SQL = f"WITH {_AS_OF_LOG}, {layers.raw_data_cte('as_of_log')} SELECT * FROM raw_data"
+
+MART_FULL_AS_OF_BATCH_SQL = (
+    f"WITH {_AS_OF_LOG}, {layers.raw_data_cte('as_of_log')}, {layers.DIMENSION_CTE}, {layers.FACTS_CTE}, "
+    f"{layers.daily_cte()} {layers.MART_FULL_SELECT}"
+)
+
+BATCH_UPSERT_REPLAY_SQL = """WITH u AS (SELECT DISTINCT * FROM bar_log),
+kb AS (SELECT currency, "date", batch_id, count(*) AS n,
+              first(("open", high, low, "close", volume) ORDER BY "index" DESC) AS v
+       FROM u WHERE currency IS NOT NULL AND "date" IS NOT NULL GROUP BY ALL),
+c AS (SELECT batch_id, n, CASE WHEN lag(v) OVER w IS NULL THEN 'new'
+                               WHEN lag(v) OVER w IS NOT DISTINCT FROM v THEN 'unchanged' ELSE 'changed' END AS cls
+      FROM kb WINDOW w AS (PARTITION BY currency, "date" ORDER BY batch_id)),
+pb AS (SELECT batch_id, count(*) FILTER (WHERE cls = 'new') AS new_bars,
+              count(*) FILTER (WHERE cls = 'changed') AS changed_bars,
+              count(*) FILTER (WHERE cls = 'unchanged') AS unchanged_bars, sum(n - 1) AS in_batch_repeats
+       FROM c GROUP BY 1),
+rb AS (SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE currency IS NULL OR "date" IS NULL) AS null_key_rows
+       FROM u GROUP BY 1)
+SELECT rb.batch_id, rb.rows, coalesce(new_bars, 0)::BIGINT AS new_bars, coalesce(changed_bars, 0)::BIGINT AS changed_bars,
+       coalesce(unchanged_bars, 0)::BIGINT AS unchanged_bars, coalesce(in_batch_repeats, 0)::BIGINT AS in_batch_repeats,
+       rb.null_key_rows
+FROM rb LEFT JOIN pb USING (batch_id)"""
+
+
+UPSERT_CLASSIFICATION_SQL = f"""WITH {layers.raw_data_cte()}, {DECODED_CTE}
+SELECT b.batch_id, CASE WHEN r.currency IS NULL THEN 'new'
+                        WHEN (r."open", r.high, r.low, r."close", r.volume)
+                             IS NOT DISTINCT FROM (b."open", b.high, b.low, b."close", b.volume) THEN 'same'
+                        ELSE 'changed' END AS class, count(*) AS bars
+FROM payload_bars b LEFT JOIN raw_data r ON r.currency = b.currency AND r."date" = b."date"
+GROUP BY ALL"""
+
+MART_FULL_INCREMENTAL_SQL = layers.WAREHOUSE_REFRESH_SQL
+
+SYMBOL_ID_CHANGES_SQL = f"""WITH {COMBINED_LOG_CTE},
+{layers.raw_data_cte()}, {layers.DIMENSION_CTE},
+{layers.raw_data_cte('combined', 'raw_after')},
+after_dim AS (
+  SELECT (row_number() OVER (ORDER BY batch_id, "index") - 1)::BIGINT AS cur_id, currency AS cur_name
+  FROM (SELECT currency, batch_id, "index",
+               row_number() OVER (PARTITION BY currency ORDER BY batch_id, "index") AS rn
+        FROM raw_after WHERE currency IS NOT NULL) WHERE rn = 1)
+SELECT a.cur_name, b.cur_id AS old_id, a.cur_id AS new_id
+FROM after_dim a LEFT JOIN dim b USING (cur_name) WHERE b.cur_id IS DISTINCT FROM a.cur_id"""

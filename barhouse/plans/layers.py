@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barhouse import schemas as S
 from barhouse.operators import core, marts
 from barhouse.operators.dedup import keep_latest
+from barhouse.plans.payload_sql import COMBINED_LOG_CTE
 from barhouse.plans.warehouse import LAYER_SCHEMAS, Warehouse
 from barhouse.session import fresh_dir
 from barhouse.sources import tables
@@ -163,8 +164,8 @@ def sql_label(t: str) -> str:
     return f"strftime({t} - INTERVAL 15 MINUTE, '%H:%M:%S') || ' - ' || strftime({t}, '%H:%M:%S')"
 
 
-def raw_data_cte(log: str = "bar_log") -> str:
-    return f"""raw_data AS (
+def raw_data_cte(log: str = "bar_log", name: str = "raw_data") -> str:
+    return f"""{name} AS (
   SELECT batch_id, "index", "date", currency, "open", high, low, "close", volume FROM (
     SELECT *, row_number() OVER (PARTITION BY currency, "date" ORDER BY batch_id DESC, "index" DESC) AS rn
     FROM {log} WHERE currency IS NOT NULL AND "date" IS NOT NULL) WHERE rn = 1
@@ -252,3 +253,24 @@ SELECT currency_name, datestamp,
        close_price - lag(close_price) OVER w AS close_price,
        difference - lag(difference) OVER w AS difference
 FROM daily WINDOW w AS (PARTITION BY currency_name ORDER BY datestamp)"""
+
+
+def combined_sql(select: str, ctes: str = "") -> str:
+    """A query over raw_data of bar_log plus the valid payload rows (``combined``)."""
+    extra = f", {ctes}" if ctes else ""
+    return f"WITH {COMBINED_LOG_CTE}, {raw_data_cte('combined')}{extra} {select}"
+
+
+RAW_LAYER_LOAD_SQL = combined_sql("SELECT * FROM raw_data")
+
+WAREHOUSE_REFRESH_SQL = combined_sql(MART_FULL_SELECT, f"{DIMENSION_CTE}, {FACTS_CTE}, {daily_cte()}")
+
+LAYER_READBACK_COUNTS_SQL = combined_sql(
+    """SELECT * FROM (VALUES ('raw_data', (SELECT count(*) FROM raw_data), true),
+                            ('core_currencies', (SELECT count(*) FROM dim), true),
+                            ('core_facts', (SELECT count(*) FROM facts), true),
+                            ('mart_full', (SELECT count(*) FROM daily), true),
+                            ('mart_delta', (SELECT count(DISTINCT currency_name) FROM daily), true))
+       t(table_name, row_count, schema_ok)""",
+    f"{DIMENSION_CTE}, {FACTS_CTE}, {daily_cte()}",
+)

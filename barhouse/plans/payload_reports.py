@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from barhouse import schemas as S
 from barhouse.functions import payloads as P
 from barhouse.functions.measures import micros
-from barhouse.plans import loading
+from barhouse.operators.sizing import materialize
+from barhouse.plans import layers, loading
+from barhouse.plans.payload_sql import DECODED_CTE
 from barhouse.sources import tables
 
 
@@ -93,3 +95,61 @@ def batch_gate(decoded: DataFrame, runs: DataFrame) -> DataFrame:
     return per_batch.join(runs.select("batch_id", F.col("status").alias("run_status")), "batch_id", "left").select(
         "batch_id", "requests", "invalid", "bars", "first_reason", verdict.alias("verdict"), "run_status"
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+
+PAYLOAD_BARS_SQL = f"WITH {DECODED_CTE} SELECT * FROM payload_bars"
+
+INVALID_PAYLOADS_SQL = f"WITH {DECODED_CTE} SELECT request_seq, batch_id, requested_symbol, reason FROM v WHERE reason IS NOT NULL"
+
+PAYLOAD_QUARANTINE_SQL = f"""WITH {DECODED_CTE}
+SELECT request_seq, batch_id, requested_symbol, requested_at, reason, body FROM v WHERE reason IS NOT NULL"""
+
+REPEATED_PAYLOAD_KEYS_SQL = f"""WITH {DECODED_CTE}
+SELECT request_seq, currency, "date", count(*) AS occurrences, first(volume ORDER BY position DESC) AS kept_volume
+FROM payload_bars GROUP BY ALL HAVING count(*) > 1"""
+
+PAYLOAD_SYMBOL_MISMATCH_SQL = f"""WITH {DECODED_CTE}
+SELECT request_seq, requested_symbol, symbol AS returned_symbol FROM d
+WHERE is_obj AND has_meta AND symbol IS DISTINCT FROM requested_symbol"""
+
+PAYLOAD_FRESHNESS_SQL = f"""WITH {DECODED_CTE}
+SELECT request_seq, batch_id, requested_symbol, symbol, requested_at, oldest AS oldest_bar, newest AS newest_bar,
+       entries::BIGINT AS entries, epoch_us(requested_at - newest) / 60000000.0 AS lag_minutes
+FROM v WHERE reason IS NULL AND entries > 0"""
+
+PAYLOAD_OUTCOMES_SQL = f"""WITH {DECODED_CTE}
+SELECT request_seq, batch_id, requested_symbol,
+       coalesce(reason, CASE WHEN entries = 0 THEN 'empty' ELSE 'bars' END) AS outcome,
+       (CASE WHEN reason IS NULL THEN entries ELSE 0 END)::BIGINT AS n_bars,
+       CASE WHEN reason IS NULL AND entries > 0 THEN newest END AS last_bar
+FROM v"""
+
+LANDED_BATCH_GATE_SQL = f"""WITH {DECODED_CTE}
+SELECT v.batch_id, count(*) AS requests, count(reason) AS invalid,
+       coalesce(sum(CASE WHEN reason IS NULL THEN entries ELSE 0 END), 0)::BIGINT AS bars,
+       first(reason ORDER BY request_seq) FILTER (WHERE reason IS NOT NULL) AS first_reason,
+       CASE WHEN count(reason) = 0 THEN 'load' ELSE 'reject' END AS verdict,
+       any_value(r.status) AS run_status
+FROM v LEFT JOIN load_runs r USING (batch_id) GROUP BY v.batch_id"""
+
+
+def landed_batch_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-batch validation: load only batches whose payloads are all valid, keep the rest aside.
+
+    Accepted batches are landed into a new warehouse; every payload of a rejected
+    batch is stored with the batch's verdict so it can be reprocessed.  Returns
+    the verdict per batch.
+    """
+    decoded = materialize(_decoded(spark, tables_dir))
+    gate = materialize(batch_gate(decoded, tables.load_runs(spark, tables_dir)))
+    wh = layers.seeded_warehouse(spark, tables_dir, "gated")
+    verdicts = gate.select("batch_id", "verdict", "first_reason")
+    accepted = decoded.join(verdicts.where(F.col("verdict") == "load"), "batch_id", "left_semi")
+    rejected = decoded.join(verdicts.where(F.col("verdict") == "reject"), "batch_id", "inner")
+    rejected.select(*S.QUOTE_PAYLOADS.fieldNames(), "reason", "first_reason").write.partitionBy("batch_id").parquet(
+        f"{wh.root}/rejected_batches"
+    )
+    wh.land(accepted.select(*S.QUOTE_PAYLOADS.fieldNames()))
+    return gate

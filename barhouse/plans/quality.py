@@ -12,7 +12,6 @@ from barhouse.operators import dedup, marts
 from barhouse.plans import layers
 from barhouse.sources import tables
 
-_QUARTER_HOUR = (F.second("date") == 0) & (F.minute("date") % 15 == 0)
 
 
 def null_key_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def off_grid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = layers.raw_data(spark, tables_dir).where(F.col("date").isNotNull())
     seconds_of_day = F.hour("date") * 3600 + F.minute("date") * 60 + F.second("date")
     fraction = (micros("date") % 1_000_000) != 0
-    on_quarter = _QUARTER_HOUR & ~fraction
+    on_quarter = (F.second("date") == 0) & (F.minute("date") % 15 == 0) & ~fraction
     in_session = (seconds_of_day >= 4 * 3600 + 15 * 60) & (seconds_of_day <= 20 * 3600)
     reason = F.when(~on_quarter, F.lit("not_quarter_hour")).when(~in_session, F.lit("outside_session"))
     return (

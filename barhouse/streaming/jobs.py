@@ -71,3 +71,43 @@ def shard_latest_run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = ingest.table_stream(spark, _as_stream_path(tables_dir, "load_runs"), S.LOAD_RUNS, files_per_trigger=1)
     runs_board.run_board(wh, runs, f"{wh.root}/_checkpoints/runs")
     return runs_board.read_board(spark, wh)
+
+
+# -- reference SQL (DuckDB): what each stream has published once it is caught up ------
+
+_CORE = f"{layers.DIMENSION_CTE}, {layers.FACTS_CTE}"
+
+RAW_STREAM_INGEST_SQL = layers.RAW_LAYER_LOAD_SQL
+
+CORE_FACTS_STREAM_SQL = layers.combined_sql(
+    'SELECT id, cur_id, cur_name, "date", "open", high, low, "close", volume FROM facts', _CORE
+)
+
+MART_FULL_STREAM_SQL = layers.combined_sql(f"SELECT {layers.MART_COLUMNS} FROM daily", f"{_CORE}, {layers.daily_cte()}")
+
+MART_DELTA_STREAM_SQL = layers.combined_sql(
+    """SELECT (row_number() OVER (ORDER BY cur_id DESC) - 1)::BIGINT AS "index", dates_diff, currency_name,
+       total_volume, open_price, close_price, difference FROM delta""",
+    f"{_CORE}, {layers.daily_cte()}, {layers.DELTA_CTE}",
+)
+
+LATEST_BAR_STREAM_SQL = layers.combined_sql(
+    f"""SELECT currency, max("date") AS "date",
+       {layers.sql_number('first("open" ORDER BY "date" DESC, batch_id DESC, "index" DESC)')} AS "open",
+       {layers.sql_number('first(high ORDER BY "date" DESC, batch_id DESC, "index" DESC)')} AS high,
+       {layers.sql_number('first(low ORDER BY "date" DESC, batch_id DESC, "index" DESC)')} AS low,
+       {layers.sql_number('first("close" ORDER BY "date" DESC, batch_id DESC, "index" DESC)')} AS "close",
+       {layers.sql_number('first(volume ORDER BY "date" DESC, batch_id DESC, "index" DESC)')} AS volume,
+       first(batch_id ORDER BY "date" DESC, batch_id DESC, "index" DESC) AS batch_id
+FROM raw_data WHERE currency IS NOT NULL AND "date" IS NOT NULL GROUP BY currency"""
+)
+
+SHARD_LATEST_RUN_STREAM_SQL = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY shard_id ORDER BY started_at DESC, batch_id DESC) AS rn,
+         max(CASE WHEN status = 'loaded' THEN started_at END) OVER (PARTITION BY shard_id) AS loaded_at,
+         count(*) OVER (PARTITION BY shard_id) AS runs_seen
+  FROM load_runs)
+SELECT shard_id, batch_id, "trigger", attempt, started_at, finished_at, status, runs_seen,
+       (SELECT count(*) FROM load_runs f WHERE f.shard_id = r.shard_id AND f.status IN ('failed', 'stopped')
+          AND (r.loaded_at IS NULL OR f.started_at > r.loaded_at)) AS open_failures
+FROM ranked r WHERE rn = 1"""
