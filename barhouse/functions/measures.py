@@ -16,9 +16,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r\f"
+
+
 def strip_space(c) -> Column:
     """Text with leading and trailing white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c) -> Column:

@@ -32,7 +32,7 @@ def symbol_dimension(raw: DataFrame) -> DataFrame:
     return numbered.select("cur_id", F.col("currency").alias("cur_name"))
 
 
-def typed_bars(raw: DataFrame, dim: DataFrame, keep_text: bool = False) -> DataFrame:
+def typed_bars(raw: DataFrame, dim: DataFrame, keep_text: bool = False, dim_stored: bool = False) -> DataFrame:
     """raw_data rows of known symbols with their cur_id and measures as doubles.
 
     ``dim`` is attached by a join whose small side is broadcast only after its
@@ -40,7 +40,7 @@ def typed_bars(raw: DataFrame, dim: DataFrame, keep_text: bool = False) -> DataF
     as ``<measure>_text`` for text-order comparisons.
     """
     bars = raw.where(F.col("currency").isNotNull())
-    joined = join_small(bars, dim.withColumnRenamed("cur_name", "currency"), ["currency"])
+    joined = join_small(bars, dim.withColumnRenamed("cur_name", "currency"), ["currency"], stored=dim_stored)
     cols = [
         "batch_id",
         "index",
@@ -64,6 +64,6 @@ def number_facts(bars: DataFrame) -> DataFrame:
     return ordinal_within(bars, "id", ["cur_id"], "batch_id", [F.col("batch_id"), F.col("index")])
 
 
-def core_facts(raw: DataFrame, dim: DataFrame) -> DataFrame:
+def core_facts(raw: DataFrame, dim: DataFrame, dim_stored: bool = False) -> DataFrame:
     """Typed facts (``schemas.CORE_FACTS``) of raw_data given its dimension."""
-    return number_facts(typed_bars(raw, dim)).select(*S.CORE_FACTS.fieldNames())
+    return number_facts(typed_bars(raw, dim, dim_stored=dim_stored)).select(*S.CORE_FACTS.fieldNames())

@@ -1,4 +1,4 @@
-"""Joins against small tables whose size is checked before broadcasting."""
+"""Materializing intermediate results, and joins against small tables of checked size."""
 
 from __future__ import annotations
 
@@ -10,24 +10,34 @@ from pyspark.sql import functions as F
 # A side is broadcast only when it holds at most this many rows.
 BROADCAST_ROWS = 2_000_000
 
+# File commit that renames each task's output once.  Readers never see a
+# half-written table anyway: tables are published through the warehouse manifest.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, cutting lineage."""
-    from barhouse.session import shared_root
+    """Write ``df`` as Parquet to a fresh folder in the shared checkpoint location and read it back.
+
+    This cuts the lineage (a lost executor re-reads the stored rows instead of
+    recomputing them) and lets several later uses read one stored copy.
+    """
+    from barhouse.session import fresh_dir
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "stage")
+    df.write.options(**WRITE_OPTIONS).parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_ROWS, stored: bool = False) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if its checked size allows.
 
-    ``small`` is materialized first, so its row count is known exactly and the
-    join reads the stored rows instead of recomputing them.  Beyond the bound the
-    join falls back to a shuffle join, where adaptive execution splits skewed keys.
+    ``small`` is materialized first unless it is already a stored table
+    (``stored``), so its row count is known exactly and the join reads stored
+    rows.  Beyond the bound the join falls back to a shuffle join, where adaptive
+    execution splits skewed keys.
     """
-    stored = materialize(small)
-    if stored.count() <= max_rows:
-        stored = F.broadcast(stored)
-    return big.join(stored, list(on), how)
+    side = small if stored else materialize(small)
+    if side.count() <= max_rows:
+        side = F.broadcast(side)
+    return big.join(side, list(on), how)

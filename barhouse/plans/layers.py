@@ -39,7 +39,7 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seeded_warehouse(spark: SparkSession, tables_dir: str, label: str = "warehouse") -> Warehouse:
     """A new warehouse whose history starts with the given bar_log."""
-    return Warehouse(spark, fresh_dir(spark, label), seed_logs=[tables.table_path(tables_dir, "bar_log")])
+    return Warehouse(spark, fresh_dir(spark, label), seed_logs=[tables.table_path(tables_dir, "bar_log")], new=True)
 
 
 # -- raw layer -------------------------------------------------------------------
@@ -83,18 +83,16 @@ def core_layer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild core and the marts from bar_log; return the stored daily mart."""
+    """Rebuild and store both marts from bar_log; return the stored daily mart."""
     wh = seeded_warehouse(spark, tables_dir)
-    wh.refresh_core()
-    wh.refresh_marts()
+    wh.build_marts()
     return wh.read("mart_full")
 
 
 def mart_delta_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild core and the marts from bar_log; return the stored delta mart."""
+    """Rebuild and store both marts from bar_log; return the stored delta mart."""
     wh = seeded_warehouse(spark, tables_dir)
-    wh.refresh_core()
-    wh.refresh_marts()
+    wh.build_marts()
     return wh.read("mart_delta")
 
 

@@ -31,7 +31,7 @@ from barhouse import schemas as S
 from barhouse.operators import core, incremental, marts
 from barhouse.operators.checks import assert_keys
 from barhouse.operators.dedup import keep_latest
-from barhouse.operators.sizing import join_small, materialize
+from barhouse.operators.sizing import WRITE_OPTIONS, join_small, materialize
 from barhouse.plans import loading
 from barhouse.session import configure, default_partitions
 
@@ -51,24 +51,26 @@ _MANIFEST = StructType(
 class Warehouse:
     """A warehouse below ``root``; ``seed_logs`` are bar-log paths read as its oldest history."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_logs: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, seed_logs: Sequence[str] = (), new: bool = False):
+        """Open the warehouse at ``root``; ``new`` states that the folder is fresh and empty."""
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.seed_logs = list(seed_logs)
-        self._ensure_log("raw_log", S.BAR_LOG)
-        self._ensure_log("payload_log", S.PAYLOAD_BARS)
-        self._ensure_log("quarantine", S.QUARANTINE)
+        self._state: tuple[int, dict] | None = (0, {}) if new else None
 
     # -- storage helpers ---------------------------------------------------
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _ensure_log(self, name: str, schema: StructType) -> None:
-        path = self._path(name)
-        try:
-            self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            self.spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    def _log(self, name: str, schema: StructType) -> DataFrame | None:
+        """An append-only log of this warehouse, or None before its first write."""
+        if self.current_path(name) is None:
+            return None
+        return self._read(self._path(name), schema)
+
+    def _mark_log(self, name: str) -> None:
+        if self.current_path(name) is None:
+            self.publish(**{name: self._path(name)})
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -78,6 +80,13 @@ class Warehouse:
 
     # -- manifest ------------------------------------------------------------
     def _manifest(self) -> tuple[int, dict]:
+        # One writer per warehouse: after the first read the manifest is kept in
+        # memory and updated by ``publish``.
+        if self._state is None:
+            self._state = self._read_manifest()
+        return self._state[0], dict(self._state[1])
+
+    def _read_manifest(self) -> tuple[int, dict]:
         try:
             rows = (
                 self.spark.read.schema(_MANIFEST).json(self._path("_manifest") + "/*")
@@ -95,6 +104,7 @@ class Warehouse:
         tables.update(paths)
         entry = self.spark.createDataFrame([(seq + 1, tables)], _MANIFEST)
         entry.coalesce(1).write.mode("errorifexists").json(f"{self._path('_manifest')}/{seq + 1:012d}")
+        self._state = (seq + 1, tables)
 
     def current_path(self, name: str) -> str | None:
         return self._manifest()[1].get(name)
@@ -111,9 +121,15 @@ class Warehouse:
     # -- raw layer -----------------------------------------------------------
     def raw_log(self) -> DataFrame:
         """Every appended row: the seed logs followed by this warehouse's own batches."""
-        log = self._read(self._path("raw_log"), S.BAR_LOG)
-        for seed in self.seed_logs:
-            log = self._read(seed, S.BAR_LOG).unionByName(log)
+        logs = [self._read(seed, S.BAR_LOG) for seed in self.seed_logs]
+        own = self._log("raw_log", S.BAR_LOG)
+        if own is not None:
+            logs.append(own)
+        if not logs:
+            return self.spark.createDataFrame([], S.BAR_LOG)
+        log = logs[0]
+        for more in logs[1:]:
+            log = log.unionByName(more)
         return log
 
     def raw_data(self) -> DataFrame:
@@ -121,24 +137,30 @@ class Warehouse:
         snapshot = self.current_path("raw_snapshot")
         if snapshot is None:
             return keep_latest(self.raw_log())
-        newer = self._read(self._path("raw_log"), S.BAR_LOG).where(
-            F.col("batch_id") > F.lit(int(self._manifest()[1]["raw_snapshot_through"]))
-        )
-        return keep_latest(self._read(snapshot, S.BAR_LOG).unionByName(newer))
+        base = self._read(snapshot, S.BAR_LOG)
+        own = self._log("raw_log", S.BAR_LOG)
+        if own is None:
+            return keep_latest(base)
+        newer = own.where(F.col("batch_id") > F.lit(int(self._manifest()[1]["raw_snapshot_through"])))
+        return keep_latest(base.unionByName(newer))
 
     def append_batches(self, rows: DataFrame) -> None:
         """Append raw rows batch by batch; writing a batch again replaces it, so replays change nothing."""
         (
             rows.select(*S.BAR_LOG.fieldNames())
-            .write.mode("overwrite")
+            .write.options(**WRITE_OPTIONS).mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self._path("raw_log"))
         )
+        self._mark_log("raw_log")
 
     def quarantined(self) -> DataFrame:
         """Payloads rejected so far, once each even if their landing was replayed."""
-        return self._read(self._path("quarantine"), S.QUARANTINE).dropDuplicates(["request_seq"])
+        log = self._log("quarantine", S.QUARANTINE)
+        if log is None:
+            return self.spark.createDataFrame([], S.QUARANTINE)
+        return log.dropDuplicates(["request_seq"])
 
     def land(self, payloads: DataFrame) -> list[int]:
         """Load landed payloads; return the batch ids whose raw rows were rewritten.
@@ -150,10 +172,14 @@ class Warehouse:
         and landing the same payloads again changes nothing.
         """
         decoded = materialize(loading.decoded(payloads))
-        loading.rejected(decoded).write.mode("append").partitionBy("batch_id").parquet(self._path("quarantine"))
-        loading.payload_bars(decoded).write.mode("append").partitionBy("batch_id").parquet(
+        loading.rejected(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
+            self._path("quarantine")
+        )
+        self._mark_log("quarantine")
+        loading.payload_bars(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
             self._path("payload_log")
         )
+        self._mark_log("payload_log")
         touched = [
             r["batch_id"]
             for r in decoded.where(F.col("reason").isNull()).select("batch_id").distinct().collect()
@@ -169,7 +195,10 @@ class Warehouse:
 
     def batches(self, batch_ids: list[int]) -> DataFrame:
         """The raw-log rows of the given batches (partition-pruned)."""
-        return self._read(self._path("raw_log"), S.BAR_LOG).where(F.col("batch_id").isin(batch_ids))
+        own = self._log("raw_log", S.BAR_LOG)
+        if own is None:
+            return self.spark.createDataFrame([], S.BAR_LOG)
+        return own.where(F.col("batch_id").isin(batch_ids))
 
     def compact_raw(self) -> str:
         """Write the deduplicated raw table as a new snapshot, then switch readers to it.
@@ -189,15 +218,15 @@ class Warehouse:
         """Rebuild the dimension and facts from raw_data; publish both only if the key checks pass."""
         raw = materialize(self.raw_data())
         dim_path = self._new_version("core_currencies")
-        core.symbol_dimension(raw).write.parquet(dim_path)
+        core.symbol_dimension(raw).write.options(**WRITE_OPTIONS).parquet(dim_path)
         dim = self._read(dim_path, S.CORE_CURRENCIES)
         facts_path = self._new_version("core_facts")
-        facts = core.core_facts(raw, dim)
-        # Range partitioning keeps each task on a few symbols (few files per
-        # partition folder) while a busy symbol still spans several tasks.
-        facts.repartitionByRange(default_partitions(self.spark), "cur_id", "id").write.partitionBy(
-            "cur_id"
-        ).parquet(facts_path)
+        facts = core.core_facts(raw, dim, dim_stored=True)
+        # Range partitioning keeps each writer on a few symbols (few files per
+        # partition folder) while a busy symbol still spans several writers.
+        facts.repartitionByRange(default_partitions(self.spark), "cur_id", "id").write.options(
+            **WRITE_OPTIONS
+        ).partitionBy("cur_id").parquet(facts_path)
         assert_keys(dim, self._read(facts_path, S.CORE_FACTS))
         self.publish(core_currencies=dim_path, core_facts=facts_path)
 
@@ -207,8 +236,8 @@ class Warehouse:
         daily = materialize(daily)
         full_path = self._new_version("mart_full")
         delta_path = self._new_version("mart_delta")
-        marts.with_mart_index(daily).select(*S.MART_FULL.fieldNames()).write.parquet(full_path)
-        marts.mart_delta(daily).write.parquet(delta_path)
+        marts.with_mart_index(daily).select(*S.MART_FULL.fieldNames()).write.options(**WRITE_OPTIONS).parquet(full_path)
+        marts.mart_delta(daily).write.options(**WRITE_OPTIONS).parquet(delta_path)
         self.publish(mart_full=full_path, mart_delta=delta_path)
 
     def refresh_marts(self) -> None:
@@ -223,9 +252,7 @@ class Warehouse:
         table, so they are renumbered, and the index is reassigned from them.
         """
         if self.current_path("mart_full") is None:
-            raw = self.raw_data()
-            dim = core.symbol_dimension(raw)
-            self._write_marts(marts.daily_rows(core.typed_bars(raw, dim)))
+            self.build_marts()
             return
         days = materialize(incremental.affected_days(new_rows))
         stored = self.read("mart_full").drop("index")
@@ -233,6 +260,12 @@ class Warehouse:
         dim = core.symbol_dimension(self.raw_data()).withColumnRenamed("cur_name", "currency_name")
         self._write_marts(join_small(merged, dim, ["currency_name"]))
 
+    def build_marts(self) -> None:
+        """Rebuild both marts straight from raw_data, without storing the core layer."""
+        raw = materialize(self.raw_data())
+        dim = core.symbol_dimension(raw)
+        self._write_marts(marts.daily_rows(core.typed_bars(raw, dim)))
+
     def refresh(self, payloads: DataFrame | None = None) -> None:
         """Load landed payloads (if any), then rebuild core and both marts."""
         if payloads is not None:

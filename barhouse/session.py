@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A few thousand partition folders are listed faster by the driver than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 

@@ -67,7 +67,7 @@ def latest_bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_latest_run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shard's most recent run and its open failures, from a stream of run records."""
-    wh = Warehouse(spark, fresh_dir(spark, "runs"))
+    wh = Warehouse(spark, fresh_dir(spark, "runs"), new=True)
     runs = ingest.table_stream(spark, _as_stream_path(tables_dir, "load_runs"), S.LOAD_RUNS, files_per_trigger=1)
     runs_board.run_board(wh, runs, f"{wh.root}/_checkpoints/runs")
     return runs_board.read_board(spark, wh)
