@@ -68,9 +68,11 @@ class Warehouse:
             return None
         return self._read(self._path(name), schema)
 
-    def _mark_log(self, name: str) -> None:
-        if self.current_path(name) is None:
-            self.publish(**{name: self._path(name)})
+    def _mark_logs(self, *names: str) -> None:
+        """Record in the manifest that these logs have been written to."""
+        new = {n: self._path(n) for n in names if self.current_path(n) is None}
+        if new:
+            self.publish(**new)
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -146,6 +148,10 @@ class Warehouse:
 
     def append_batches(self, rows: DataFrame) -> None:
         """Append raw rows batch by batch; writing a batch again replaces it, so replays change nothing."""
+        self._append(rows)
+        self._mark_logs("raw_log")
+
+    def _append(self, rows: DataFrame) -> None:
         (
             rows.select(*S.BAR_LOG.fieldNames())
             .write.options(**WRITE_OPTIONS).mode("overwrite")
@@ -153,7 +159,6 @@ class Warehouse:
             .partitionBy("batch_id")
             .parquet(self._path("raw_log"))
         )
-        self._mark_log("raw_log")
 
     def quarantined(self) -> DataFrame:
         """Payloads rejected so far, once each even if their landing was replayed."""
@@ -169,24 +174,21 @@ class Warehouse:
         ones to the payload log.  Every batch touched is then renumbered in full
         from the payload log and its raw-log partition replaced, so a batch whose
         payloads arrive in several parts ends up exactly as if it came at once,
-        and landing the same payloads again changes nothing.
+        and landing the same payloads again changes nothing.  The JSON is parsed
+        by each of the two writes rather than stored parsed, which would be larger
+        than the bodies themselves.
         """
-        decoded = materialize(loading.decoded(payloads))
+        decoded = loading.decoded(payloads)
         loading.rejected(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
             self._path("quarantine")
         )
-        self._mark_log("quarantine")
         loading.payload_bars(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
             self._path("payload_log")
         )
-        self._mark_log("payload_log")
-        touched = [
-            r["batch_id"]
-            for r in decoded.where(F.col("reason").isNull()).select("batch_id").distinct().collect()
-        ]
-        if touched:
-            logged = self._read(self._path("payload_log"), S.PAYLOAD_BARS).where(F.col("batch_id").isin(touched))
-            self.append_batches(loading.number_batches(logged))
+        touched = [r["batch_id"] for r in payloads.select("batch_id").distinct().collect()]
+        logged = self._read(self._path("payload_log"), S.PAYLOAD_BARS).where(F.col("batch_id").isin(touched))
+        self._append(loading.number_batches(logged))
+        self._mark_logs("quarantine", "payload_log", "raw_log")
         return touched
 
     def load_payloads(self, payloads: DataFrame) -> list[int]:

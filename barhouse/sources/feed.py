@@ -15,10 +15,11 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas as S
+from barhouse.operators.ordinal import global_ordinal
 
 # Query parameters of the feed's intraday request.
 FUNCTION = "TIME_SERIES_INTRADAY"
@@ -87,12 +88,11 @@ def request_plan(active: DataFrame, batch_id: int, first_request_seq: int) -> Da
     """Number the active entries' requests: shards in id order, symbols by ``rn`` within a shard.
 
     ``active`` holds watch entries with shard_id, symbol and rn (see
-    ``plans.watch.active_entries``).  The plan has one row per request and is as
-    small as the watchlist, so it is numbered with a plain window.
+    ``plans.watch.active_entries``); (shard_id, rn) is unique.
     """
-    w = Window.orderBy("shard_id", "rn")
-    return active.select(
-        (F.lit(first_request_seq) + F.row_number().over(w) - 1).cast("bigint").alias("request_seq"),
+    numbered = global_ordinal(active, "_seq", [F.col("shard_id"), F.col("rn")])
+    return numbered.select(
+        (F.lit(first_request_seq) + F.col("_seq")).cast("bigint").alias("request_seq"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "shard_id",
         "rn",
