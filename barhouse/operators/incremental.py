@@ -28,12 +28,13 @@ def scoped_raw(log: DataFrame, days: DataFrame) -> DataFrame:
 
     Every version of a bar shares its symbol and day, so rows are filtered
     before deduplication and only the affected bars are shuffled.  The day list
-    is joined as a small side after its size is checked.
+    must be a stored frame (see ``sizing.materialize``); it is joined as a small
+    side after its size is checked.
     """
     keyed = log.where(has_key()).withColumn("currency_name", F.col("currency")).withColumn(
         "datestamp", day_start("date")
     )
-    scoped = join_small(keyed, days, DAY_KEY, "left_semi").drop("currency_name", "datestamp")
+    scoped = join_small(keyed, days, DAY_KEY, "left_semi", stored=True).drop("currency_name", "datestamp")
     return keep_latest(scoped)
 
 
@@ -43,6 +44,6 @@ def daily_for(log: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def merge_daily(stored: DataFrame, recomputed: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored daily rows with the affected symbol-days replaced by their recomputed rows."""
-    kept = join_small(stored, days, DAY_KEY, "left_anti")
+    """Stored daily rows with the affected (stored) symbol-days replaced by their recomputed rows."""
+    kept = join_small(stored, days, DAY_KEY, "left_anti", stored=True)
     return kept.unionByName(recomputed.select(*stored.columns))

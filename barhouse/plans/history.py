@@ -215,3 +215,41 @@ after_dim AS (
         FROM raw_after WHERE currency IS NOT NULL) WHERE rn = 1)
 SELECT a.cur_name, b.cur_id AS old_id, a.cur_id AS new_id
 FROM after_dim a LEFT JOIN dim b USING (cur_name) WHERE b.cur_id IS DISTINCT FROM a.cur_id"""
+
+
+def _daily_by_symbol_cte(raw: str, name: str) -> str:
+    """Daily mart rows keyed by symbol text over a raw_data CTE (no ids)."""
+    n = layers.sql_number
+    lab = layers.sql_label
+    return f"""{name} AS (
+  SELECT currency_name, datestamp, total_volume, open_price, close_price,
+         CASE WHEN open_price <> 0 THEN close_price / open_price * 100 - 100 END AS difference,
+         {lab('tv')} AS max_value_time, {lab('th')} AS max_price_time, {lab('tl')} AS min_price_time
+  FROM (SELECT currency AS currency_name, "date"::DATE::TIMESTAMP AS datestamp, sum(v) AS total_volume,
+               first(o ORDER BY "date") AS open_price, first(c ORDER BY "date" DESC) AS close_price,
+               first("date" ORDER BY v DESC, "date") FILTER (WHERE v IS NOT NULL) AS tv,
+               first("date" ORDER BY h DESC, "date") FILTER (WHERE h IS NOT NULL) AS th,
+               first("date" ORDER BY l, "date") FILTER (WHERE l IS NOT NULL) AS tl
+        FROM (SELECT currency, "date", {n('"open"')} AS o, {n('high')} AS h, {n('low')} AS l,
+                     {n('"close"')} AS c, {n('volume')} AS v
+              FROM {raw} WHERE currency IS NOT NULL AND "date" IS NOT NULL)
+        GROUP BY ALL))"""
+
+
+def _sql_differs(c: str) -> str:
+    if c in _DOUBLES:
+        return (f"NOT ((a.{c} IS NULL AND b.{c} IS NULL) OR (a.{c} IS NOT NULL AND b.{c} IS NOT NULL AND "
+                f"abs(a.{c} - b.{c}) <= 1e-9 * greatest(abs(a.{c}), abs(b.{c}))))")
+    return f"a.{c} IS DISTINCT FROM b.{c}"
+
+
+MART_CHANGES_AFTER_LOAD_SQL = f"""WITH {COMBINED_LOG_CTE},
+{layers.raw_data_cte('bar_log', 'raw_before')}, {layers.raw_data_cte('combined', 'raw_after')},
+{_daily_by_symbol_cte('raw_before', 'before_mart')}, {_daily_by_symbol_cte('raw_after', 'after_mart')},
+marked AS (
+  SELECT a.currency_name, a.datestamp, CASE WHEN b.currency_name IS NULL THEN 'new' ELSE 'changed' END AS change,
+         CASE WHEN b.currency_name IS NULL THEN ''
+              ELSE concat_ws(',', {', '.join(f"CASE WHEN {_sql_differs(c)} THEN '{c}' END" for c in _COMPARED)}) END
+           AS changed_columns
+  FROM after_mart a LEFT JOIN before_mart b USING (currency_name, datestamp))
+SELECT * FROM marked WHERE change = 'new' OR changed_columns <> ''"""
