@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barhouse import schemas as S
 from barhouse.functions import payloads as P
 from barhouse.functions.measures import micros
-from barhouse.operators.sizing import materialize
+from barhouse.operators.sizing import join_small, materialize
 from barhouse.plans import layers, loading
 from barhouse.plans.payload_sql import DECODED_CTE
 from barhouse.sources import tables
@@ -97,6 +97,41 @@ def batch_gate(decoded: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: how long after its start the requests landed, and its busiest minute.
+
+    Sizes fetch parallelism against the feed's rate limits: ``first_lag_s`` is the
+    start-up delay, ``last_lag_s`` the time to the last landed request, and
+    ``peak_per_minute`` the most requests sent in one clock minute.  Requests are
+    first counted per (batch, minute), so the per-batch aggregate and the join with
+    the run table see one row per busy minute, never one per request; a batch
+    without a run record keeps NULL run fields.
+    """
+    requests = tables.quote_payloads(spark, tables_dir).select("batch_id", "requested_at")
+    per_minute = requests.groupBy("batch_id", F.date_trunc("minute", "requested_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
+    )
+    per_batch = per_minute.groupBy("batch_id").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.min("first_at").alias("first_request"),
+        F.max("last_at").alias("last_request"),
+        F.max(F.when(F.col("minute").isNotNull(), F.col("n"))).cast("bigint").alias("peak_per_minute"),
+    )
+    runs = tables.load_runs(spark, tables_dir).select("batch_id", "shard_id", "trigger", "started_at")
+    timed = join_small(per_batch, runs, ["batch_id"], how="left")
+
+    def seconds(later: str, earlier: str) -> F.Column:
+        return (micros(later) - micros(earlier)) / F.lit(1_000_000)
+
+    return timed.select(
+        "batch_id", "shard_id", "trigger", "started_at", "requests", "first_request", "last_request",
+        seconds("first_request", "started_at").alias("first_lag_s"),
+        seconds("last_request", "started_at").alias("last_lag_s"),
+        seconds("last_request", "first_request").alias("span_s"),
+        "peak_per_minute",
+    )
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------------
 
 PAYLOAD_BARS_SQL = f"WITH {DECODED_CTE} SELECT * FROM payload_bars"
@@ -135,6 +170,22 @@ SELECT v.batch_id, count(*) AS requests, count(reason) AS invalid,
 FROM v LEFT JOIN load_runs r USING (batch_id) GROUP BY v.batch_id"""
 
 
+PAYLOAD_ARRIVAL_LAG_SQL = """WITH m AS (
+  SELECT batch_id, date_trunc('minute', requested_at) AS minute, count(*) AS n,
+         min(requested_at) AS first_at, max(requested_at) AS last_at
+  FROM quote_payloads GROUP BY ALL),
+b AS (
+  SELECT batch_id, sum(n)::BIGINT AS requests, min(first_at) AS first_request, max(last_at) AS last_request,
+         max(n) FILTER (WHERE minute IS NOT NULL)::BIGINT AS peak_per_minute
+  FROM m GROUP BY batch_id)
+SELECT b.batch_id, r.shard_id, r."trigger", r.started_at, b.requests, b.first_request, b.last_request,
+       epoch_us(b.first_request - r.started_at) / 1000000.0 AS first_lag_s,
+       epoch_us(b.last_request - r.started_at) / 1000000.0 AS last_lag_s,
+       epoch_us(b.last_request - b.first_request) / 1000000.0 AS span_s,
+       b.peak_per_minute
+FROM b LEFT JOIN load_runs r USING (batch_id)"""
+
+
 def landed_batch_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-batch validation: load only batches whose payloads are all valid, keep the rest aside.
 
