@@ -10,7 +10,7 @@ A NULL text, or one without any letter, is ``und`` with score 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.networks import calibrated_temperature, log_softmax
 from barhouse.llm.stored import bounded_sample
+from barhouse.llm.summed import summed_array
 
 FEATURES = 1 << 13
 PIECE_BYTES = 1 << 20
@@ -41,13 +42,14 @@ def ngram_counts(text: str | None) -> np.ndarray:
     return counts
 
 
-def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen, docs = np.zeros(FEATURES, np.int64), 0
+def _document_frequencies(batches: Iterable[pd.DataFrame]) -> np.ndarray:
+    """One task's number of texts, and of texts with each feature."""
+    seen = np.zeros(1 + FEATURES, np.int64)
     for batch in batches:
         for text in batch.iloc[:, 0]:
-            seen += ngram_counts(text) > 0
-            docs += 1
-    yield pd.DataFrame({"feature": np.arange(-1, FEATURES), "docs": np.concatenate(([docs], seen))})
+            seen[0] += 1
+            seen[1:] += ngram_counts(text) > 0
+    return seen
 
 
 def _weighted(counts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +118,7 @@ def fit_language(
     """
     docs = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(key).alias("_key"), F.col(text).alias("_text"), F.col(lang).alias("_lang"))
-    frequencies = np.zeros(FEATURES + 1)
-    counted = docs.select("_text").mapInPandas(_document_frequencies, "feature int, docs long")
-    for row in counted.groupBy("feature").agg(F.sum("docs").alias("docs")).collect():  # FEATURES + 1 rows
-        frequencies[row["feature"] + 1] = row["docs"]
+    frequencies = summed_array(docs.select("_text"), _document_frequencies, 1 + FEATURES)
     rarity = np.log((1 + frequencies[0]) / (1 + frequencies[1:])) + 1
 
     def inputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,7 +12,7 @@ the one before.  NULL and empty texts have no words; they pool to zeros and get
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.networks import TwoLayerNetwork
 from barhouse.llm.stored import bounded_sample
+from barhouse.llm.summed import summed_array
 from barhouse.llm.text_blocks import Words, mix, span_hashes, word_blocks
 
 DIMENSIONS = 32
@@ -29,7 +30,6 @@ WORD_BUCKETS = 1 << 13
 SHAPE_BUCKETS = 1 << 10
 BUCKETS = WORD_BUCKETS + SHAPE_BUCKETS
 NONZEROS = 2
-SLICE = 256  # buckets in one row of the stored vector table
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -64,8 +64,8 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, DIMENSIONS, (BUCKETS, NONZEROS)), rng.choice([-1.0, 1.0], (BUCKETS, NONZEROS))
 
 
-def _neighbour_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One task's share of the vector table, in rows of ``SLICE`` buckets."""
+def _neighbour_sums(batches: Iterable[pd.DataFrame]) -> np.ndarray:
+    """One task's share of the vector table: per bucket, the random vectors of the words beside it."""
     place, sign = _index_vectors()
     table = np.zeros(BUCKETS * DIMENSIONS)
     for batch in batches:
@@ -77,23 +77,12 @@ def _neighbour_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for a, b in ((own[1:][near], other[:-1][near]), (own[:-1][near], other[1:][near])):
                         for k in range(NONZEROS):
                             table += np.bincount(a * DIMENSIONS + place[b, k], sign[b, k], len(table))
-    for at, part in enumerate(table.astype(np.float32).reshape(-1, SLICE * DIMENSIONS)):
-        yield pd.DataFrame({"slice": [at], "part": [part.tobytes()]})
-
-
-def _add_slices(parts: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(p, np.float32) for p in parts["part"]], axis=0, dtype=np.float64)
-    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "part": [total.astype(np.float32).tobytes()]})
+    return table
 
 
 def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The unit-length context vector of every bucket, summed over all ``docs`` (a table of fixed size)."""
-    parts = docs.select(text).mapInPandas(_neighbour_sums, "slice int, part binary")
-    rows = parts.groupBy("slice").applyInPandas(_add_slices, "slice int, part binary").collect()
-    table = np.zeros((BUCKETS // SLICE, SLICE * DIMENSIONS), np.float32)
-    for row in rows:
-        table[row["slice"]] = np.frombuffer(row["part"], np.float32)
-    table = table.reshape(BUCKETS, DIMENSIONS)
+    table = summed_array(docs.select(text), _neighbour_sums, BUCKETS * DIMENSIONS).reshape(BUCKETS, DIMENSIONS)
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
 
 

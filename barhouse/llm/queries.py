@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm import decontaminate, language, mixing, personal_data, quality, simhash
+from barhouse.llm import decontaminate, language, mixing, personal_data, pseudo_likelihood, quality, repeats, simhash
 from barhouse.llm.stored import read_table
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -85,3 +85,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language(docs.where(_bucket_of_id(5) != 0))
     found = docs.select("doc_id", (_bucket_of_id(5) == 0).alias("held_out"), model.predict("text").alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How predictable every document is: the summed log-probability of its words, and the mean per word."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = pseudo_likelihood.fit_window_model(docs)
+    found = docs.select("doc_id", model.score("text").alias("s")).select("doc_id", "s.*")
+    return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte passages that earlier documents have."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeats.without_repeats(docs, length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
