@@ -4,7 +4,7 @@ A byte goes if a string of ``length`` bytes that covers it also starts in a docu
 Whether two strings are equal is read off the sorted suffixes of the texts, but no task can hold all of them, and
 most text is not repeated at all.  So the work is cut down in steps that lose no repeat:
 
-1. Every string of ``length`` bytes has a *anchor*, the least hash among its ``ANCHOR``-byte substrings.
+1. Every string of ``length`` bytes has an *anchor*, the least hash among its ``ANCHOR``-byte substrings.
    Equal strings have equal anchors.  Neighbouring strings mostly share theirs, so a text falls into runs of
    strings with one anchor.  Runs whose anchor no other document has are dropped, by a bitmap of fixed size;
    an accidental hit in the bitmap costs time and changes nothing.
@@ -164,17 +164,26 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
     bitmap = _shared_anchors(texts, length)
 
+    columns = ["row", "key", "start", "strings", "anchor", "same", "bytes"]
+
     def shared_runs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = [], 0
         for batch in batches:
             for key, text, row in zip(batch["key"], batch["text"], batch["row"], strict=True):
                 for data, anchors, starts, ends, at in _runs(text.encode("utf-8", "replace"), length):
                     bit = (anchors & np.uint64(BITS - 1)).astype(np.int64)
                     hit = (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
-                    if hit.any():
-                        a, b = starts[hit], ends[hit] + length - 1
-                        yield pd.DataFrame({
-                            "row": row, "key": key, "start": a + at, "strings": ends[hit] - a, "anchor": anchors[hit].view(np.int64),
-                            "same": span_hashes(data, a, b).view(np.int64), "bytes": [data[x:y].tobytes() for x, y in zip(a, b, strict=True)]})
+                    a, b = starts[hit], ends[hit] + length - 1
+                    said = np.empty(len(a), object)
+                    said[:] = [data[x:y].tobytes() for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+                    found.append((np.full(len(a), row), np.full(len(a), key), a + at, ends[hit] - a, anchors[hit].view(np.int64),
+                                  span_hashes(data, a, b).view(np.int64) if len(a) else a, said))
+                    size += len(a)
+                if size > 10_000:
+                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
+                    found, size = [], 0
+        if size:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
 
     runs = materialize(texts.mapInPandas(
         shared_runs, "row long, key long, start long, strings long, anchor long, same long, bytes binary"))
