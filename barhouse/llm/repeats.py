@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from barhouse.llm.stored import materialize
 from barhouse.llm.text_blocks import mix, span_hashes
 
-ANCHOR = 16
+ANCHOR = 24  # bytes; shorter ones recur by chance in unrelated texts
 LONGEST_RUN = 512  # strings in a run
 BITS = 1 << 27  # of the bitmap of shared anchors: 16 MB
 BITMAP_PART = 1 << 20
@@ -41,10 +41,11 @@ PIECE = 1 << 22
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """The anchor of the string of ``length`` bytes at each position."""
     h = data.astype(np.uint64) + np.uint64(1)
-    step = 1
-    while step < ANCHOR:  # hashes of 2, 4, 8 and 16 bytes
-        h = h[:-step] + h[step:] * np.uint64(pow(0x9E3779B97F4A7C15, step, 1 << 64))
-        step *= 2
+    hashed = 1
+    while hashed < ANCHOR:  # hashes of 2, 4, 8, 16 and at last ANCHOR bytes
+        step = min(hashed, ANCHOR - hashed)
+        h = h[:-step] + h[step:] * np.uint64(pow(0x9E3779B97F4A7C15, hashed, 1 << 64))
+        hashed += step
     least, wide, width = mix(h), 1, length - ANCHOR + 1
     while 2 * wide <= width:
         least = np.minimum(least[:-wide], least[wide:])
