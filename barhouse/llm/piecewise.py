@@ -46,16 +46,18 @@ def fingerprint(text: str | None) -> str:
         hashes.append(h[cut])
     cut, h = (np.concatenate(cuts), np.concatenate(hashes)) if cuts else (np.zeros(0, np.int64), np.zeros(0, np.uint32))
     wide = cut[(h & np.uint32(2 * size - 1)) == 2 * size - 1]
-    return f"{size}:{_signature(raw, _spaced(cut, size // 4))}:{_signature(raw, _spaced(wide, size // 2))}"
-
-
-def _spaced(cuts: np.ndarray, least: int) -> list[int]:
-    """The cuts that are at least ``least`` bytes after the one before, so monotonous texts stay short too."""
-    kept, at = [], 0
-    while at < len(cuts):
-        kept.append(int(cuts[at]))
-        at = int(np.searchsorted(cuts, kept[-1] + least))
-    return kept
+    return f"{size}:{_signature(raw, _spaced(cut, size, len(raw)))}:{_signature(raw, _spaced(wide, 2 * size, len(raw)))}"
+
+
+def _spaced(cuts: np.ndarray, size: int, end: int) -> list[int]:
+    """Cuts at least a quarter and at most four times ``size`` apart, so monotonous texts have pieces too."""
+    kept, last = [], 0
+    while True:
+        at = int(np.searchsorted(cuts, last + size // 4))
+        last = min(int(cuts[at]) if at < len(cuts) else end, last + 4 * size)
+        if last >= end:
+            return kept
+        kept.append(last)
 
 
 def _signature(raw: bytes, cuts: list[int]) -> str:
