@@ -3,7 +3,8 @@
 A response is a JSON object with a metadata object and a series object that maps
 each bar time to five measure fields.  Parsing uses a declared schema; the
 series is exploded with its document position, so a repeated bar time yields
-two rows and the later one wins in deduplication.
+two rows and the later one wins in deduplication.  Unquoted measures keep the
+text they have in the document.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ NO_SERIES = "no_series"
 NO_SYMBOL = "no_symbol"
 BAD_BAR = "bad_bar"
 
+# A measure that is a bare JSON number; quoted before parsing, so that it is never reformatted.
+_BARE_MEASURE = (
+    '("(?:' + "|".join(f.replace(".", r"\.") for f in S.SERIES_FIELDS) + r')"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
+
 _FIELD_NAMES = dict(zip(S.MEASURES, S.SERIES_FIELDS))
 
 
@@ -39,15 +46,26 @@ def _entry_is_bad(key: Column, value: Column) -> Column:
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed response), ``symbol`` and ``reason`` (NULL when loadable)."""
-    doc = F.from_json("body", S.PAYLOAD_JSON)
+    """Add ``doc`` (metadata and series entries), ``symbol`` and ``reason`` (NULL when loadable).
+
+    An entry is a ``(key, value)`` struct whose value is NULL unless it is an object.
+    """
+    parsed = F.from_json(F.regexp_replace("body", _BARE_MEASURE, '$1"$2"'), S.PAYLOAD_JSON)
+    entries = F.transform(
+        F.map_entries(parsed[S.SERIES_KEY]),
+        lambda e: F.struct(e["key"].alias("key"), F.from_json(e["value"], "map<string,string>").alias("value")),
+    )
+    doc = F.struct(parsed[S.META_KEY].alias(S.META_KEY), entries.alias(S.SERIES_KEY))
     series = F.col("doc")[S.SERIES_KEY]
     symbol = F.col("doc")[S.META_KEY][S.SYMBOL_KEY]
+    # Text after the object would make more than one element, or no array at all.
+    one_object = F.json_object_keys("body").isNotNull() & (
+        F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
     reason = (
-        F.when(F.json_object_keys("body").isNull(), F.lit(NOT_JSON))
+        F.when(~F.coalesce(one_object, F.lit(False)), F.lit(NOT_JSON))
         .when(series.isNull(), F.lit(NO_SERIES))
         .when(symbol.isNull(), F.lit(NO_SYMBOL))
-        .when(F.exists(F.map_entries(series), lambda e: _entry_is_bad(e["key"], e["value"])), F.lit(BAD_BAR))
+        .when(F.exists(series, lambda e: _entry_is_bad(e["key"], e["value"])), F.lit(BAD_BAR))
     )
     return payloads.withColumn("doc", doc).withColumn("symbol", symbol).withColumn("reason", reason)
 
@@ -62,13 +80,13 @@ def flatten(decoded: DataFrame) -> DataFrame:
         "request_seq",
         "batch_id",
         F.col("symbol").alias("currency"),
-        F.posexplode(F.col("doc")[S.SERIES_KEY]).alias("position", "key", "bar"),
+        F.posexplode(F.col("doc")[S.SERIES_KEY]).alias("position", "entry"),
     )
     return rows.select(
         "request_seq",
         "batch_id",
         F.col("position").cast("bigint").alias("position"),
-        bar_time("key").alias("date"),
+        bar_time("entry.key").alias("date"),
         "currency",
-        *[F.col("bar")[field].alias(m) for m, field in _FIELD_NAMES.items()],
+        *[F.col("entry.value")[field].alias(m) for m, field in _FIELD_NAMES.items()],
     )

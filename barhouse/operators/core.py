@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barhouse import schemas as S
 from barhouse.functions.measures import measure_value
 from barhouse.operators.ordinal import global_ordinal, ordinal_within
-from barhouse.operators.sizing import join_small
 
 
 def first_appearance(raw: DataFrame) -> DataFrame:
@@ -32,16 +31,14 @@ def symbol_dimension(raw: DataFrame) -> DataFrame:
     return numbered.select("cur_id", F.col("currency").alias("cur_name"))
 
 
-def typed_bars(raw: DataFrame, dim: DataFrame, keep_text: bool = False, dim_stored: bool = True) -> DataFrame:
+def typed_bars(raw: DataFrame, dim: DataFrame, keep_text: bool = False) -> DataFrame:
     """raw_data rows of known symbols with their cur_id and measures as doubles.
 
-    ``dim`` is attached by a join whose small side is broadcast only after its
-    size has been checked.  Dimensions from ``symbol_dimension`` or storage are
-    already backed by stored rows (``dim_stored``); any other frame is stored first.  With ``keep_text`` the original measure text is kept
-    as ``<measure>_text`` for text-order comparisons.
+    With ``keep_text`` the original measure text is kept as ``<measure>_text`` for
+    text-order comparisons.
     """
     bars = raw.where(F.col("currency").isNotNull())
-    joined = join_small(bars, dim.withColumnRenamed("cur_name", "currency"), ["currency"], stored=dim_stored)
+    joined = bars.join(dim.withColumnRenamed("cur_name", "currency"), "currency")
     cols = [
         "batch_id",
         "index",
@@ -65,6 +62,6 @@ def number_facts(bars: DataFrame) -> DataFrame:
     return ordinal_within(bars, "id", ["cur_id"], "batch_id", [F.col("batch_id"), F.col("index")])
 
 
-def core_facts(raw: DataFrame, dim: DataFrame, dim_stored: bool = True) -> DataFrame:
+def core_facts(raw: DataFrame, dim: DataFrame) -> DataFrame:
     """Typed facts (``schemas.CORE_FACTS``) of raw_data given its dimension."""
-    return number_facts(typed_bars(raw, dim, dim_stored=dim_stored)).select(*S.CORE_FACTS.fieldNames())
+    return number_facts(typed_bars(raw, dim)).select(*S.CORE_FACTS.fieldNames())

@@ -24,15 +24,11 @@ def keep_latest(log: DataFrame) -> DataFrame:
     symbol spreads over all reducers, and partial aggregation drops superseded
     versions before the shuffle.
     """
-    cols = [c for c in S.BAR_LOG.fieldNames()]
-    carried = [c for c in cols if c not in KEY]
-    latest = (
-        log.where(has_key())
-        .groupBy(*KEY)
-        .agg(F.max(F.struct(*carried)).alias("_v"))
-        .select(*[F.col(f"_v.{c}") if c in carried else F.col(c) for c in cols])
-    )
-    return latest.unionByName(log.where(~has_key()).select(*cols))
+    carried = [c for c in S.BAR_LOG.fieldNames() if c not in KEY]
+    # Keyed rows share one value of ``_own``; every other row is a group of its own.
+    told_apart = log.withColumn("_own", F.when(has_key(), F.lit(-1)).otherwise(F.monotonically_increasing_id()))
+    latest = told_apart.groupBy(*KEY, "_own").agg(F.max(F.struct(*carried)).alias("_v"))
+    return latest.select(*[F.col(f"_v.{c}") if c in carried else F.col(c) for c in S.BAR_LOG.fieldNames()])
 
 
 def null_key_rows(log: DataFrame) -> DataFrame:

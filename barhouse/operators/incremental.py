@@ -9,7 +9,6 @@ from barhouse.functions.measures import day_start
 from barhouse.operators import bars as B
 from barhouse.operators import marts
 from barhouse.operators.dedup import has_key, keep_latest
-from barhouse.operators.sizing import join_small
 
 DAY_KEY = ["currency_name", "datestamp"]
 
@@ -27,14 +26,12 @@ def scoped_raw(log: DataFrame, days: DataFrame) -> DataFrame:
     """raw_data restricted to the given symbol-days.
 
     Every version of a bar shares its symbol and day, so rows are filtered
-    before deduplication and only the affected bars are shuffled.  The day list
-    must be a stored frame (see ``sizing.materialize``); it is joined as a small
-    side after its size is checked.
+    before deduplication and only the affected bars are shuffled.
     """
     keyed = log.where(has_key()).withColumn("currency_name", F.col("currency")).withColumn(
         "datestamp", day_start("date")
     )
-    scoped = join_small(keyed, days, DAY_KEY, "left_semi", stored=True).drop("currency_name", "datestamp")
+    scoped = keyed.join(days, DAY_KEY, "left_semi").drop("currency_name", "datestamp")
     return keep_latest(scoped)
 
 
@@ -45,5 +42,5 @@ def daily_for(log: DataFrame, days: DataFrame) -> DataFrame:
 
 def merge_daily(stored: DataFrame, recomputed: DataFrame, days: DataFrame) -> DataFrame:
     """Stored daily rows with the affected (stored) symbol-days replaced by their recomputed rows."""
-    kept = join_small(stored, days, DAY_KEY, "left_anti", stored=True)
+    kept = stored.join(days, DAY_KEY, "left_anti")
     return kept.unionByName(recomputed.select(*stored.columns))

@@ -1,14 +1,8 @@
-"""Materializing intermediate results, and joins against small tables of checked size."""
+"""Materializing intermediate results."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A side is broadcast only when it holds at most this many rows.
-BROADCAST_ROWS = 2_000_000
 
 # File commit that renames each task's output once.  Readers never see a
 # half-written table anyway: tables are published through the warehouse manifest.
@@ -26,18 +20,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "stage")
     df.write.options(**WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROWS, stored: bool = False) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if its checked size allows.
-
-    ``small`` is materialized first unless it is already a stored table
-    (``stored``), so its row count is known exactly and the join reads stored
-    rows.  Beyond the bound the join falls back to a shuffle join, where adaptive
-    execution splits skewed keys.
-    """
-    side = small if stored else materialize(small)
-    if side.count() <= max_rows:
-        side = F.broadcast(side)
-    return big.join(side, list(on), how)

@@ -13,7 +13,6 @@ from barhouse.operators import bars as B
 from barhouse.operators import checks, core
 from barhouse.operators.dedup import keep_latest
 from barhouse.operators.ordinal import global_ordinal
-from barhouse.operators.sizing import join_small
 from barhouse.plans import layers
 from barhouse.sources import tables
 
@@ -100,7 +99,7 @@ def symbol_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per dimension symbol: bar span, bar and day counts, total traded volume."""
     raw = layers.raw_data(spark, tables_dir)
     dim = core.symbol_dimension(raw)
-    return join_small(_per_symbol(raw), dim, ["cur_name"]).select(
+    return _per_symbol(raw).join(dim, "cur_name").select(
         "cur_id", "cur_name", "n_bars", "n_days", "first_bar", "last_bar", "total_volume"
     )
 
@@ -112,7 +111,7 @@ def symbol_view_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = raw.where(F.col("currency").isNotNull()).groupBy(F.col("currency").alias("cur_name")).agg(
         F.count(F.lit(1)).alias("n_bars")
     )
-    named = join_small(counts, dim, ["cur_name"]).withColumn("view_name", safe_view_name("cur_name"))
+    named = counts.join(dim, "cur_name").withColumn("view_name", safe_view_name("cur_name"))
     return named.select(
         "cur_id", "cur_name", "view_name",
         (F.count(F.lit(1)).over(Window.partitionBy("view_name")) > 1).alias("collides"),

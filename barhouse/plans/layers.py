@@ -53,7 +53,7 @@ def raw_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed payloads into the raw log and return the deduplicated raw table."""
     wh = seeded_warehouse(spark, tables_dir)
-    wh.load_payloads(tables.quote_payloads(spark, tables_dir))
+    wh.land(tables.quote_payloads(spark, tables_dir))
     return wh.raw_data()
 
 
@@ -141,10 +141,9 @@ def layer_readback_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.refresh(payloads)
     wh.refresh(payloads)
     rows = []
-    for name, schema in LAYER_SCHEMAS.items():
-        stored = wh.read(name)
-        rows.append((name, stored.count(), [(f.name, f.dataType) for f in stored.schema.fields] ==
-                     [(f.name, f.dataType) for f in schema.fields]))
+    wh.compact_raw()
+    for name in LAYER_SCHEMAS:
+        rows.append((name, wh.read(name).count(), wh.schema_matches(name)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, schema_ok boolean")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.functions import payloads as P
-from barhouse.operators.ordinal import ordinal_within
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
@@ -26,39 +25,22 @@ def payload_bars(decoded_payloads: DataFrame) -> DataFrame:
 
 
 def raw_batches(decoded_payloads: DataFrame) -> DataFrame:
-    """Raw log rows (``schemas.BAR_LOG``) for loadable payloads.
-
-    ``index`` numbers a batch's rows from 0 by request_seq, then document order.
-    Each payload's starting index is the running total of entries of the earlier
-    requests of its batch, computed on one row per payload before the series is
-    exploded, so no bar-level window or join is needed.
-    """
-    valid = decoded_payloads.where(F.col("reason").isNull())
-    earlier = Window.partitionBy("batch_id").orderBy("request_seq").rowsBetween(Window.unboundedPreceding, -1)
-    shifted = valid.withColumn(
-        "_shift", F.coalesce(F.sum(F.size(F.col("doc")[S.SERIES_KEY])).over(earlier), F.lit(0)).cast("bigint")
-    )
-    bars = shifted.select(
-        "batch_id",
-        "_shift",
-        F.col("symbol").alias("currency"),
-        F.posexplode(F.col("doc")[S.SERIES_KEY]).alias("position", "key", "bar"),
-    )
-    return bars.select(
-        "batch_id",
-        (F.col("_shift") + F.col("position")).alias("index"),
-        P.bar_time("key").alias("date"),
-        "currency",
-        *[F.col("bar")[field].alias(m) for m, field in zip(S.MEASURES, S.SERIES_FIELDS)],
-    )
+    """Raw log rows (``schemas.BAR_LOG``) for loadable payloads."""
+    return number_batches(payload_bars(decoded_payloads))
 
 
 def number_batches(payload_rows: DataFrame) -> DataFrame:
-    """Raw log rows from logged payload rows (``schemas.PAYLOAD_BARS``), numbered per batch.
+    """Raw log rows from flattened payload rows (``schemas.PAYLOAD_BARS``), numbered per batch.
 
-    Rows logged twice (a replayed landing) collapse first; ``index`` then counts
-    a batch's rows by request_seq and document position, one request per bucket.
+    ``index`` counts a batch's rows from 0 by request_seq, then document order.  Rows logged twice (a
+    replayed landing) collapse first.  A request starts where the earlier requests of its batch end,
+    which is computed on one row per request, so a batch's bars never meet in one task.
     """
-    unique = payload_rows.dropDuplicates(["request_seq", "position"])
-    numbered = ordinal_within(unique, "index", ["batch_id"], "request_seq", [F.col("request_seq"), F.col("position")])
+    unique = payload_rows.dropDuplicates(["batch_id", "request_seq", "position"])
+    earlier = Window.partitionBy("batch_id").orderBy("request_seq").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        unique.groupBy("batch_id", "request_seq").agg(F.count(F.lit(1)).alias("_entries"))
+        .withColumn("_start", F.coalesce(F.sum("_entries").over(earlier), F.lit(0)))
+    )
+    numbered = unique.join(starts, ["batch_id", "request_seq"]).withColumn("index", F.col("_start") + F.col("position"))
     return numbered.select(*S.BAR_LOG.fieldNames())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barhouse import schemas as S
 from barhouse.functions import payloads as P
 from barhouse.functions.measures import micros
-from barhouse.operators.sizing import join_small, materialize
+from barhouse.operators.sizing import materialize
 from barhouse.plans import layers, loading
 from barhouse.plans.payload_sql import DECODED_CTE
 from barhouse.sources import tables
@@ -47,14 +47,14 @@ def repeated_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_symbol_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed payloads whose response symbol is missing or differs from the requested one."""
     d = _decoded(spark, tables_dir)
-    parsed = d.where(F.json_object_keys("body").isNotNull() & F.col("doc")[S.META_KEY].isNotNull())
+    parsed = d.where(~F.col("reason").eqNullSafe(P.NOT_JSON) & F.col("doc")[S.META_KEY].isNotNull())
     return parsed.where(~F.col("symbol").eqNullSafe(F.col("requested_symbol"))).select(
         "request_seq", "requested_symbol", F.col("symbol").alias("returned_symbol")
     )
 
 
 def _bar_times() -> F.Column:
-    return F.transform(F.map_keys(_series()), lambda k: P.bar_time(k))
+    return F.transform(_series(), lambda e: P.bar_time(e["key"]))
 
 
 def payload_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("minute").isNotNull(), F.col("n"))).cast("bigint").alias("peak_per_minute"),
     )
     runs = tables.load_runs(spark, tables_dir).select("batch_id", "shard_id", "trigger", "started_at")
-    timed = join_small(per_batch, runs, ["batch_id"], how="left")
+    timed = per_batch.join(runs, "batch_id", "left")
 
     def seconds(later: str, earlier: str) -> F.Column:
         return (micros(later) - micros(earlier)) / F.lit(1_000_000)

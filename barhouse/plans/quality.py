@@ -32,11 +32,12 @@ def price_bound_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts whose prices break a bound rule; a rule involving a NULL value is not broken."""
     facts = layers.facts(spark, tables_dir)
     o, h, lo, c, v = (F.col(m) for m in S.MEASURES)
+    ranged = h.isNotNull() & lo.isNotNull()
     rules = {
         "high_below_low": h < lo,
-        "open_outside": (o < lo) | (o > h),
-        "close_outside": (c < lo) | (c > h),
-        "non_positive_price": (o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0),
+        "open_outside": ranged & ((o < lo) | (o > h)),
+        "close_outside": ranged & ((c < lo) | (c > h)),
+        "non_positive_price": ranged & o.isNotNull() & c.isNotNull() & (F.least(o, h, lo, c) <= 0),
         "negative_volume": v < 0,
     }
     broken = F.filter(
@@ -172,10 +173,12 @@ SELECT * FROM long WHERE NOT {_USABLE.format(c='raw_text')}"""
 PRICE_BOUND_VIOLATIONS_SQL = f"""WITH {_RAW}, {layers.DIMENSION_CTE}, {layers.FACTS_CTE},
 rules AS (
   SELECT cur_name, id, "date", 'high_below_low' AS rule FROM facts WHERE high < low
-  UNION ALL SELECT cur_name, id, "date", 'open_outside' FROM facts WHERE "open" < low OR "open" > high
-  UNION ALL SELECT cur_name, id, "date", 'close_outside' FROM facts WHERE "close" < low OR "close" > high
+  UNION ALL SELECT cur_name, id, "date", 'open_outside' FROM facts 
+    WHERE high IS NOT NULL AND low IS NOT NULL AND ("open" < low OR "open" > high)
+  UNION ALL SELECT cur_name, id, "date", 'close_outside' FROM facts 
+    WHERE high IS NOT NULL AND low IS NOT NULL AND ("close" < low OR "close" > high)
   UNION ALL SELECT cur_name, id, "date", 'non_positive_price' FROM facts
-    WHERE "open" <= 0 OR high <= 0 OR low <= 0 OR "close" <= 0
+    WHERE least("open", high, low, "close") <= 0 AND "open" + high + low + "close" IS NOT NULL
   UNION ALL SELECT cur_name, id, "date", 'negative_volume' FROM facts WHERE volume < 0)
 SELECT * FROM rules"""
 

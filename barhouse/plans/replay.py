@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from barhouse.functions.measures import date_pair_label, measure_value, percent_change
-from barhouse.operators.sizing import join_small, materialize
+from barhouse.operators.sizing import materialize
 from barhouse.plans import history
 from barhouse.plans.layers import sql_number
 from barhouse.plans.payload_sql import COMBINED_LOG_CTE
@@ -49,7 +49,7 @@ _PAIR = StructType(
 def deliveries(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Candidate rows of known symbols with the day their batch started (rows without a run are left out)."""
     starts = runs.select("batch_id", F.to_date("started_at").alias("load_day"))
-    return join_small(log.where(F.col("currency").isNotNull()), starts, ["batch_id"])
+    return log.where(F.col("currency").isNotNull()).join(starts, "batch_id")
 
 
 def day_summaries(rows: DataFrame) -> DataFrame:

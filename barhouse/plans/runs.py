@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.measures import micros, strip_space
 from barhouse.operators.dedup import has_key
-from barhouse.operators.sizing import join_small
 from barhouse.plans import layers
 from barhouse.sources import tables
 
@@ -78,7 +77,7 @@ def bars_after_run_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appended bars stamped later than their run's start: still-forming bars or clock faults."""
     log = tables.bar_log(spark, tables_dir).where(F.col("date").isNotNull())
     runs = tables.load_runs(spark, tables_dir).select("batch_id", "started_at", "trigger")
-    ahead = join_small(log, runs, ["batch_id"]).where(F.col("date") > F.col("started_at"))
+    ahead = log.join(runs, "batch_id").where(F.col("date") > F.col("started_at"))
     return ahead.select(
         "batch_id", "index", "currency", "date", "started_at", "trigger",
         F.floor((micros("date") - micros("started_at")) / F.lit(1_000_000)).cast("bigint").alias("ahead_seconds"),
@@ -90,7 +89,7 @@ def late_bar_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = tables.bar_log(spark, tables_dir).where(has_key())
     firsts = log.groupBy("currency", "date").agg(F.min("batch_id").alias("first_batch"))
     runs = tables.load_runs(spark, tables_dir).select(F.col("batch_id").alias("first_batch"), F.col("started_at").alias("first_seen"))
-    seen = join_small(firsts, runs, ["first_batch"])
+    seen = firsts.join(runs, "first_batch")
     late = seen.where(micros("first_seen") > micros("date") + F.lit(_DAY_MICROS))
     return late.select(
         "currency", "date", "first_batch", "first_seen",

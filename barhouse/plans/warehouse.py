@@ -23,15 +23,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from barhouse import schemas as S
+from barhouse.functions.measures import safe_view_name
 from barhouse.operators import core, incremental, marts
 from barhouse.operators.checks import assert_keys
 from barhouse.operators.dedup import keep_latest
-from barhouse.operators.sizing import WRITE_OPTIONS, join_small, materialize
+from barhouse.operators.sizing import WRITE_OPTIONS, materialize
 from barhouse.plans import loading
 from barhouse.session import configure, default_partitions
 
@@ -43,6 +45,8 @@ LAYER_SCHEMAS = {
     "mart_delta": S.MART_DELTA,
 }
 
+FILE_ROWS = 5_000_000  # of one batch in one file
+
 _MANIFEST = StructType(
     [StructField("seq", LongType()), StructField("tables", MapType(StringType(), StringType()))]
 )
@@ -89,13 +93,14 @@ class Warehouse:
         return self._state[0], dict(self._state[1])
 
     def _read_manifest(self) -> tuple[int, dict]:
+        """The newest entry; only a missing manifest means a new warehouse, a damaged one is an error."""
         try:
-            rows = (
-                self.spark.read.schema(_MANIFEST).json(self._path("_manifest") + "/*")
-                .orderBy(F.col("seq").desc()).limit(1).collect()
-            )
-        except Exception:
-            rows = []
+            entries = self.spark.read.schema(_MANIFEST).option("mode", "FAILFAST").json(self._path("_manifest") + "/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        rows = entries.orderBy(F.col("seq").desc()).limit(1).collect()
         if not rows:
             return 0, {}
         return rows[0]["seq"], dict(rows[0]["tables"])
@@ -135,25 +140,27 @@ class Warehouse:
         return log
 
     def raw_data(self) -> DataFrame:
-        """The deduplicated raw table: the latest version of every bar."""
+        """The deduplicated raw table: the latest version of every bar.
+
+        With a snapshot, batches written after it (whatever their ids) are taken whole from the log
+        and everything else from the snapshot.
+        """
         snapshot = self.current_path("raw_snapshot")
         if snapshot is None:
             return keep_latest(self.raw_log())
         base = self._read(snapshot, S.BAR_LOG)
-        own = self._log("raw_log", S.BAR_LOG)
-        if own is None:
-            return keep_latest(base)
-        newer = own.where(F.col("batch_id") > F.lit(int(self._manifest()[1]["raw_snapshot_through"])))
-        return keep_latest(base.unionByName(newer))
-
-    def append_batches(self, rows: DataFrame) -> None:
-        """Append raw rows batch by batch; writing a batch again replaces it, so replays change nothing."""
-        self._append(rows)
-        self._mark_logs("raw_log")
-
-    def _append(self, rows: DataFrame) -> None:
+        written = self.spark.read.schema("batch_id long").parquet(self.current_path("raw_snapshot_later")).distinct()
+        later = self.raw_log().join(written, "batch_id", "left_semi")
+        return keep_latest(base.join(written, "batch_id", "left_anti").unionByName(later))
+
+    def _append(self, rows: DataFrame, batches: DataFrame) -> None:
+        """Replace the raw-log partitions of ``batches`` by ``rows``, each written by few tasks."""
+        later = self.current_path("raw_snapshot_later")
+        if later is not None:  # noted first: a batch noted without need is only read from the log
+            batches.write.options(**WRITE_OPTIONS).mode("append").parquet(later)
         (
             rows.select(*S.BAR_LOG.fieldNames())
+            .repartition("batch_id", F.floor(F.col("index") / FILE_ROWS))
             .write.options(**WRITE_OPTIONS).mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -167,8 +174,8 @@ class Warehouse:
             return self.spark.createDataFrame([], S.QUARANTINE)
         return log.dropDuplicates(["request_seq"])
 
-    def land(self, payloads: DataFrame) -> list[int]:
-        """Load landed payloads; return the batch ids whose raw rows were rewritten.
+    def land(self, payloads: DataFrame) -> DataFrame:
+        """Load landed payloads; return the ``batch_id`` rows of the batches that were rewritten.
 
         Bad payloads are appended to the quarantine and the flattened rows of good
         ones to the payload log.  Every batch touched is then renumbered in full
@@ -185,36 +192,56 @@ class Warehouse:
         loading.payload_bars(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
             self._path("payload_log")
         )
-        touched = [r["batch_id"] for r in payloads.select("batch_id").distinct().collect()]
-        logged = self._read(self._path("payload_log"), S.PAYLOAD_BARS).where(F.col("batch_id").isin(touched))
-        self._append(loading.number_batches(logged))
+        touched = materialize(payloads.select("batch_id").distinct())
+        logged = self._read(self._path("payload_log"), S.PAYLOAD_BARS).join(touched, "batch_id", "left_semi")
+        self._append(loading.number_batches(logged), touched)
         self._mark_logs("quarantine", "payload_log", "raw_log")
         return touched
 
-    def load_payloads(self, payloads: DataFrame) -> list[int]:
-        """Raw layer load of a set of landed payloads (see ``land``)."""
-        return self.land(payloads)
-
-    def batches(self, batch_ids: list[int]) -> DataFrame:
-        """The raw-log rows of the given batches (partition-pruned)."""
+    def batches(self, touched: DataFrame) -> DataFrame:
+        """The raw-log rows of the batches that ``land`` returned."""
         own = self._log("raw_log", S.BAR_LOG)
         if own is None:
             return self.spark.createDataFrame([], S.BAR_LOG)
-        return own.where(F.col("batch_id").isin(batch_ids))
+        return own.join(touched, "batch_id", "left_semi")
 
     def compact_raw(self) -> str:
         """Write the deduplicated raw table as a new snapshot, then switch readers to it.
 
         The snapshot goes to a new folder and is published only once complete;
-        later reads start from it plus the batches appended after it.
+        later reads, the next compaction included, start from it plus the batches written after it.
         """
-        log = self.raw_log()
-        through = log.agg(F.max("batch_id")).collect()[0][0]
-        path = self._new_version("raw_snapshot")
-        keep_latest(log).write.parquet(path)
-        self.publish(raw_snapshot=path, raw_snapshot_through=str(through if through is not None else -1))
+        path, later = self._new_version("raw_snapshot"), self._new_version("raw_snapshot_later")
+        self.raw_data().write.parquet(path)
+        self.spark.createDataFrame([], "batch_id long").write.parquet(later)
+        self.publish(raw_snapshot=path, raw_snapshot_later=later)
         return path
 
+    def schema_matches(self, name: str) -> bool:
+        """Whether a stored layer's own columns have the declared names and types, in order."""
+        path = self.current_path("raw_snapshot" if name == "raw_data" else name)
+        # A partition column's values are folder names, so the files declare no type for it.
+        foldered = "cur_id" if name == "core_facts" else None
+        stored = [(f.name, f.dataType) for f in self.spark.read.parquet(path).schema if f.name != foldered]
+        return stored == [(f.name, f.dataType) for f in LAYER_SCHEMAS[name] if f.name != foldered]
+
+    # -- SQL -------------------------------------------------------------------
+    def register_views(self, symbols: Sequence[str] = ()) -> None:
+        """Make the five layers readable in SQL by name, and the facts of each of ``symbols`` by its view name.
+
+        A symbol whose view name another symbol has too is an error, and so is an unknown symbol.
+        """
+        for name in LAYER_SCHEMAS:
+            self.read(name).createOrReplaceTempView(name)
+        named = self.read("core_currencies").withColumn("view_name", safe_view_name("cur_name"))
+        for symbol in symbols:
+            view = named.where(F.col("cur_name") == symbol).select("view_name")
+            rows = named.join(view, "view_name", "left_semi").limit(2).collect()
+            if len(rows) != 1:
+                raise ValueError(f"{symbol!r} is unknown" if not rows else f"the view name {rows[0]['view_name']} is not unique")
+            facts = self.read("core_facts").where(F.col("cur_id") == rows[0]["cur_id"])
+            facts.createOrReplaceTempView(rows[0]["view_name"])
+
     # -- core layer ------------------------------------------------------------
     def refresh_core(self) -> None:
         """Rebuild the dimension and facts from raw_data; publish both only if the key checks pass."""
@@ -223,7 +250,7 @@ class Warehouse:
         core.symbol_dimension(raw).write.options(**WRITE_OPTIONS).parquet(dim_path)
         dim = self._read(dim_path, S.CORE_CURRENCIES)
         facts_path = self._new_version("core_facts")
-        facts = core.core_facts(raw, dim, dim_stored=True)
+        facts = core.core_facts(raw, dim)
         # Range partitioning keeps each writer on a few symbols (few files per
         # partition folder) while a busy symbol still spans several writers.
         facts.repartitionByRange(default_partitions(self.spark), "cur_id", "id").write.options(
@@ -260,7 +287,7 @@ class Warehouse:
         stored = self.read("mart_full").drop("index")
         merged = incremental.merge_daily(stored, incremental.daily_for(self.raw_log(), days), days)
         dim = core.symbol_dimension(self.raw_data()).withColumnRenamed("cur_name", "currency_name")
-        self._write_marts(join_small(merged, dim, ["currency_name"]))
+        self._write_marts(merged.join(dim, "currency_name"))
 
     def build_marts(self) -> None:
         """Rebuild both marts straight from raw_data, without storing the core layer."""
@@ -271,6 +298,6 @@ class Warehouse:
     def refresh(self, payloads: DataFrame | None = None) -> None:
         """Load landed payloads (if any), then rebuild core and both marts."""
         if payloads is not None:
-            self.load_payloads(payloads)
+            self.land(payloads)
         self.refresh_core()
         self.refresh_marts()

@@ -5,8 +5,6 @@ folder can never change a type behind the code's back.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -118,8 +116,8 @@ QUARANTINE = _schema(
     ("body", StringType()),
 )
 
-# The feed's JSON document.  Series entries are read as raw JSON text first so
-# that a missing field, a JSON null and an unquoted number can be told apart.
+# The feed's JSON document.  Series entries are read as JSON text and parsed one by one,
+# so one malformed entry does not hide the others.
 SERIES_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 SERIES_KEY = "Time Series (15min)"
 META_KEY = "Meta Data"
@@ -128,9 +126,6 @@ SYMBOL_KEY = "2. Symbol"
 PAYLOAD_JSON = StructType(
     [
         StructField(META_KEY, MapType(StringType(), StringType()), True),
-        StructField(SERIES_KEY, MapType(StringType(), MapType(StringType(), StringType())), True),
+        StructField(SERIES_KEY, MapType(StringType(), StringType()), True),
     ]
 )
-
-STRING_ARRAY = ArrayType(StringType())
-BOOLEAN = BooleanType()

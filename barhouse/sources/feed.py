@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.operators.ordinal import global_ordinal
+from barhouse.operators.sizing import materialize
 
 # Query parameters of the feed's intraday request.
 FUNCTION = "TIME_SERIES_INTRADAY"
@@ -101,19 +102,21 @@ def request_plan(active: DataFrame, batch_id: int, first_request_seq: int) -> Da
 
 
 def fetch_quotes(plan: DataFrame, transport) -> DataFrame:
-    """Run the requested fetches and return payload rows (``schemas.QUOTE_PAYLOADS``)."""
+    """Run the requested fetches and return the stored payload rows (``schemas.QUOTE_PAYLOADS``).
+
+    The responses are written once, so reading the result again sends no further request.  Pass the
+    result to ``Warehouse.refresh`` to bring it to the marts.
+    """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
             part = part.sort_values(["shard_id", "rn"])
             if hasattr(transport, "prepare"):
                 transport.prepare(part["requested_symbol"].tolist())
-            rows = []
             for seq, batch, symbol in zip(part["request_seq"], part["batch_id"], part["requested_symbol"]):
                 sent = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status, body = transport(symbol)
-                rows.append((seq, batch, symbol, sent, status, body))
-            yield pd.DataFrame(rows, columns=S.QUOTE_PAYLOADS.fieldNames())
+                yield pd.DataFrame([(seq, batch, symbol, sent, status, body)], columns=S.QUOTE_PAYLOADS.fieldNames())
 
     ordered = plan.repartition("shard_id").sortWithinPartitions("shard_id", "rn")
-    return ordered.mapInPandas(fetch, S.QUOTE_PAYLOADS)
+    return materialize(ordered.mapInPandas(fetch, S.QUOTE_PAYLOADS))

@@ -35,7 +35,7 @@ def payload_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return table_stream(spark, path, S.QUOTE_PAYLOADS, files_per_trigger)
 
 
-Step = Callable[[Warehouse, list[int]], None]
+Step = Callable[[Warehouse, DataFrame], None]
 
 
 def run_ingest(
@@ -54,7 +54,7 @@ def run_ingest(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         touched = wh.land(batch)
-        if after_landing is not None and touched:
+        if after_landing is not None and not touched.isEmpty():
             after_landing(wh, touched)
 
     writer = payloads.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -68,12 +68,12 @@ def run_ingest(
 # -- per-micro-batch refresh steps -----------------------------------------------------
 
 
-def refresh_core(wh: Warehouse, touched: list[int]) -> None:
+def refresh_core(wh: Warehouse, touched: DataFrame) -> None:
     """Rebuild and republish the dimension and facts together."""
     wh.refresh_core()
 
 
-def update_marts(wh: Warehouse, touched: list[int]) -> None:
+def update_marts(wh: Warehouse, touched: DataFrame) -> None:
     """Recompute the symbol-days the touched batches hold and republish both marts."""
     wh.update_marts(wh.batches(touched))
 
@@ -98,7 +98,7 @@ def latest_view(state: DataFrame) -> DataFrame:
     return state.select("currency", "_v.date", *[f"_v.{m}" for m in S.MEASURES], "_v.batch_id")
 
 
-def update_latest(wh: Warehouse, touched: list[int]) -> None:
+def update_latest(wh: Warehouse, touched: DataFrame) -> None:
     """Merge the touched batches into the stored last-price state and publish it."""
     path = wh.current_path("latest_state")
     if path is None:

@@ -54,7 +54,7 @@ def test_flatten_keeps_document_order_and_repeats(spark, scratch):
     d = _dir(spark, scratch)
     rows = {(r.request_seq, r.position): r for r in payload_reports.payload_bars(spark, d).collect()}
     assert set(rows) == {(1, 0), (9, 0), (9, 1), (10, 0), (10, 1)}
-    assert rows[(9, 0)].close == "1.5" and rows[(9, 0)].volume == "7"
+    assert rows[(9, 0)].close == "1.50" and rows[(9, 0)].volume == "7"
     assert rows[(9, 0)].currency == "iii"
     repeats = payload_reports.repeated_payload_keys(spark, d).collect()
     assert [(r.request_seq, r.occurrences, r.kept_volume) for r in repeats] == [(9, 2, "8")]
