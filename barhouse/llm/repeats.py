@@ -8,9 +8,11 @@ most text is not repeated at all.  So the work is cut down in steps that lose no
    Equal strings have equal anchors.  Neighbouring strings mostly share theirs, so a text falls into runs of
    strings with one anchor.  Runs whose anchor no other document has are dropped, by a bitmap of fixed size;
    an accidental hit in the bitmap costs time and changes nothing.
-2. Runs with the same bytes are merged to one with the smallest key, so a passage that a third of the documents
-   share is one run from here on.  If an anchor has one run left, that run's key decides.
-3. Otherwise the anchor's runs are compared as suffixes.  They are dealt into shards; each shard's suffixes are
+2. What is left is cut into sections at certain anchors, so equal passages are cut alike.  Of equal sections the
+   one with the smallest key goes on; the others are repeats as a whole.  Copies end here.
+3. In the sections, runs are found again, of strings that also share a longer anchor with another section.  Equal
+   runs are merged to one with the smallest key.  If an anchor has one run left, that run's key decides.
+4. Otherwise the anchor's runs are compared as suffixes.  They are dealt into shards; each shard's suffixes are
    sorted and give its Burrows-Wheeler transform.  The transforms are merged by refining their interleave: each
    pass sorts it stably by the transforms' next characters, after which it is right for one more character.  After
    ``length`` passes, the blocks that never parted are the suffixes with a common prefix of that length: the
@@ -30,70 +32,156 @@ from barhouse.llm.stored import materialize
 from barhouse.llm.text_blocks import mix, span_hashes
 
 ANCHOR = 24  # bytes; shorter ones recur by chance in unrelated texts
+LONG_ANCHOR = 40
 LONGEST_RUN = 512  # strings in a run
-BITS = 1 << 27  # of the bitmap of shared anchors: 16 MB
-BITMAP_PART = 1 << 20
+SECTION_RUNS = 8  # in a section, on average
+MARKED_AT_ONCE = 1 << 20
+PARTS = 1 << 10  # of the 32-bit anchors, by their first bits
+PART_SIZE = (1 << 32) // PARTS
+PER_BIT = 32  # anchors that share a bit of the bitmap, which has 16 MB
 SHARD_BYTES = 1 << 17
 CHUNK_BYTES = 1 << 20  # of runs that are compared at once, whole anchors
 PIECE = 1 << 22
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the string of ``length`` bytes at each position."""
+def _anchors(data: np.ndarray, length: int, size: int) -> np.ndarray:
+    """The anchor, of ``size`` bytes, of the string of ``length`` bytes at each position."""
     h = data.astype(np.uint64) + np.uint64(1)
     hashed = 1
-    while hashed < ANCHOR:  # hashes of 2, 4, 8, 16 and at last ANCHOR bytes
-        step = min(hashed, ANCHOR - hashed)
+    while hashed < size:  # hashes of 2, 4, 8, 16 and at last ``size`` bytes
+        step = min(hashed, size - hashed)
         h = h[:-step] + h[step:] * np.uint64(pow(0x9E3779B97F4A7C15, hashed, 1 << 64))
         hashed += step
-    least, wide, width = mix(h), 1, length - ANCHOR + 1
+    least, wide, width = mix(h), 1, length - size + 1
     while 2 * wide <= width:
         least = np.minimum(least[:-wide], least[wide:])
         wide *= 2
     return np.minimum(least[: len(least) - (width - wide)], least[width - wide :])
 
 
-def _runs(raw: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Per piece of a text: its bytes, and the anchors, starts and ends (of strings) of its runs; the piece's offset."""
-    for at in range(0, len(raw) - length + 1, PIECE):
-        data = np.frombuffer(raw, np.uint8)[at : at + PIECE + length - 1]
-        anchors = _anchors(data, length)
-        new = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-        ends = np.append(new[1:], len(anchors))
-        while (ends - new).max() > LONGEST_RUN:
-            more = new[ends - new > LONGEST_RUN] + LONGEST_RUN
-            new = np.sort(np.concatenate((new, more)))
-            ends = np.append(new[1:], len(anchors))
-        yield data, anchors[new], new, ends, at
+def _mark(anchors: np.ndarray) -> np.ndarray:
+    """32 bits of each anchor.  Anchors are least hashes, so their own first bits are mostly 0."""
+    return (mix(anchors * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """A bitmap of the anchors that documents with different keys have, as bytes."""
+def _pieces(raw: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A text in overlapping pieces that together hold each string of ``length`` bytes once."""
+    for at in range(0, len(raw) - length + 1, PIECE):
+        yield at, np.frombuffer(raw, np.uint8)[at : at + PIECE + length - 1]
+
+
+def _runs(anchors: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of kept strings with one anchor."""
+    new = (anchors[1:] != anchors[:-1]) | (kept[1:] != kept[:-1])
+    starts = np.concatenate(([0], np.flatnonzero(new) + 1))
+    ends = np.append(starts[1:], len(anchors))
+    while (ends - starts).max() > LONGEST_RUN:
+        starts = np.sort(np.concatenate((starts, starts[ends - starts > LONGEST_RUN] + LONGEST_RUN)))
+        ends = np.append(starts[1:], len(anchors))
+    return starts[kept[starts]], ends[kept[starts]]
+
+
+def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
+    """A bitmap of the anchors that several rows of ``texts`` (one column of bytes) have."""
+
+    def packed(found: list[np.ndarray]) -> pd.DataFrame:
+        marks = np.sort(np.concatenate(found))
+        marks = marks[np.append(marks[2:] != marks[:-2], [True] * min(2, len(marks)))]  # twice says enough
+        part = marks // PART_SIZE
+        cuts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+        # First all high bytes, then the middle and the low ones: sorted numbers then compress well.
+        planes = (marks % PART_SIZE).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:]
+        return pd.DataFrame({"part": part[cuts].astype(np.int64), "marks": [x.T.tobytes() for x in np.split(planes, cuts[1:])]})
+
+    def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = [], 0
+        for batch in batches:
+            for raw in batch.iloc[:, 0]:
+                own = [_anchors(data, length, size) for _, data in _pieces(raw, length)]
+                own = np.unique(_mark(np.concatenate([a[np.append(True, a[1:] != a[:-1])] for a in own])))
+                found.append(own)
+                n += len(own)
+                if n > MARKED_AT_ONCE:
+                    yield packed(found)
+                    found, n = [], 0
+        if found:
+            yield packed(found)
+
+    def merged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, twice, at = np.zeros(PART_SIZE, bool), np.zeros(PART_SIZE, bool), None
+
+        def bits() -> pd.DataFrame:
+            return pd.DataFrame({"part": [at], "bits": [np.packbits(twice.reshape(-1, PER_BIT).any(1)).tobytes()]})
 
-    def anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                keys, found = [], []
-                for key, text in zip(batch["key"][start : start + 64], batch["text"][start : start + 64], strict=True):
-                    own = [a for _, a, _, _, _ in _runs(text.encode("utf-8", "replace"), length)]
-                    found += own
-                    keys += [np.full(len(a), key) for a in own]
-                if found:
-                    yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "key": np.concatenate(keys)})
-
-    def bits(rows: pd.DataFrame) -> pd.DataFrame:
-        part = np.zeros(BITMAP_PART, bool)
-        part[rows["bit"].to_numpy() % BITMAP_PART] = True
-        return pd.DataFrame({"part": [rows["bit"].iloc[0] // BITMAP_PART], "bits": [np.packbits(part).tobytes()]})
-
-    spread = docs.select("key", "text").mapInPandas(anchors, "anchor long, key long")
-    shared = spread.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    bit = F.col("anchor").bitwiseAND(F.lit(BITS - 1))
-    parts = shared.select(bit.alias("bit")).distinct().groupBy(F.floor(F.col("bit") / BITMAP_PART)).applyInPandas(bits, "part long, bits binary")
-    bitmap = np.zeros(BITS // 8, np.uint8)
-    for row in parts.collect():  # BITS / BITMAP_PART rows at most
-        bitmap[row["part"] * BITMAP_PART // 8 : (row["part"] + 1) * BITMAP_PART // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+            for part, raw in zip(batch["part"], batch["marks"], strict=True):
+                if part != at:
+                    if at is not None:
+                        yield bits()
+                    at = part
+                    seen[:] = twice[:] = False
+                high, middle, low = np.frombuffer(raw, np.uint8).reshape(3, -1).astype(np.int32)
+                marks = (high << 16) | (middle << 8) | low
+                twice[marks[seen[marks]]] = True
+                twice[marks[1:][marks[1:] == marks[:-1]]] = True
+                seen[marks] = True
+        if at is not None:
+            yield bits()
+
+    marks = texts.mapInPandas(marked, "part long, marks binary").repartition("part").sortWithinPartitions("part")
+    bitmap = np.zeros((PARTS, PART_SIZE // PER_BIT // 8), np.uint8)
+    for row in marks.mapInPandas(merged, "part long, bits binary").collect():  # PARTS rows at most
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def _shared(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Whether each anchor is in the bitmap."""
+    bit = _mark(anchors) // PER_BIT
+    return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _tables(rows: Iterable[tuple], columns: str, many: int) -> Iterator[pd.DataFrame]:
+    """Tuples of equally long columns, joined to tables of about ``many`` rows."""
+    names = [c.split()[0] for c in columns.split(", ")]
+    found, n = [], 0
+    for row in rows:
+        found.append(row)
+        n += len(row[0])
+        if n > many:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)), strict=True)))
+            found, n = [], 0
+    if n:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)), strict=True)))
+
+
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    said = np.empty(len(starts), object)
+    said[:] = [data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return said
+
+
+def _sections(texts: DataFrame, length: int) -> DataFrame:
+    """The parts of ``texts`` whose anchors other texts have, cut alike where they are alike."""
+    bitmap = _shared_anchors(texts.select("text"), length, ANCHOR)
+    columns = "row long, key long, start long, strings long, section long, bytes binary"
+
+    def found(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for row, key, raw in zip(batch["row"], batch["key"], batch["text"], strict=True):
+                for at, data in _pieces(raw, length):
+                    anchors = _anchors(data, length, ANCHOR)
+                    new = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+                    ends, hit = np.append(new[1:], len(anchors)), _shared(bitmap, anchors[new])
+                    opens = hit & (np.append(True, ~hit[:-1]) | (_mark(anchors[new]) % SECTION_RUNS == 0))
+                    first = np.flatnonzero(opens)
+                    if len(first):
+                        last = np.maximum.reduceat(np.where(hit, ends, 0), first)
+                        a, b = new[first], last + length - 1
+                        yield (np.full(len(a), row), np.full(len(a), key), a + at, last - a,
+                               span_hashes(data, a, b).view(np.int64), _cut(data, a, b))
+
+    return materialize(texts.select("row", "key", "text").mapInPandas(lambda b: _tables(found(b), columns, 10_000), columns))
 
 
 def _suffix_order(data: np.ndarray) -> np.ndarray:
@@ -158,36 +246,31 @@ def _lowest_keys(runs: list[bytes], keys: np.ndarray, length: int) -> list[np.nd
 def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """``row`` (the hash of key and text) and ``spans``: byte ranges that documents with smaller keys have too.
 
-    Spans may touch and overlap.  Texts shorter than ``length`` bytes, NULL texts and rows with a NULL key
-    have none and cause none; rows that repeat a key cause none in each other.
+    ``length`` is at least ``LONG_ANCHOR``.  Spans may touch and overlap.  Texts shorter than ``length`` bytes,
+    NULL texts and rows with a NULL key have none and cause none; rows that repeat a key cause none in each other.
     """
     texts = docs.where(F.octet_length(text) >= length).where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
-    bitmap = _shared_anchors(texts, length)
-
-    columns = ["row", "key", "start", "strings", "anchor", "same", "bytes"]
-
-    def shared_runs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, size = [], 0
+        F.col(key).cast("long").alias("key"), F.encode(text, "UTF-8").alias("text"), F.xxhash64(key, text).alias("row"))
+    sections = _sections(texts, length)
+    owners = sections.groupBy("section", "strings").agg(F.min("key").alias("owner"))
+    owned = materialize(sections.join(owners, ["section", "strings"]).select(
+        "row", "key", "start", "strings", "owner", F.when(F.col("key") == F.col("owner"), F.col("bytes")).alias("bytes")))
+    first = owned.where("key = owner")
+    bitmap = _shared_anchors(first.select("bytes"), length, LONG_ANCHOR)
+    columns = "row long, key long, start long, strings long, anchor long, same long, bytes binary"
+
+    def shared_runs(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
-            for key, text, row in zip(batch["key"], batch["text"], batch["row"], strict=True):
-                for data, anchors, starts, ends, at in _runs(text.encode("utf-8", "replace"), length):
-                    bit = (anchors & np.uint64(BITS - 1)).astype(np.int64)
-                    hit = (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
-                    a, b = starts[hit], ends[hit] + length - 1
-                    said = np.empty(len(a), object)
-                    said[:] = [data[x:y].tobytes() for x, y in zip(a.tolist(), b.tolist(), strict=True)]
-                    found.append((np.full(len(a), row), np.full(len(a), key), a + at, ends[hit] - a, anchors[hit].view(np.int64),
-                                  span_hashes(data, a, b).view(np.int64) if len(a) else a, said))
-                    size += len(a)
-                if size > 10_000:
-                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
-                    found, size = [], 0
-        if size:
-            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
-
-    runs = materialize(texts.mapInPandas(
-        shared_runs, "row long, key long, start long, strings long, anchor long, same long, bytes binary"))
+            for row, key, start, raw in zip(batch["row"], batch["key"], batch["start"], batch["bytes"], strict=True):
+                for at, data in _pieces(raw, length):
+                    anchors = _anchors(data, length, ANCHOR)
+                    a, b = _runs(anchors, _shared(bitmap, _anchors(data, length, LONG_ANCHOR)))
+                    if len(a):
+                        yield (np.full(len(a), row), np.full(len(a), key), a + at + start, b - a, anchors[a].view(np.int64),
+                               span_hashes(data, a, b + length - 1).view(np.int64), _cut(data, a, b + length - 1))
+
+    runs = materialize(first.select("row", "key", "start", "bytes").mapInPandas(
+        lambda b: _tables(shared_runs(b), columns, 10_000), columns))
     distinct = materialize(runs.groupBy("anchor", "same").agg(F.min("key").alias("low"), F.first("bytes").alias("bytes")))
     several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
 
@@ -213,11 +296,11 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     decided = materialize(distinct.select("anchor", "same", "low").join(lows, ["anchor", "same"], "left"))
 
     judged = runs.drop("bytes").join(decided, ["anchor", "same"])
-    whole = F.when(F.col("low") < F.col("key"), F.array(F.struct(
-        F.col("start").alias("start"), (F.col("start") + F.col("strings") + length - 1).alias("end"))))
+    whole = F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("strings") + length - 1).alias("end")))
     parts = F.array_compact(F.transform("lows", lambda low, i: F.when(low < F.col("key"), F.struct(
         (F.col("start") + i).alias("start"), (F.col("start") + i + length).alias("end")))))
-    spans = judged.select("row", "start", F.when(F.col("lows").isNull(), whole).otherwise(F.when(F.col("low") < F.col("key"), whole).otherwise(parts)).alias("spans"))
+    spans = judged.select("row", F.when(F.col("low") < F.col("key"), whole).otherwise(parts).alias("spans")).unionAll(
+        owned.where("key > owner").select("row", whole.alias("spans")))
     return spans.where(F.size("spans") > 0).distinct().groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
