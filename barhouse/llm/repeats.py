@@ -14,8 +14,8 @@ most text is not repeated at all.  So the work is cut down in steps that lose no
    runs are merged to one with the smallest key.  If an anchor has one run left, that run's key decides.
 4. Otherwise the anchor's runs are compared as suffixes.  They are dealt into shards; each shard's suffixes are
    sorted and give its Burrows-Wheeler transform.  The transforms are merged by refining their interleave: each
-   pass sorts it stably by the transforms' next characters, after which it is right for one more character.  After
-   ``length`` passes, the blocks that never parted are the suffixes with a common prefix of that length: the
+   pass sorts it stably by the transforms' next two characters, after which it is right for two more.  After
+   ``length`` characters, the blocks that never parted are the suffixes with a common prefix of that length: the
    repeated intervals.  The shards' suffixes are never sorted again.
 """
 
@@ -42,6 +42,7 @@ PER_BIT = 32  # anchors that share a bit of the bitmap, which has 16 MB
 SHARD_BYTES = 1 << 17
 CHUNK_BYTES = 1 << 20  # of runs that are compared at once, whole anchors
 PIECE = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 def _anchors(data: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -70,6 +71,30 @@ def _pieces(raw: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield at, np.frombuffer(raw, np.uint8)[at : at + PIECE + length - 1]
 
 
+def _blocks(raws: Iterable[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Many texts at once: their bytes end to end, which positions start a string inside one text, and of each
+    piece the text's number, where it starts in the block and where in the text."""
+    pieces: list[tuple[int, int, np.ndarray]] = []
+    size = 0
+
+    def block() -> tuple[np.ndarray, ...]:
+        text, at, data = zip(*pieces, strict=True)
+        ends = np.cumsum([len(d) for d in data])
+        inside = np.ones(ends[-1], bool)
+        inside[(ends[:, None] - np.arange(1, length)).ravel()] = False
+        return np.concatenate(data), inside[: 1 - length], np.array(text), np.concatenate(([0], ends[:-1])), np.array(at)
+
+    for number, raw in enumerate(raws):
+        for at, data in _pieces(raw, length):
+            pieces.append((number, at, data))
+            size += len(data)
+            if size > BLOCK_BYTES:
+                yield block()
+                pieces, size = [], 0
+    if pieces:
+        yield block()
+
+
 def _runs(anchors: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of kept strings with one anchor."""
     new = (anchors[1:] != anchors[:-1]) | (kept[1:] != kept[:-1])
@@ -96,11 +121,12 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
     def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, n = [], 0
         for batch in batches:
-            for raw in batch.iloc[:, 0]:
-                own = [_anchors(data, length, size) for _, data in _pieces(raw, length)]
-                own = np.unique(_mark(np.concatenate([a[np.append(True, a[1:] != a[:-1])] for a in own])))
-                found.append(own)
-                n += len(own)
+            for data, inside, text, starts, _ in _blocks(batch.iloc[:, 0], length):
+                anchors = _anchors(data, length, size)
+                new = np.flatnonzero(inside & np.append(True, (anchors[1:] != anchors[:-1]) | ~inside[:-1]))
+                of = text[np.searchsorted(starts, new, "right") - 1].astype(np.uint64) << np.uint64(32)
+                found.append(np.unique(of | _mark(anchors[new])).astype(np.uint32))  # once for each text
+                n += len(found[-1])
                 if n > MARKED_AT_ONCE:
                     yield packed(found)
                     found, n = [], 0
@@ -205,12 +231,13 @@ def common_prefix_blocks(shards: list[np.ndarray], length: int) -> tuple[np.ndar
     """
     orders = [_suffix_order(s) for s in shards]
     transform = np.concatenate([s[o - 1] for s, o in zip(shards, orders, strict=True)])
+    pairs = transform | np.concatenate([s[o - 2] for s, o in zip(shards, orders, strict=True)]).astype(np.uint16) << 8
     first = np.cumsum([0, *map(len, shards[:-1])])
     positions = np.concatenate([o + f for o, f in zip(orders, first, strict=True)])
     of = np.repeat(np.arange(len(shards), dtype=np.uint16), list(map(len, shards)))
     row, block = np.arange(len(of)), np.zeros(len(of), np.int64)
-    for _ in range(length):
-        said = transform[row]
+    for step in range(0, length, 2):  # by two characters at once, but for an odd last one
+        said = (pairs if step + 1 < length else transform)[row]
         order = np.argsort(said, kind="stable")
         said, block, of = said[order], block[order], of[order]
         # The n-th merged row of a shard is the shard's n-th row.
@@ -261,39 +288,48 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     def shared_runs(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
-            for row, key, start, raw in zip(batch["row"], batch["key"], batch["start"], batch["bytes"], strict=True):
-                for at, data in _pieces(raw, length):
-                    anchors = _anchors(data, length, ANCHOR)
-                    a, b = _runs(anchors, _shared(bitmap, _anchors(data, length, LONG_ANCHOR)))
-                    if len(a):
-                        yield (np.full(len(a), row), np.full(len(a), key), a + at + start, b - a, anchors[a].view(np.int64),
-                               span_hashes(data, a, b + length - 1).view(np.int64), _cut(data, a, b + length - 1))
+            rows, keys, starts = (batch[c].to_numpy() for c in ("row", "key", "start"))
+            for data, inside, text, first_byte, at in _blocks(batch["bytes"], length):
+                anchors = _anchors(data, length, ANCHOR)
+                a, b = _runs(anchors, inside & _shared(bitmap, _anchors(data, length, LONG_ANCHOR)))
+                if len(a):
+                    piece = np.searchsorted(first_byte, a, "right") - 1
+                    of = text[piece]
+                    yield (rows[of], keys[of], a - first_byte[piece] + at[piece] + starts[of], b - a, anchors[a].view(np.int64),
+                           span_hashes(data, a, b + length - 1).view(np.int64), _cut(data, a, b + length - 1))
 
     runs = materialize(first.select("row", "key", "start", "bytes").mapInPandas(
         lambda b: _tables(shared_runs(b), columns, 10_000), columns))
-    distinct = materialize(runs.groupBy("anchor", "same").agg(F.min("key").alias("low"), F.first("bytes").alias("bytes")))
-    several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
+    distinct = runs.groupBy("anchor", "same").agg(F.min("key").alias("low"), F.first("bytes").alias("bytes"))
 
     def compared(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found(rows: pd.DataFrame) -> pd.DataFrame:
-            lows = _lowest_keys(list(rows["bytes"]), rows["low"].to_numpy(), length)
-            return pd.DataFrame({"anchor": rows["anchor"], "same": rows["same"], "lows": lows})
-
-        held = None
+            several = rows["anchor"].duplicated(keep=False).to_numpy()
+            lows = np.full(len(rows), None, object)
+            if several.any():
+                alike = rows[several]
+                least = np.empty(len(alike), object)
+                least[:] = _lowest_keys(list(alike["bytes"]), alike["low"].to_numpy(), length)
+                lows[several] = least
+            return rows[["anchor", "same", "low"]].assign(lows=lows)
+
+        held, size = [], 0
         for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            if held["bytes"].str.len().sum() < CHUNK_BYTES:
+            held.append(batch)
+            size += batch["bytes"].str.len().sum()
+            if size < CHUNK_BYTES:
                 continue
-            last = held["anchor"].iloc[-1]  # its other runs may follow
-            if (held["anchor"] != last).any():
-                yield found(held[held["anchor"] != last])
-                held = held[held["anchor"] == last]
-        if held is not None and len(held):
-            yield found(held)
-
-    alike = distinct.join(several, "anchor", "left_semi").repartition("anchor").sortWithinPartitions("anchor")
-    lows = alike.mapInPandas(compared, "anchor long, same long, lows array<long>")
-    decided = materialize(distinct.select("anchor", "same", "low").join(lows, ["anchor", "same"], "left"))
+            rows = pd.concat(held, ignore_index=True)
+            last = rows["anchor"] == rows["anchor"].iloc[-1]  # its other runs may follow
+            if not last.all():
+                yield found(rows[~last])
+            held = [rows[last]]
+            size = held[0]["bytes"].str.len().sum()
+        if held:
+            yield found(pd.concat(held, ignore_index=True))
+
+    decided = materialize(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        compared, "anchor long, same long, low long, lows array<long>"))
 
     judged = runs.drop("bytes").join(decided, ["anchor", "same"])
     whole = F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("strings") + length - 1).alias("end")))
