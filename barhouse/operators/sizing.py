@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame
 # File commit that renames each task's output once.  Readers never see a
 # half-written table anyway: tables are published through the warehouse manifest.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared checkpoint location and read it back.
 
     This cuts the lineage (a lost executor re-reads the stored rows instead of
-    recomputing them) and lets several later uses read one stored copy.
+    recomputing them) and lets several later uses read one stored copy.  The
+    shuffle files behind it are of no more use then, and Spark removes them at once.
     """
     from barhouse.session import fresh_dir
 
-    path = fresh_dir(df.sparkSession, "stage")
-    df.write.options(**WRITE_OPTIONS).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.options(**WRITE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
