@@ -39,10 +39,11 @@ MARKED_AT_ONCE = 1 << 20
 PARTS = 1 << 10  # of the 32-bit anchors, by their first bits
 PART_SIZE = (1 << 32) // PARTS
 PER_BIT = 32  # anchors that share a bit of the bitmap, which has 16 MB
-SHARD_BYTES = 1 << 17
-CHUNK_BYTES = 1 << 20  # of runs that are compared at once, whole anchors
+SHARD_BYTES = 1 << 15
+ROWS_AT_ONCE = 1000
+CHUNK_BYTES = 1 << 17  # of runs that are compared at once, whole anchors
 PIECE = 1 << 22
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17  # hashes of a block fit a core's cache
 
 
 def _anchors(data: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -125,7 +126,8 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
                 anchors = _anchors(data, length, size)
                 new = np.flatnonzero(inside & np.append(True, (anchors[1:] != anchors[:-1]) | ~inside[:-1]))
                 of = text[np.searchsorted(starts, new, "right") - 1].astype(np.uint64) << np.uint64(32)
-                found.append(np.unique(of | _mark(anchors[new])).astype(np.uint32))  # once for each text
+                marks = np.sort(of | _mark(anchors[new]))
+                found.append(marks[np.append(True, marks[1:] != marks[:-1])].astype(np.uint32))  # once for each text
                 n += len(found[-1])
                 if n > MARKED_AT_ONCE:
                     yield packed(found)
@@ -134,10 +136,10 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
             yield packed(found)
 
     def merged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, twice, at = np.zeros(PART_SIZE, bool), np.zeros(PART_SIZE, bool), None
+        seen, twice, at = np.zeros(PART_SIZE, bool), np.zeros(PART_SIZE // PER_BIT, bool), None
 
         def bits() -> pd.DataFrame:
-            return pd.DataFrame({"part": [at], "bits": [np.packbits(twice.reshape(-1, PER_BIT).any(1)).tobytes()]})
+            return pd.DataFrame({"part": [at], "bits": [np.packbits(twice).tobytes()]})
 
         for batch in batches:
             for part, raw in zip(batch["part"], batch["marks"], strict=True):
@@ -148,8 +150,8 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
                     seen[:] = twice[:] = False
                 high, middle, low = np.frombuffer(raw, np.uint8).reshape(3, -1).astype(np.int32)
                 marks = (high << 16) | (middle << 8) | low
-                twice[marks[seen[marks]]] = True
-                twice[marks[1:][marks[1:] == marks[:-1]]] = True
+                twice[marks[seen[marks]] // PER_BIT] = True
+                twice[marks[1:][marks[1:] == marks[:-1]] // PER_BIT] = True
                 seen[marks] = True
         if at is not None:
             yield bits()
@@ -212,16 +214,19 @@ def _sections(texts: DataFrame, length: int) -> DataFrame:
 
 def _suffix_order(data: np.ndarray) -> np.ndarray:
     """Start positions of all rotations of ``data`` in sorted order, by doubling the compared length."""
-    n, step, rank = len(data), 1, data.astype(np.int64)
+    n, compared = len(data), 8
+    eight = np.lib.stride_tricks.sliding_window_view(np.resize(data, n + 7), 8)
+    key = np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64)
     while True:
-        key = rank * (n + 256) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate(([0], np.cumsum(np.diff(key[order]) > 0)))
+        order = np.argsort(key)
+        said = key[order]
+        new = np.concatenate(([0], np.cumsum(said[1:] != said[:-1])))
+        if new[-1] == n - 1 or compared >= n:
+            return order
         rank = np.empty(n, np.int64)
         rank[order] = new
-        step *= 2
-        if new[-1] == n - 1 or step >= n:
-            return order
+        key = rank * n + np.roll(rank, -compared)
+        compared *= 2
 
 
 def common_prefix_blocks(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,7 +239,7 @@ def common_prefix_blocks(shards: list[np.ndarray], length: int) -> tuple[np.ndar
     pairs = transform | np.concatenate([s[o - 2] for s, o in zip(shards, orders, strict=True)]).astype(np.uint16) << 8
     first = np.cumsum([0, *map(len, shards[:-1])])
     positions = np.concatenate([o + f for o, f in zip(orders, first, strict=True)])
-    of = np.repeat(np.arange(len(shards), dtype=np.uint16), list(map(len, shards)))
+    of = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), list(map(len, shards)))
     row, block = np.arange(len(of)), np.zeros(len(of), np.int64)
     for step in range(0, length, 2):  # by two characters at once, but for an odd last one
         said = (pairs if step + 1 < length else transform)[row]
@@ -270,6 +275,21 @@ def _lowest_keys(runs: list[bytes], keys: np.ndarray, length: int) -> list[np.nd
     return [found[a : a + n - length] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
 
 
+def _stretches(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of equal numbers end in each array, and their numbers."""
+    joined, sizes = np.concatenate(arrays), np.array([len(a) for a in arrays])
+    first = np.cumsum(sizes) - sizes
+    new = np.append(True, joined[1:] != joined[:-1])
+    new[first] = True
+    at = np.flatnonzero(new)
+    cuts = np.append(np.searchsorted(at, first), len(at)).tolist()
+    stop = np.append(at[1:], len(joined)) - np.repeat(first, np.diff(cuts))
+    ends, numbers = np.empty((2, len(arrays)), object)
+    ends[:] = [stop[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    numbers[:] = [joined[at[a:b]] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return ends, numbers
+
+
 def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """``row`` (the hash of key and text) and ``spans``: byte ranges that documents with smaller keys have too.
 
@@ -305,16 +325,15 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     def compared(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found(rows: pd.DataFrame) -> pd.DataFrame:
             several = rows["anchor"].duplicated(keep=False).to_numpy()
-            lows = np.full(len(rows), None, object)
+            ends, lows = np.full((2, len(rows)), None, object)
             if several.any():
                 alike = rows[several]
-                least = np.empty(len(alike), object)
-                least[:] = _lowest_keys(list(alike["bytes"]), alike["low"].to_numpy(), length)
-                lows[several] = least
-            return rows[["anchor", "same", "low"]].assign(lows=lows)
+                least = _lowest_keys(list(alike["bytes"]), alike["low"].to_numpy(), length)
+                ends[several], lows[several] = _stretches(least)
+            return rows[["anchor", "same", "low"]].assign(ends=ends, lows=lows)
 
         held, size = [], 0
-        for batch in batches:
+        for batch in (b[at : at + ROWS_AT_ONCE] for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             held.append(batch)
             size += batch["bytes"].str.len().sum()
             if size < CHUNK_BYTES:
@@ -328,16 +347,18 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         if held:
             yield found(pd.concat(held, ignore_index=True))
 
+    # Strings next to each other with one smallest key are a stretch: ``ends`` in the run, and ``lows``.
     decided = materialize(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        compared, "anchor long, same long, low long, lows array<long>"))
+        compared, "anchor long, same long, low long, ends array<long>, lows array<long>"))
 
     judged = runs.drop("bytes").join(decided, ["anchor", "same"])
     whole = F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("strings") + length - 1).alias("end")))
     parts = F.array_compact(F.transform("lows", lambda low, i: F.when(low < F.col("key"), F.struct(
-        (F.col("start") + i).alias("start"), (F.col("start") + i + length).alias("end")))))
+        (F.col("start") + F.coalesce(F.get("ends", i - 1), F.lit(0))).alias("start"),
+        (F.col("start") + F.get("ends", i) + length - 1).alias("end")))))
     spans = judged.select("row", F.when(F.col("low") < F.col("key"), whole).otherwise(parts).alias("spans")).unionAll(
         owned.where("key > owner").select("row", whole.alias("spans")))
-    return spans.where(F.size("spans") > 0).distinct().groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return materialize(spans.where(F.size("spans") > 0).groupBy("row").agg(F.flatten(F.collect_set("spans")).alias("spans")))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
