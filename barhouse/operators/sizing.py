@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 # File commit that renames each task's output once.  Readers never see a
@@ -9,6 +11,9 @@ from pyspark.sql import DataFrame
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folder behind each DataFrame that ``materialize`` returned and that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared checkpoint location and read it back.
@@ -27,4 +32,16 @@ def materialize(df: DataFrame) -> DataFrame:
         df.write.options(**WRITE_OPTIONS).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the rows that ``materialize`` stored, once all that was made of them is stored too.
+
+    Takes only the very DataFrame that ``materialize`` returned; anything else is a KeyError.
+    """
+    spark = stored.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(stored))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
