@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.stored import materialize
+from barhouse.llm.stored import discard, materialize
 from barhouse.llm.text_blocks import mix, span_hashes
 
 ANCHOR = 24  # bytes; shorter ones recur by chance in unrelated texts
@@ -158,8 +158,10 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
 
     marks = texts.mapInPandas(marked, "part long, marks binary").repartition("part").sortWithinPartitions("part")
     bitmap = np.zeros((PARTS, PART_SIZE // PER_BIT // 8), np.uint8)
-    for row in marks.mapInPandas(merged, "part long, bits binary").collect():  # PARTS rows at most
+    shared = materialize(marks.mapInPandas(merged, "part long, bits binary"))
+    for row in shared.collect():  # PARTS rows at most
         bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    discard(shared)
     return bitmap.ravel()
 
 
@@ -249,7 +251,8 @@ def common_prefix_blocks(shards: list[np.ndarray], length: int) -> tuple[np.ndar
         row = np.empty(len(of), np.int64)
         row[np.argsort(of, kind="stable")] = np.arange(len(of))
         parted = (said[1:] != said[:-1]) | (block[1:] != block[:-1])
-        block = np.concatenate(([0], np.cumsum(parted)))
+        block = np.zeros(len(of), np.int64)
+        np.cumsum(parted, out=block[1:])
     return positions[row], block
 
 
@@ -302,6 +305,7 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     owners = sections.groupBy("section", "strings").agg(F.min("key").alias("owner"))
     owned = materialize(sections.join(owners, ["section", "strings"]).select(
         "row", "key", "start", "strings", "owner", F.when(F.col("key") == F.col("owner"), F.col("bytes")).alias("bytes")))
+    discard(sections)
     first = owned.where("key = owner")
     bitmap = _shared_anchors(first.select("bytes"), length, LONG_ANCHOR)
     columns = "row long, key long, start long, strings long, anchor long, same long, bytes binary"

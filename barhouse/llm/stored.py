@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.operators.sizing import materialize
+from barhouse.operators.sizing import discard, materialize
 
-__all__ = ["bounded_sample", "materialize", "read_table"]
+__all__ = ["bounded_sample", "discard", "materialize", "read_table"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

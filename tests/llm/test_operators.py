@@ -103,6 +103,12 @@ def test_repeated_passages_match_brute_force(spark, odd, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_stretches_restore_the_arrays():
+    arrays = [np.array(a) for a in ([5, 5], [5, 5], [1], [1, 2, 2, 1], [1, 1, 1])]
+    ends, numbers = repeats._stretches(arrays)
+    assert [np.repeat(n, np.diff(e, prepend=0)).tolist() for e, n in zip(ends, numbers, strict=True)] == [a.tolist() for a in arrays]
+
+
 def test_merged_transforms_sort_by_prefix():
     rng = np.random.default_rng(2)
     shards = [np.append(rng.integers(97, 100, n), 255).astype(np.uint8) for n in (60, 1, 90)]
