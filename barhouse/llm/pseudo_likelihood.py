@@ -4,8 +4,12 @@ A window network sees the two words before and after a masked one and predicts i
 sum of the log-probabilities of all its words, each given the true words around it.  Low means show
 text unlike the rest of the corpus: noise, other languages, shuffled or garbled words.
 
-The vocabulary is counted over all texts: the most frequent words have ids of their own and rarer ones share
-ids by hash.  An id has a group and a place in it, predicted one after the other, so a prediction costs two
+All words of all texts are counted.  The most frequent have ids of their own, about as many as the square root
+of the number of words, and rarer ones share ids by hash.  The network predicts ids; a shared id's probability is
+dealt to its words by their counts, and a word that was never counted is taken as the id's next new word, seen once.
+Every task holds the counts of the ``KEPT`` most frequent words; the texts' other words are joined with the stored counts.
+
+An id has a group and a place in it, predicted one after the other, so a prediction costs two
 small softmaxes.  Training visits every text: each task takes gradient steps on its own texts from common weights,
 on every ``STRIDE``-th word, and the tasks' weights are averaged by how many words they saw.
 """
@@ -13,35 +17,36 @@ on every ``STRIDE``-th word, and the tasks' weights are averaged by how many wor
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.networks import Adam, log_softmax
+from barhouse.llm.stored import materialize
 from barhouse.llm.summed import summed_array
 from barhouse.llm.text_blocks import Words, word_blocks
 
-GROUPS, PLACES = 32, 32
-IDS = GROUPS * PLACES
-NAMED = IDS // 2  # ids of frequent words; the others are shared, and id 0 stands beyond a text's ends
+LEAST_SIDE = 32  # groups, and places in a group, of the smallest vocabulary
+KEPT = 1 << 18
 AROUND = (-2, -1, 1, 2)
 EMBEDDED, HIDDEN = 8, 16
 STRIDE = 8
 BATCH = 2048
 
-SHAPES = {
-    "embedding": (IDS, EMBEDDED), "a": (len(AROUND) * EMBEDDED, HIDDEN), "b": (HIDDEN,),
-    "group": (HIDDEN, GROUPS), "group_bias": (GROUPS,), "place": (HIDDEN, PLACES), "place_bias": (GROUPS, PLACES),
-}
-WEIGHTS = sum(int(np.prod(s)) for s in SHAPES.values())
+
+def _shapes(side: int) -> dict[str, tuple[int, ...]]:
+    return {
+        "embedding": (side * side, EMBEDDED), "a": (len(AROUND) * EMBEDDED, HIDDEN), "b": (HIDDEN,),
+        "group": (HIDDEN, side), "group_bias": (side,), "place": (HIDDEN, side), "place_bias": (side, side),
+    }
 
 
-def _unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
+def _unpacked(flat: np.ndarray, side: int) -> dict[str, np.ndarray]:
     parts, at = {}, 0
-    for name, shape in SHAPES.items():
+    for name, shape in _shapes(side).items():
         n = int(np.prod(shape))
         parts[name] = flat[at : at + n].reshape(shape).astype(np.float32)
         at += n
@@ -55,27 +60,75 @@ def _word_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": hashes.view(np.int64), "n": counts})
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Hashes of the most frequent words of all ``docs``, most frequent first."""
-    counts = docs.select(text).mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(NAMED - 1).collect()], np.int64).view(np.uint64)
+@dataclass
+class Vocabulary:
+    """Ids of words: 0 beyond a text's ends, then those of single words by frequency, from ``shared`` on those shared by hash.
+
+    ``words`` (ascending hashes) have their ids in ``ids`` and the logarithm of their share of it in ``shares``;
+    ``unseen`` has that of a word without a count, by id.
+    """
+
+    side: int
+    words: np.ndarray
+    ids: np.ndarray
+    shares: np.ndarray
+    unseen: np.ndarray
+
+    @property
+    def shared(self) -> int:
+        return self.side * self.side // 2
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's id, and its place in ``words`` or -1."""
+        ids = self.shared + (hashes >> np.uint64(33)).astype(np.int64) % (self.side * self.side - self.shared)
+        if not len(self.words):
+            return ids, np.full(len(ids), -1)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known = self.words[at] == hashes
+        return np.where(known, self.ids[at], ids), np.where(known, at, -1)
+
+
+def count_words(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of all ``docs``, and the counted words it does not hold: ``word`` and by how much the logarithm
+    of its share exceeds that of a word without a count (``more``)."""
+    counts = materialize(docs.select(text).mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    levels = np.array(sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True), np.int64).reshape(-1, 2)
+    side = max(LEAST_SIDE, int(np.ceil((4.0 * (levels[:, 0] * levels[:, 1]).sum()) ** 0.25)))
+    shared = side * side // 2
+
+    def least_count(most: int) -> int:
+        """The least count at and above which there are at most ``most`` words."""
+        fitting = int((levels[:, 1].cumsum() <= most).sum())
+        return int(levels[fitting - 1, 0]) if fitting else int(levels[:1, 0].sum()) + 1
+
+    least_own, least_kept = least_count(shared - 1), least_count(max(KEPT, shared - 1))
+    rarer = counts.where(F.col("n") < least_own).withColumn("id", shared + F.shiftrightunsigned("word", 33) % (side * side - shared))
+    sizes = rarer.groupBy("id").agg(F.sum("n").alias("size"))
+    size = np.zeros(side * side)
+    for row in sizes.collect():
+        size[row["id"]] = row["size"]
+
+    kept = counts.where(F.col("n") >= least_kept).toArrow()
+    words, n = kept["word"].to_numpy().view(np.uint64), kept["n"].to_numpy()
+    order = np.argsort(words)
+    vocabulary = Vocabulary(side, np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0), -np.log1p(size))
+    words, n = words[order], n[order]
+    ids, _ = vocabulary.find(words)
+    own = np.flatnonzero(n >= least_own)
+    ids[own[np.argsort(-n[own], kind="stable")]] = np.arange(1, len(own) + 1)
+    shares = np.log(n / np.where(n >= least_own, n, size[ids]))
+    more = F.log("n") - F.log("size") + F.log1p("size")
+    others = rarer.where(F.col("n") < least_kept).join(F.broadcast(sizes), "id").select("word", more.alias("more"))
+    return replace(vocabulary, words=words, ids=ids, shares=shares), others
 
 
 @dataclass
 class WindowModel:
-    """Frequent words and the network's weights."""
+    """The vocabulary, the network's weights, and the counted words that the vocabulary does not hold."""
 
-    words: np.ndarray
+    vocabulary: Vocabulary
     weights: dict[str, np.ndarray]
-
-    def ids(self, words: Words) -> np.ndarray:
-        """Ids of a block's words: 1 to NAMED - 1 by frequency, or a shared id."""
-        shared = NAMED + (words.hash >> np.uint64(33)).astype(np.int64) % (IDS - NAMED)
-        if not len(self.words):
-            return shared
-        order = np.argsort(self.words)
-        at = order[np.minimum(np.searchsorted(self.words, words.hash, sorter=order), len(order) - 1)]
-        return np.where(self.words[at] == words.hash, at + 1, shared)
+    others: DataFrame | None = None
 
     def contexts(self, words: Words, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Ids around the words at ``at``; 0 where the text has no more words."""
@@ -90,68 +143,86 @@ class WindowModel:
         w = self.weights
         x = w["embedding"][around].reshape(len(around), -1)
         h = np.tanh(x @ w["a"] + w["b"])
-        return x, h, log_softmax(h @ w["group"] + w["group_bias"]), log_softmax(h @ w["place"] + w["place_bias"][target // PLACES])
+        place = h @ w["place"] + w["place_bias"][target // self.vocabulary.side]
+        return x, h, log_softmax(h @ w["group"] + w["group_bias"]), log_softmax(place)
 
-    def log_likelihoods(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        """Words and summed log-probability per text; both 0 for NULL and empty texts."""
+    def log_likelihoods(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Words and summed log-probability per text, both 0 for NULL and empty texts, and the words taken as unseen."""
         count, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        v, rows_of, unseen = self.vocabulary, [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for words in word_blocks(texts):
-            ids = self.ids(words)
+            ids, known = v.find(words.hash)
+            new = known < 0
+            rows_of.append(words.row[new])
+            unseen.append(words.hash[new].view(np.int64))
+            share = v.unseen[ids]
+            share[~new] = v.shares[known[~new]]
+            total += np.bincount(words.row, share, len(texts))
+            count += np.bincount(words.row, minlength=len(texts))
             for start in range(0, len(ids), 4 * BATCH):
                 at = np.arange(start, min(start + 4 * BATCH, len(ids)))
                 target = ids[at]
                 _, _, group, place = self.forward(self.contexts(words, at, ids), target)
                 rows = np.arange(len(at))
-                total += np.bincount(words.row[at], group[rows, target // PLACES] + place[rows, target % PLACES], len(texts))
-                count += np.bincount(words.row[at], minlength=len(texts))
-        return count, total
+                total += np.bincount(words.row[at], group[rows, target // v.side] + place[rows, target % v.side], len(texts))
+        ends = np.searchsorted(np.concatenate(rows_of), np.arange(1, len(texts)))
+        return count, total, np.split(np.concatenate(unseen), ends)
 
-    def score(self, text: Column | str) -> Column:
-        """Column ``struct<n_tokens long, log_likelihood double>``."""
+    def scored(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
+        """``docs`` with ``n_tokens`` and ``log_likelihood`` in place of the text."""
+        local = replace(self, others=None)
 
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                count, total = self.log_likelihoods(texts)
-                yield pd.DataFrame({"n_tokens": count, "log_likelihood": total})
+                count, total, unseen = local.log_likelihoods(texts)
+                yield pd.DataFrame({"n_tokens": count, "log_likelihood": total, "unseen": unseen})
 
-        return F.pandas_udf(scores, "n_tokens long, log_likelihood double")(text)
+        score = F.pandas_udf(scores, "n_tokens long, log_likelihood double, unseen array<long>")(text)
+        found = materialize(docs.select(F.struct(*(c for c in docs.columns if c != text)).alias("row"), score.alias("s")).select(
+            "row", "s.*", F.monotonically_increasing_id().alias("at")))
+        # A word outside the vocabulary is rare, so no key of this join has many rows.
+        more = found.select("at", F.explode("unseen").alias("word")).join(self.others, "word").groupBy("at").agg(F.sum("more").alias("more"))
+        return found.join(more, "at", "left").select(
+            "row.*", "n_tokens", (F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"))
 
 
 def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) -> np.ndarray:
     """Weights after one task's steps, times the words it learned from, followed by that number."""
-    w, seen = model.weights, 0
+    w, side, seen = model.weights, model.vocabulary.side, 0
     adam = Adam(w, rate)
     for batch in batches:
         for words in word_blocks(batch.iloc[:, 0]):
-            ids = model.ids(words)
+            ids, _ = model.vocabulary.find(words.hash)
             chosen = np.random.default_rng(len(ids)).permutation(np.arange(seen % STRIDE, len(ids), STRIDE))
             for start in range(0, len(chosen), BATCH):
                 at = chosen[start : start + BATCH]
                 target, around, rows = ids[at], model.contexts(words, at, ids), np.arange(len(at))
                 x, h, group, place = model.forward(around, target)
                 group, place = np.exp(group), np.exp(place)
-                group[rows, target // PLACES] -= 1
-                place[rows, target % PLACES] -= 1
+                group[rows, target // side] -= 1
+                place[rows, target % side] -= 1
                 group /= len(at)
                 place /= len(at)
                 back = (group @ w["group"].T + place @ w["place"].T) * (1 - h * h)
                 bias, embedding = np.zeros_like(w["place_bias"]), np.zeros_like(w["embedding"])
-                np.add.at(bias, target // PLACES, place)
+                np.add.at(bias, target // side, place)
                 np.add.at(embedding, around.ravel(), (back @ w["a"].T).reshape(-1, EMBEDDED))
                 adam.apply({"embedding": embedding, "a": x.T @ back, "b": back.sum(0), "group": h.T @ group,
                             "group_bias": group.sum(0), "place": h.T @ place, "place_bias": bias})
                 seen += len(at)
-    return np.append(np.concatenate([w[k].ravel() for k in SHAPES]) * seen, seen)
+    return np.append(np.concatenate([w[k].ravel() for k in _shapes(side)]) * seen, seen)
 
 
 def fit_window_model(docs: DataFrame, *, text: str = "text", rounds: int = 2, rate: float = 0.01) -> WindowModel:
     """Vocabulary and weights from all ``docs``; without any word the network keeps its first weights."""
     rng = np.random.default_rng(17)
+    vocabulary, others = count_words(docs, text)
+    side = vocabulary.side
     flat = np.concatenate([(rng.normal(size=s) / np.sqrt(s[0]) if len(s) > 1 and k != "place_bias" else np.zeros(s)).ravel()
-                           for k, s in SHAPES.items()])
-    model = WindowModel(frequent_words(docs, text), _unpacked(flat))
+                           for k, s in _shapes(side).items()])
+    model = WindowModel(vocabulary, _unpacked(flat, side))
     for k in range(rounds):
-        found = summed_array(docs.select(text), lambda batches, k=k: _train(model, batches, rate / (1 + k)), WEIGHTS + 1)
+        found = summed_array(docs.select(text), lambda batches, k=k: _train(model, batches, rate / (1 + k)), len(flat) + 1)
         if found[-1]:
-            model = WindowModel(model.words, _unpacked(found[:-1] / found[-1]))
-    return model
+            model = WindowModel(vocabulary, _unpacked(found[:-1] / found[-1], side))
+    return replace(model, others=others)

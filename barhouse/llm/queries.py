@@ -90,8 +90,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable every document is: the summed log-probability of its words, and the mean per word."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = pseudo_likelihood.fit_window_model(docs)
-    found = docs.select("doc_id", model.score("text").alias("s")).select("doc_id", "s.*")
+    found = pseudo_likelihood.fit_window_model(docs).scored(docs)
     return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
 
 

@@ -250,7 +250,23 @@ def test_pseudo_likelihood_prefers_the_corpus(spark, odd, empty):
     docs = table(spark, [(i, " ".join(phrase[i % 10 :] + phrase * 20)) for i in range(200)])
     model = pseudo_likelihood.fit_window_model(docs, rounds=3)
     mixed_up = " ".join(np.random.default_rng(0).permutation(phrase * 20))
-    count, total = model.log_likelihoods([" ".join(phrase * 20), mixed_up, None, ""])
+    count, total, _ = model.log_likelihoods([" ".join(phrase * 20), mixed_up, None, ""])
     assert count.tolist() == [200, 200, 0, 0] and total[0] > total[1] and total[2] == total[3] == 0
-    assert odd.select(model.score("text").alias("s")).where("s.log_likelihood <= 0").count() == len(ODD)
-    assert len(pseudo_likelihood.fit_window_model(empty).words) == 0
+    assert model.scored(odd).where("log_likelihood <= 0").count() == len(ODD)
+    assert len(pseudo_likelihood.fit_window_model(empty).vocabulary.words) == 0
+
+
+def test_word_probabilities_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "KEPT", 600)
+    words = [f"w{i}" for i in range(3961)]
+    model = pseudo_likelihood.fit_window_model(table(spark, [(i, " ".join(words[: 1 + i * 40])) for i in range(100)]))
+    found = {r.doc_id: r.log_likelihood for r in model.scored(table(spark, [*enumerate(words), (9000, "never")])).collect()}
+    # What is missing to 1 belongs to ids without words.
+    assert 0.95 < sum(np.exp(found[i]) for i in range(len(words))) <= 1.0001
+    assert found[9000] < np.mean([found[i] for i in range(len(words))])
+
+
+def test_more_words_have_their_own_id_in_a_larger_corpus(spark):
+    docs = table(spark, [(i, " ".join(f"w{j}" for j in range(1500) for _ in range(1 + j % 3))) for i in range(300)])
+    sides = [pseudo_likelihood.count_words(d)[0].side for d in (docs.limit(3), docs)]
+    assert sides[0] < sides[1]
