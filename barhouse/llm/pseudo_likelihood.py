@@ -10,8 +10,8 @@ dealt to its words by their counts, and a word that was never counted is taken a
 Every task holds the counts of the ``KEPT`` most frequent words; the texts' other words are joined with the stored counts.
 
 An id has a group and a place in it, predicted one after the other, so a prediction costs two
-small softmaxes.  Training visits every text: each task takes gradient steps on its own texts from common weights,
-on every ``STRIDE``-th word, and the tasks' weights are averaged by how many words they saw.
+small softmaxes.  Training predicts every word of every text in each round: each task takes gradient steps on its
+own texts from common weights, and the tasks' weights are averaged by how many words they saw.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.networks import Adam, log_softmax
+from barhouse.llm.networks import Adam
 from barhouse.llm.stored import materialize
 from barhouse.llm.summed import summed_array
 from barhouse.llm.text_blocks import Words, word_blocks
@@ -33,8 +33,9 @@ LEAST_SIDE = 32  # groups, and places in a group, of the smallest vocabulary
 KEPT = 1 << 18
 AROUND = (-2, -1, 1, 2)
 EMBEDDED, HIDDEN = 8, 16
-STRIDE = 8
-BATCH = 2048
+BATCH = 4096
+LEAST = np.finfo(np.float32).tiny  # no probability counts as less
+SCORED = 1024  # words scored at once, few enough for the processor's cache
 
 
 def _shapes(side: int) -> dict[str, tuple[int, ...]]:
@@ -53,6 +54,20 @@ def _unpacked(flat: np.ndarray, side: int) -> dict[str, np.ndarray]:
     return parts
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """The probabilities, in place of the logits."""
+    if max(logits.max(), -logits.min()) > 60:  # else no exponential or sum leaves the range of its type
+        logits -= logits.max(1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
+    return logits
+
+
+def _summed_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """``size`` rows, each the sum of the ``rows`` whose number in ``at`` is its own."""
+    return np.stack([np.bincount(at, column, size) for column in rows.T], 1)
+
+
 def _word_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [np.unique(w.hash, return_counts=True) for w in word_blocks(batch.iloc[:, 0])]
@@ -140,11 +155,13 @@ class WindowModel:
         return out
 
     def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden values, and the probabilities of all groups and of all places in the target's group."""
         w = self.weights
-        x = w["embedding"][around].reshape(len(around), -1)
+        x = w["embedding"].take(around, 0).reshape(len(around), -1)
         h = np.tanh(x @ w["a"] + w["b"])
-        place = h @ w["place"] + w["place_bias"][target // self.vocabulary.side]
-        return x, h, log_softmax(h @ w["group"] + w["group_bias"]), log_softmax(place)
+        place = h @ w["place"]
+        place += w["place_bias"].take(target // self.vocabulary.side, 0)
+        return x, h, _softmax(h @ w["group"] + w["group_bias"]), _softmax(place)
 
     def log_likelihoods(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Words and summed log-probability per text, both 0 for NULL and empty texts, and the words taken as unseen."""
@@ -157,14 +174,14 @@ class WindowModel:
             unseen.append(words.hash[new].view(np.int64))
             share = v.unseen[ids]
             share[~new] = v.shares[known[~new]]
-            total += np.bincount(words.row, share, len(texts))
-            count += np.bincount(words.row, minlength=len(texts))
-            for start in range(0, len(ids), 4 * BATCH):
-                at = np.arange(start, min(start + 4 * BATCH, len(ids)))
+            for start in range(0, len(ids), SCORED):
+                at = np.arange(start, min(start + SCORED, len(ids)))
                 target = ids[at]
                 _, _, group, place = self.forward(self.contexts(words, at, ids), target)
                 rows = np.arange(len(at))
-                total += np.bincount(words.row[at], group[rows, target // v.side] + place[rows, target % v.side], len(texts))
+                share[at] += np.log(np.maximum(group[rows, target // v.side], LEAST)) + np.log(np.maximum(place[rows, target % v.side], LEAST))
+            total += np.bincount(words.row, share, len(texts))
+            count += np.bincount(words.row, minlength=len(texts))
         ends = np.searchsorted(np.concatenate(rows_of), np.arange(1, len(texts)))
         return count, total, np.split(np.concatenate(unseen), ends)
 
@@ -193,20 +210,21 @@ def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) ->
     for batch in batches:
         for words in word_blocks(batch.iloc[:, 0]):
             ids, _ = model.vocabulary.find(words.hash)
-            chosen = np.random.default_rng(len(ids)).permutation(np.arange(seen % STRIDE, len(ids), STRIDE))
+            chosen = np.random.default_rng(len(ids)).permutation(len(ids))
             for start in range(0, len(chosen), BATCH):
                 at = chosen[start : start + BATCH]
+                at = at[np.argsort(ids[at])]  # each group's words in one stretch
                 target, around, rows = ids[at], model.contexts(words, at, ids), np.arange(len(at))
                 x, h, group, place = model.forward(around, target)
-                group, place = np.exp(group), np.exp(place)
                 group[rows, target // side] -= 1
                 place[rows, target % side] -= 1
                 group /= len(at)
                 place /= len(at)
                 back = (group @ w["group"].T + place @ w["place"].T) * (1 - h * h)
-                bias, embedding = np.zeros_like(w["place_bias"]), np.zeros_like(w["embedding"])
-                np.add.at(bias, target // side, place)
-                np.add.at(embedding, around.ravel(), (back @ w["a"].T).reshape(-1, EMBEDDED))
+                first = np.flatnonzero(np.diff(target // side, prepend=-1))
+                bias = np.zeros_like(w["place_bias"])
+                bias[target[first] // side] = np.add.reduceat(place, first)
+                embedding = _summed_rows((back @ w["a"].T).reshape(-1, EMBEDDED), around.ravel(), side * side)
                 adam.apply({"embedding": embedding, "a": x.T @ back, "b": back.sum(0), "group": h.T @ group,
                             "group_bias": group.sum(0), "place": h.T @ place, "place_bias": bias})
                 seen += len(at)

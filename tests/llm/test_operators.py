@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,8 @@ def test_more_words_have_their_own_id_in_a_larger_corpus(spark):
     docs = table(spark, [(i, " ".join(f"w{j}" for j in range(1500) for _ in range(1 + j % 3))) for i in range(300)])
     sides = [pseudo_likelihood.count_words(d)[0].side for d in (docs.limit(3), docs)]
     assert sides[0] < sides[1]
+
+
+def test_training_predicts_every_word(empty):
+    model = pseudo_likelihood.fit_window_model(empty)
+    assert pseudo_likelihood._train(model, [pd.DataFrame({"text": [LONG, None, "a b"]})], 0.01)[-1] == 3002
