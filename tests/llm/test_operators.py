@@ -180,6 +180,16 @@ def test_strict_spans_match_plain_patterns(spark, odd, empty):
     assert personal_data.redact_personal_data(empty).count() == 0
 
 
+EVERY_KEY = personal_data.SpanModel(thresholds={"key": 0.0})
+
+
+def test_long_keys_are_redacted_whole(spark):
+    # Made-up secrets: one longer than usual keys, one with its first digit late.
+    secrets = ["aB3/" * 100, "a" * 100 + "1"]
+    found = personal_data.find_personal_data(table(spark, [(i, f"token={s} end") for i, s in enumerate(secrets)]), EVERY_KEY)
+    assert {r.t for r in found.select(personal_data.redacted(F.col("text"), F.col("spans")).alias("t")).collect()} == {"token=<KEY> end"}
+
+
 def test_mix_meets_its_targets(spark, empty):
     docs = table(spark, [(i, prose(10 + i % 90, i)) for i in range(600)] + [(900, None), (901, "")])
     weights = spark.createDataFrame([("s0", 5.0), ("s1", 2.0), ("s2", 1.0), (None, 1.0)], "source string, weight double")
