@@ -43,7 +43,7 @@ LOOSE = {
 KINDS = ("email", "ip", "card", "phone", "key")
 # What must be in a text before a pattern is tried on it.
 STRICT_HINT = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
-HINT = {"email": r"@|[(\[]at[)\]]|\bdot\b"}
+HINT = {"email": r"@|[(\[]at[)\]]| at "}
 CONTEXT = 24
 CUES = r"(?i)(?:pass(?:word|wd)?|token|secret|api[ _-]?key|key|tel|phone|call|mail|card)[^A-Za-z0-9]{1,6}$"
 ANNOUNCED = r"(?i)(?:pass(?:word|wd)?|token|secret|key)[^A-Za-z0-9]{1,6}$"

@@ -190,6 +190,14 @@ def test_long_keys_are_redacted_whole(spark):
     assert {r.t for r in found.select(personal_data.redacted(F.col("text"), F.col("spans")).alias("t")).collect()} == {"token=<KEY> end"}
 
 
+def test_spelled_addresses_do_not_depend_on_other_words(spark):
+    # Made-up addresses.
+    model = personal_data.SpanModel(thresholds={"email": 0.0})
+    docs = table(spark, [(0, "jane at example.org"), (1, "jane at example.org, dot"), (2, "jane (at) example dot org")])
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs, model).collect()}
+    assert found == {0: [("email", 0, 19)], 1: [("email", 0, 19)], 2: [("email", 0, 25)]}
+
+
 def test_mix_meets_its_targets(spark, empty):
     docs = table(spark, [(i, prose(10 + i % 90, i)) for i in range(600)] + [(900, None), (901, "")])
     weights = spark.createDataFrame([("s0", 5.0), ("s1", 2.0), ("s2", 1.0), (None, 1.0)], "source string, weight double")
