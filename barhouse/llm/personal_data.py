@@ -173,7 +173,7 @@ def fit_spans(docs: DataFrame, *, text: str = "text", precision: float = 0.9, tr
     column = F.coalesce(F.col(text), F.lit(""))
     spans = docs.where(column.rlike(f"[0-9]|{HINT['email']}")).select(column.alias("text")).select(
         "text", strict_spans(F.col("text")).alias("strict")).select(F.inline(_proposed(F.col("text"), F.col("strict"))))
-    seen = materialize(spans.groupBy("name", "confirmed", *FEATURES).agg(F.count("*").cast("double").alias("seen")).coalesce(1))
+    seen = materialize(spans.groupBy("name", "confirmed", *FEATURES).agg(F.count("*").cast("double").alias("seen"))).coalesce(1)
     if seen.select("confirmed").distinct().count() < 2:
         return SpanModel()
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen)

@@ -198,6 +198,18 @@ def test_spelled_addresses_do_not_depend_on_other_words(spark):
     assert found == {0: [("email", 0, 19)], 1: [("email", 0, 19)], 2: [("email", 0, 25)]}
 
 
+def test_candidates_are_counted_in_many_tasks(spark, odd, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(personal_data, "materialize", recorded)
+    personal_data.fit_spans(odd)
+    assert plans and not any("Repartition" in p for p in plans)
+
+
 def test_mix_meets_its_targets(spark, empty):
     docs = table(spark, [(i, prose(10 + i % 90, i)) for i in range(600)] + [(900, None), (901, "")])
     weights = spark.createDataFrame([("s0", 5.0), ("s1", 2.0), ("s2", 1.0), (None, 1.0)], "source string, weight double")
