@@ -1,6 +1,6 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
-Texts are lower-cased and cut into byte n-grams of length 1 to 3, hashed to a fixed number of
+Texts are lower-cased and cut into n-grams of 1 to 3 characters (code points), hashed to a fixed number of
 features.  Document frequencies are counted over all training texts; the regression is trained online
 with follow-the-regularised-leader (FTRL-proximal), whose L1 term keeps the weights sparse and whose
 L2 term keeps them small, and its probabilities are calibrated with a temperature.
@@ -23,21 +23,21 @@ from barhouse.llm.stored import bounded_sample
 from barhouse.llm.summed import summed_array
 
 FEATURES = 1 << 13
-PIECE_BYTES = 1 << 20
+PIECE = 1 << 20
 
 
 def ngram_counts(text: str | None) -> np.ndarray:
-    """How often each hashed 1- to 3-gram of the lower-cased text's bytes occurs, whole text."""
-    raw = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
+    """How often each hashed 1- to 3-gram of the lower-cased text's characters occurs, whole text."""
+    raw = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4")
     counts = np.zeros(FEATURES, np.int64)
-    for at in range(0, len(raw), PIECE_BYTES):
-        # Two more bytes complete the n-grams that begin at the end of a piece.
-        a = raw[at : at + PIECE_BYTES + 2].astype(np.uint32)
-        n = min(PIECE_BYTES, len(raw) - at)
+    for at in range(0, len(raw), PIECE):
+        # Two more characters complete the n-grams that begin at the end of a piece.
+        a = raw[at : at + PIECE + 2]
+        n = min(PIECE, len(raw) - at)
         pair = a[:-1] * np.uint32(0x9E3779B1) + a[1:] * np.uint32(0x85EBCA6B)
         triple = pair[:-1] * np.uint32(0xC2B2AE35) + a[2:] * np.uint32(0x27D4EB2F)
-        for k, grams in enumerate((a, pair, triple)):
-            h = grams[:n] if k == 0 else ((grams[:n] ^ (grams[:n] >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(19)
+        for grams in (a, pair, triple):
+            h = ((grams[:n] ^ (grams[:n] >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(19)
             counts += np.bincount(h, minlength=FEATURES)
     return counts
 

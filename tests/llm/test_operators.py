@@ -276,6 +276,16 @@ def test_language_is_told_apart(spark, odd, empty):
     assert odd.select(language.fit_language(empty).predict("text").lang_pred.alias("l")).distinct().collect()[0].l == "und"
 
 
+def test_languages_of_one_script_differ_by_neighbouring_characters(spark):
+    # Made-up languages with the same characters, equally often at the same places of a word.
+    kinds = {"aa": ["一丁", "七丂"], "bb": ["一丂", "七丁"]}
+    rows = [(i, " ".join(np.random.default_rng(i).choice(kinds[k], 30)), k) for i in range(300) for k in [sorted(kinds)[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language(docs.where("doc_id < 200"))
+    found = docs.where("doc_id >= 200").select("lang", model.predict("text").lang_pred.alias("p")).collect()
+    assert np.mean([r.lang == r.p for r in found]) > 0.97
+
+
 def test_pseudo_likelihood_prefers_the_corpus(spark, odd, empty):
     phrase = "one two three four five six seven eight nine ten".split()
     docs = table(spark, [(i, " ".join(phrase[i % 10 :] + phrase * 20)) for i in range(200)])
