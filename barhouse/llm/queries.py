@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm import decontaminate, language, mixing, personal_data, pseudo_likelihood, quality, repeats, simhash
+from barhouse.llm import (
+    collocations, decontaminate, language, mixing, personal_data, pseudo_likelihood, quality, repeats, simhash, toxicity,
+)
 from barhouse.llm.stored import read_table
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -13,6 +15,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_EPOCHS = 1.5
 MAX_EPOCHS = 2.0
 KEEP_SCORE = 0.7
+TOXIC_SCORE = 0.5
 
 
 def _bucket_of_id(buckets: int) -> Column:
@@ -99,3 +102,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = repeats.without_repeats(docs, length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two or three words."""
+    docs = read_table(spark, tables_dir, "documents").select("lang", "text")
+    return collocations.collocations(docs, min_count=10, top=2000, absorbed=50)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labels of four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(_bucket_of_id(5) != 0)
+    model = toxicity.fit_toxicity(docs, labels)
+    return docs.select("doc_id", (_bucket_of_id(5) == 0).alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
