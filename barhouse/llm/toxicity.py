@@ -10,6 +10,7 @@ being meant.  A small network scores a document by how many such hits it has, ho
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -29,14 +30,22 @@ REACH = 4  # words on each side of a hit
 CONTEXT_BUCKETS = 512
 TRAINING_HITS = 8  # of one document that the window model learns from
 
-_QUOTES = "\"“”„«»"
-_SPACED = str.maketrans({**{c: " " for c in "!#$%&()*+,-./:;<=>?@[\\]^_`{|}~…–—¡¿"}, **{c: " \" " for c in _QUOTES}})
+CACHED_WORDS = 1 << 20  # whose terms a task remembers
+
+_MARKS = "!#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_SPACED = bytes.maketrans(_MARKS.encode(), b" " * len(_MARKS))
+_WIDE_MARKS = {**dict.fromkeys("“”„«»", '"'), **dict.fromkeys("…–—¡¿", " ")}
 
 
 def _readable(texts: pd.Series) -> Iterator[str | None]:
     """Texts in lower case with punctuation as white space and quotation marks as words of their own."""
     for text in texts:
-        yield text.lower().translate(_SPACED) if isinstance(text, str) else None
+        if not isinstance(text, str):
+            yield None
+            continue
+        for mark, plain in _WIDE_MARKS.items():
+            text = text.replace(mark, plain)
+        yield text.lower().encode("utf-8", "replace").translate(_SPACED).replace(b'"', b' " ').decode()
 
 
 # -- lexicon -------------------------------------------------------------------------------
@@ -115,33 +124,53 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: i
     return np.log((toxic + 0.5) / (all_toxic + 1)) - np.log((clean + 1.5) / (all_clean + 3))
 
 
-def learn_lexicon(labelled: DataFrame, *, least_documents: int = 5, least_evidence: float = 2.5, most_terms: int = 2000) -> Lexicon:
-    """Terms from documents with ``_text`` and ``_y`` (1: toxic); a stem replaces the words that it explains as well.
+def _terms_of(word: str) -> list[tuple[str, bool]]:
+    """The terms that would find a word as it is: itself and its stems."""
+    word = word[:READ]
+    return [(word, False), *((word[:k], True) for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1)))] if len(word) > 2 else []
 
-    Only words of toxic documents can be terms, and of these the ``most_terms`` found in most of them.
-    """
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _documents_with(labelled: DataFrame, wanted: set[tuple[str, bool]] | None = None) -> DataFrame:
+    """In how many documents each term (of ``wanted``, if given) occurs."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[tuple[str, bool]] = Counter()
+        known: dict[str, list[tuple[str, bool]]] = {}
         for batch in batches:
-            for text, y in zip(_readable(batch["_text"]), batch["_y"]):
-                begun = {w[:READ] for w in (text or "").split() if len(w) >= 3}
-                stems = {w[:k] for w in begun for k in range(SHORTEST_STEM, min(len(w), LONGEST_STEM + 1))}
-                yield pd.DataFrame({"term": [*begun, *stems], "stem": [False] * len(begun) + [True] * len(stems), "y": y})
+            for text in _readable(batch["_text"]):
+                terms = set()
+                for word in set((text or "").split()):
+                    if word not in known:
+                        known[word] = [t for t in _terms_of(word) if wanted is None or t in wanted]
+                    terms.update(known[word])
+                found.update(terms)
+        if found:
+            yield pd.DataFrame([(*term, n) for term, n in found.items()], columns=["term", "stem", "n"])
+
+    return labelled.mapInPandas(count, "term string, stem boolean, n long").groupBy("term", "stem").agg(F.sum("n").alias("n"))
+
+
+def learn_lexicon(labelled: DataFrame, *, least_documents: int = 5, least_evidence: float = 2.5, most_terms: int = 2000) -> Lexicon:
+    """Terms from documents with ``_text`` and ``_y`` (1: toxic); a stem replaces the words that it explains as well.
 
-    counted = labelled.mapInPandas(words, "term string, stem boolean, y int").groupBy("term", "stem").agg(
-        F.sum("y").alias("toxic"), F.count("*").alias("all"))
+    ``labelled`` is a bounded sample, so its terms fit the driver.  Only terms of ``least_documents`` toxic
+    documents are looked for in the clean ones.
+    """
+    toxic = _documents_with(labelled.where("_y = 1")).where(F.col("n") >= least_documents).toPandas()
+    wanted = set(zip(toxic["term"], toxic["stem"]))
+    clean = _documents_with(labelled.where("_y = 0"), wanted).withColumnRenamed("n", "clean").toPandas()
+    found = toxic.merge(clean, "left", ["term", "stem"]).fillna({"clean": 0}).sort_values(["term", "stem"])
     sizes = {r["_y"]: r["count"] for r in labelled.groupBy("_y").count().collect()}
-    found = counted.where((F.col("toxic") >= least_documents) & (F.col("toxic") * 2 > F.col("all"))).orderBy(
-        F.col("toxic").desc(), "term", "stem").limit(4 * most_terms).toPandas()
-    found["weight"] = _evidence(found["toxic"], found["all"] - found["toxic"], sizes.get(1, 0), sizes.get(0, 0))
+    found["weight"] = _evidence(found["n"], found["clean"], sizes.get(1, 0), sizes.get(0, 0))
     found = found[found["weight"] >= least_evidence]
-    stems = found[found["stem"]].sort_values(["term"])
+    whole = ~found["stem"].astype(bool)
+    stems = found[~whole]
     kept: dict[str, float] = {}
     for term, weight in zip(stems["term"], stems["weight"]):  # a longer stem only if it says clearly more
         if weight > max((kept[term[:k]] for k in range(SHORTEST_STEM, len(term)) if term[:k] in kept), default=-9) + 0.7:
             kept[term] = weight
     terms = [(t, True, w) for t, w in kept.items()]
-    for term, weight in zip(found["term"][~found["stem"]], found["weight"][~found["stem"]]):
+    for term, weight in zip(found["term"][whole], found["weight"][whole]):
         if weight > max((kept[term[:k]] for k in range(SHORTEST_STEM, len(term)) if term[:k] in kept), default=-9) + 0.7:
             terms.append((term, False, weight))
     return Lexicon(sorted(terms, key=lambda t: (-t[2], t[0], t[1]))[:most_terms])
@@ -150,6 +179,9 @@ def learn_lexicon(labelled: DataFrame, *, least_documents: int = 5, least_eviden
 # -- hits and their windows ------------------------------------------------------------------
 
 
+_QUOTE = next(word_blocks(['"'])).hash[0]
+
+
 @dataclass
 class Hits:
     """The hits of one block of texts: text number, term, edits, and the buckets of the words around (0: none)."""
@@ -162,19 +194,43 @@ class Hits:
     n_words: np.ndarray
 
 
-def _hits(texts: pd.Series, lexicon: Lexicon) -> Iterator[Hits]:
+class _Remembered:
+    """The terms of the words that a task has met, so that common words walk the trie once."""
+
+    def __init__(self, lexicon: Lexicon) -> None:
+        self.lexicon = lexicon
+        self.forget()
+
+    def forget(self) -> None:
+        self.hash, self.term, self.edits = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def find(self, words: Words, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Term and edits of the words at ``one``, which are distinct and in the order of their hashes."""
+        wanted = words.hash[one]
+        new = one[~np.isin(wanted, self.hash, assume_unique=True)]
+        if len(self.hash) + len(new) > CACHED_WORDS:
+            self.forget()
+            new = one
+        raw = words.data.tobytes()
+        stop = np.minimum(words.end[new], words.start[new] + 4 * READ + 4)  # a letter has four bytes at most
+        term, edits = self.lexicon.find([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[new].tolist(), stop.tolist())])
+        place = np.searchsorted(self.hash, words.hash[new])
+        self.hash = np.insert(self.hash, place, words.hash[new])
+        self.term, self.edits = np.insert(self.term, place, term), np.insert(self.edits, place, edits)
+        at = np.searchsorted(self.hash, wanted)
+        return self.term[at], self.edits[at]
+
+
+def _hits(texts: pd.Series, known: _Remembered) -> Iterator[Hits]:
     for words in word_blocks(_readable(texts)):
-        yield _block_hits(words, lexicon)
+        yield _block_hits(words, known)
 
 
-def _block_hits(words: Words, lexicon: Lexicon) -> Hits:
+def _block_hits(words: Words, known: _Remembered) -> Hits:
     _, one, which = np.unique(words.hash, return_index=True, return_inverse=True)
-    raw = words.data.tobytes()
-    texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[one].tolist(), np.minimum(words.end[one], words.start[one] + 4 * READ + 4).tolist())]
-    term, edits = lexicon.find(texts)
+    term, edits = known.find(words, one)
     hit = np.flatnonzero(term[which])
-    quote = np.array([t == '"' for t in texts], bool)
-    bucket = np.where(quote, 1, 2 + (words.hash[one] % np.uint64(CONTEXT_BUCKETS - 2)).astype(np.int64))
+    bucket = np.where(words.hash[one] == _QUOTE, 1, 2 + (words.hash[one] % np.uint64(CONTEXT_BUCKETS - 2)).astype(np.int64))
     near = hit[:, None] + np.array([d for d in range(-REACH, REACH + 1) if d])
     inside = (near >= 0) & (near < len(which))
     near = np.clip(near, 0, max(len(which) - 1, 0))
@@ -210,13 +266,13 @@ def fit_windows(around: np.ndarray, toxic: np.ndarray, rounds: int = 200, rate:
 # -- documents ---------------------------------------------------------------------------------
 
 
-def inputs(texts: pd.Series, lexicon: Lexicon, windows: WindowModel) -> np.ndarray:
+def inputs(texts: pd.Series, known: _Remembered, windows: WindowModel) -> np.ndarray:
     """Per text: hits as written and misspelt, their share of the words, their evidence, and its length."""
     out = np.zeros((len(texts), 7))
     strongest = np.zeros(len(texts))
-    for hits in _hits(texts, lexicon):
+    for hits in _hits(texts, known):
         meant = windows.meant(hits.around)
-        weight = lexicon.weights[hits.term] * meant
+        weight = known.lexicon.weights[hits.term] * meant
         for column, value in enumerate((meant * (hits.edits == 0), meant * (hits.edits == 1), weight * (hits.edits == 0), weight * (hits.edits == 1))):
             np.add.at(out[:, column], hits.row, value)
         np.maximum.at(strongest, hits.row, weight / (1 + hits.edits))
@@ -240,11 +296,12 @@ class ToxicityModel:
         """Column: the calibrated probability (0 to 1) that a text is toxic."""
 
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            known = _Remembered(self.lexicon)
             for texts in batches:
                 if self.network is None:
                     yield pd.Series(np.full(len(texts), self.constant))
                 else:
-                    yield pd.Series(self.network.probabilities(inputs(texts, self.lexicon, self.windows))[:, 1].astype(float))
+                    yield pd.Series(self.network.probabilities(inputs(texts, known, self.windows))[:, 1].astype(float))
 
         return F.pandas_udf(scores, "double")(text)
 
@@ -264,19 +321,22 @@ def fit_toxicity(
     lexicon = learn_lexicon(labelled)
 
     def windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _Remembered(lexicon)
         for batch in batches:
-            for hits in _hits(batch["_text"], lexicon):
+            for hits in _hits(batch["_text"], known):
                 place = np.arange(len(hits.row)) - np.searchsorted(hits.row, hits.row)
                 used = place < TRAINING_HITS
-                yield pd.DataFrame({"y": batch["_y"].to_numpy()[hits.row[used]], "around": list(hits.around[used])})
+                if used.any():
+                    yield pd.DataFrame({"y": batch["_y"].to_numpy()[hits.row[used]], "around": list(hits.around[used])})
 
     found = labelled.mapInPandas(windows_of, "y int, around array<int>").toPandas()
     around = np.array(found["around"].tolist(), np.int64).reshape(len(found), 2 * REACH)
     windows = fit_windows(around, found["y"].to_numpy())
 
     def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _Remembered(lexicon)
         for batch in batches:
-            yield pd.DataFrame({"y": batch["_y"], "x": list(inputs(batch["_text"], lexicon, windows))})
+            yield pd.DataFrame({"y": batch["_y"], "x": list(inputs(batch["_text"], known, windows))})
 
     rows = labelled.mapInPandas(numbers, "y int, x array<double>").collect()
     y = np.array([r["y"] for r in rows], np.int64)

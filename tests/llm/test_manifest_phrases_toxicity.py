@@ -200,3 +200,11 @@ def test_toxic_documents_are_told_from_quotations(spark):
     none = toxicity.fit_toxicity(docs, marked.limit(0))
     assert docs.select(none.score("text").alias("s")).distinct().collect()[0].s == 0.5
     assert toxicity.fit_toxicity(table(spark, []), marked).constant == 0.5
+
+
+def test_texts_without_words_train_and_score(spark):
+    rows = [(i, [None, "", " . ", "a b"][i % 4], None, None) for i in range(40)]
+    marked = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    docs = table(spark, rows)
+    scores = [r.s for r in docs.select(toxicity.fit_toxicity(docs, marked).score("text").alias("s")).collect()]
+    assert len(scores) == 40 and all(0 <= s <= 1 for s in scores)
