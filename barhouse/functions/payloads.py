@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barhouse import schemas as S
 
@@ -28,6 +29,9 @@ _BARE_MEASURE = (
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
 
+# Cheap test for text that may hold such a number; most responses quote everything.
+_MAYBE_BARE = r":\s*-?[0-9][^:]*?[,}]"
+
 _FIELD_NAMES = dict(zip(S.MEASURES, S.SERIES_FIELDS))
 
 
@@ -37,56 +41,61 @@ def bar_time(key) -> Column:
     return F.when(k.rlike(BAR_TIME_TEXT), k.try_cast("timestamp_ntz"))
 
 
-def _entry_is_bad(key: Column, value: Column) -> Column:
-    missing = [value[f].isNull() for f in S.SERIES_FIELDS]
-    any_missing = missing[0]
-    for m in missing[1:]:
-        any_missing = any_missing | m
-    return bar_time(key).isNull() | any_missing
+def _entry_is_bad(entry: Column) -> Column:
+    any_missing = bar_time(entry["key"]).isNull()
+    for f in S.SERIES_FIELDS:
+        any_missing = any_missing | entry["value"][f].isNull()
+    return any_missing
 
 
 def decode(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (metadata and series entries), ``symbol`` and ``reason`` (NULL when loadable).
 
-    An entry is a ``(key, value)`` struct whose value is NULL unless it is an object.
+    Each body is parsed once, as the only element of an array: text after the object would make more than
+    one element, or no array at all.  A series with an entry that is no object comes out as NULL, so only
+    bodies without a series are looked at again, to tell a bad entry from a missing series.
     """
-    parsed = F.from_json(F.regexp_replace("body", _BARE_MEASURE, '$1"$2"'), S.PAYLOAD_JSON)
-    entries = F.transform(
-        F.map_entries(parsed[S.SERIES_KEY]),
-        lambda e: F.struct(e["key"].alias("key"), F.from_json(e["value"], "map<string,string>").alias("value")),
-    )
-    doc = F.struct(parsed[S.META_KEY].alias(S.META_KEY), entries.alias(S.SERIES_KEY))
-    series = F.col("doc")[S.SERIES_KEY]
-    symbol = F.col("doc")[S.META_KEY][S.SYMBOL_KEY]
-    # Text after the object would make more than one element, or no array at all.
-    one_object = F.json_object_keys("body").isNotNull() & (
-        F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
+    quoted = F.when(F.col("body").rlike(_MAYBE_BARE), F.regexp_replace("body", _BARE_MEASURE, '$1"$2"')).otherwise(F.col("body"))
+    parsed = payloads.withColumn("_all", F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), ArrayType(S.PAYLOAD_JSON)))
+    first = F.when(F.size("_all") == 1, F.element_at("_all", 1))
+    series = F.map_entries(first[S.SERIES_KEY])
+    loose = F.from_json("body", S.LOOSE_PAYLOAD_JSON)[S.SERIES_KEY]
+    opened = parsed.withColumn("doc", F.when(first.isNotNull(), F.struct(first[S.META_KEY].alias(S.META_KEY), series.alias(S.SERIES_KEY)))).drop("_all")
+    series, symbol = F.col("doc")[S.SERIES_KEY], F.col("doc")[S.META_KEY][S.SYMBOL_KEY]
     reason = (
-        F.when(~F.coalesce(one_object, F.lit(False)), F.lit(NOT_JSON))
-        .when(series.isNull(), F.lit(NO_SERIES))
+        F.when(F.col("doc").isNull(), F.lit(NOT_JSON))
+        .when(series.isNull() & F.when(series.isNull(), loose.isNull()), F.lit(NO_SERIES))
         .when(symbol.isNull(), F.lit(NO_SYMBOL))
-        .when(F.exists(series, lambda e: _entry_is_bad(e["key"], e["value"])), F.lit(BAD_BAR))
+        .when(series.isNull() | F.exists(series, _entry_is_bad), F.lit(BAD_BAR))
     )
-    return payloads.withColumn("doc", doc).withColumn("symbol", symbol).withColumn("reason", reason)
-
+    return opened.withColumn("symbol", symbol).withColumn("reason", reason)
 
-def flatten(decoded: DataFrame) -> DataFrame:
-    """One row per series entry of every loadable payload, in document order.
 
-    Output follows ``schemas.PAYLOAD_BARS``: request_seq, batch_id, position,
-    date, currency (the response's own symbol text) and the five measures as text.
-    """
-    rows = decoded.where(F.col("reason").isNull()).select(
-        "request_seq",
-        "batch_id",
-        F.col("symbol").alias("currency"),
-        F.posexplode(F.col("doc")[S.SERIES_KEY]).alias("position", "entry"),
-    )
+def _exploded(decoded: DataFrame, columns: list[str], explode) -> DataFrame:
+    # Entries of rejected payloads are blanked rather than filtered out: a filter would move below
+    # the parsing and parse every body a second time.
+    entries = F.when(F.col("reason").isNull(), F.col("doc")[S.SERIES_KEY])
+    rows = decoded.select(*columns, F.col("symbol").alias("currency"), explode(entries).alias("position", "entry"))
     return rows.select(
-        "request_seq",
-        "batch_id",
+        *columns,
         F.col("position").cast("bigint").alias("position"),
         bar_time("entry.key").alias("date"),
         "currency",
         *[F.col("entry.value")[field].alias(m) for m, field in _FIELD_NAMES.items()],
     )
+
+
+def flatten(decoded: DataFrame) -> DataFrame:
+    """One row per series entry of every loadable payload, in document order.
+
+    Output follows ``schemas.PAYLOAD_BARS``: request_seq, batch_id, position,
+    date, currency (the response's own symbol text) and the five measures as text.
+    """
+    return _exploded(decoded, ["request_seq", "batch_id"], F.posexplode)
+
+
+def flatten_all(decoded: DataFrame) -> DataFrame:
+    """Like ``flatten``, with one more row (NULL position) for every payload without entries or with a ``reason``."""
+    rejected = decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    kept = [c for c in S.QUARANTINE.fieldNames()]
+    return _exploded(rejected, kept, F.posexplode_outer)

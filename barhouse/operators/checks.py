@@ -26,12 +26,14 @@ def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def assert_keys(dim: DataFrame, facts: DataFrame) -> None:
-    """Raise ``KeyCheckError`` unless the dimension key is unique and every fact refers to it."""
+    """Raise ``KeyCheckError`` unless the dimension key is unique and every fact refers to it.
+
+    Stored facts are partitioned by ``cur_id``, so its distinct values come from folder names.
+    """
     bad_keys = key_violations(dim).limit(1).count()
-    orphans = orphan_facts(facts, dim).limit(1).count()
+    used = facts.select("cur_id").where(F.col("cur_id").isNotNull()).distinct()
+    orphans = used.join(dim, "cur_id", "left_anti").limit(1).count()
     if bad_keys or orphans:
         raise KeyCheckError(
             f"core layer rejected: duplicate or NULL dimension keys={bool(bad_keys)}, orphan facts={bool(orphans)}"
         )
-
-

@@ -26,7 +26,11 @@ def symbol_dimension(raw: DataFrame) -> DataFrame:
     adds rows earlier in (batch_id, index) order; the dimension and the facts are
     therefore always rebuilt together.
     """
-    firsts = first_appearance(raw)
+    return number_symbols(first_appearance(raw))
+
+
+def number_symbols(firsts: DataFrame) -> DataFrame:
+    """The dimension from each symbol's first position (``currency``, ``first``)."""
     numbered = global_ordinal(firsts, "cur_id", [F.col("first.batch_id"), F.col("first.index")])
     return numbered.select("cur_id", F.col("currency").alias("cur_name"))
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse import schemas as S
-
 KEY = ("currency", "date")
 VERSION = ("batch_id", "index")
 
@@ -22,13 +20,13 @@ def keep_latest(log: DataFrame) -> DataFrame:
     currency or date cannot be matched, so all of them stay, copies included.
     Currency matching is exact text.  The aggregate is keyed on the bar, so a busy
     symbol spreads over all reducers, and partial aggregation drops superseded
-    versions before the shuffle.
+    versions before the shuffle.  Further columns stay with their row.
     """
-    carried = [c for c in S.BAR_LOG.fieldNames() if c not in KEY]
+    carried = [*VERSION, *(c for c in log.columns if c not in KEY + VERSION)]
     # Keyed rows share one value of ``_own``; every other row is a group of its own.
     told_apart = log.withColumn("_own", F.when(has_key(), F.lit(-1)).otherwise(F.monotonically_increasing_id()))
     latest = told_apart.groupBy(*KEY, "_own").agg(F.max(F.struct(*carried)).alias("_v"))
-    return latest.select(*[F.col(f"_v.{c}") if c in carried else F.col(c) for c in S.BAR_LOG.fieldNames()])
+    return latest.select(*[F.col(f"_v.{c}") if c in carried else F.col(c) for c in log.columns])
 
 
 def null_key_rows(log: DataFrame) -> DataFrame:

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.measures import day_start
 from barhouse.operators import bars as B
 from barhouse.operators import marts
-from barhouse.operators.dedup import has_key, keep_latest
+from barhouse.operators.dedup import keep_latest
 
-DAY_KEY = ["currency_name", "datestamp"]
 
 
-def affected_days(new_rows: DataFrame) -> DataFrame:
-    """(symbol, day) pairs that hold a newly loaded bar."""
+def affected_days(changed: DataFrame) -> DataFrame:
+    """(symbol, day) pairs that hold a changed bar; the day of a bar without a time is NULL."""
     return (
-        new_rows.where(has_key())
+        changed.where(F.col("currency").isNotNull())
         .select(F.col("currency").alias("currency_name"), day_start("date").alias("datestamp"))
         .distinct()
     )
 
 
-def scoped_raw(log: DataFrame, days: DataFrame) -> DataFrame:
-    """raw_data restricted to the given symbol-days.
+def _same_day(rows: DataFrame, pairs: DataFrame, symbol: str, day: Column) -> Column:
+    return (rows[symbol] == pairs["currency_name"]) & day.eqNullSafe(pairs["datestamp"])
 
-    Every version of a bar shares its symbol and day, so rows are filtered
-    before deduplication and only the affected bars are shuffled.
+
+def scoped(raw: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The raw rows of the given symbol-days.
+
+    Every version of a bar shares its symbol and day, so this may come before or after deduplication.
     """
-    keyed = log.where(has_key()).withColumn("currency_name", F.col("currency")).withColumn(
-        "datestamp", day_start("date")
-    )
-    scoped = keyed.join(days, DAY_KEY, "left_semi").drop("currency_name", "datestamp")
-    return keep_latest(scoped)
+    return raw.join(pairs, _same_day(raw, pairs, "currency", day_start(raw["date"])), "left_semi")
 
 
 def daily_for(log: DataFrame, days: DataFrame) -> DataFrame:
     """Daily mart rows (keyed by symbol text, no ids) of the given symbol-days."""
-    return marts.daily_rows(B.typed(scoped_raw(log, days)))
+    return marts.daily_rows(B.typed(keep_latest(scoped(log, days))))
 
 
-def merge_daily(stored: DataFrame, recomputed: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored daily rows with the affected (stored) symbol-days replaced by their recomputed rows."""
-    kept = stored.join(days, DAY_KEY, "left_anti")
-    return kept.unionByName(recomputed.select(*stored.columns))
+def merge_daily(stored: DataFrame, recomputed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Stored daily rows with those of the given symbol-days replaced by their recomputed rows."""
+    kept = stored.join(pairs, _same_day(stored, pairs, "currency_name", stored["datestamp"]), "left_anti")
+    return kept.unionByName(recomputed)

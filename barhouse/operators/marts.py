@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse import schemas as S
-from barhouse.functions.measures import date_pair_label, day_start, interval_label, micros, percent_change
+from barhouse.functions.measures import BAR_MINUTES, date_pair_label, day_start, interval_label, micros, percent_change
+from barhouse.operators.bars import typed
 from barhouse.operators.ordinal import global_ordinal
 
 NUMERIC = "numeric"
@@ -27,6 +28,20 @@ def _earliest_at_min(value: Column) -> Column:
 
 
 def daily_rows(bars: DataFrame, compare: str = NUMERIC, bar_minutes: int = 15) -> DataFrame:
+    """One row per (symbol, calendar day) of typed bars that have a time; see ``_summary``."""
+    return _summary(bars.where(F.col("date").isNotNull()), compare, bar_minutes)
+
+
+def daily_state(raw: DataFrame) -> DataFrame:
+    """Daily rows of raw_data with ``first``, the smallest (batch_id, index) among each day's bars.
+
+    Bars without a time have a row with a NULL datestamp, so that ``first`` covers all bars of a symbol
+    and symbols can be numbered from this table alone.
+    """
+    return _summary(typed(raw), NUMERIC, BAR_MINUTES, F.min(F.struct("batch_id", "index")).alias("first"))
+
+
+def _summary(bars: DataFrame, compare: str, bar_minutes: int, *more: Column) -> DataFrame:
     """One row per (symbol, calendar day) of typed bars, carrying cur_id when the bars have it.
 
     ``bars`` carries cur_id, cur_name, date and the measures as doubles; with
@@ -37,7 +52,7 @@ def daily_rows(bars: DataFrame, compare: str = NUMERIC, bar_minutes: int = 15) -
     """
     suffix = "_text" if compare == TEXT else ""
     ids = ["cur_id"] if "cur_id" in bars.columns else []
-    grouped = bars.where(F.col("date").isNotNull()).groupBy(
+    grouped = bars.groupBy(
         *ids, F.col("cur_name").alias("currency_name"), day_start("date").alias("datestamp")
     )
     daily = grouped.agg(
@@ -47,6 +62,7 @@ def daily_rows(bars: DataFrame, compare: str = NUMERIC, bar_minutes: int = 15) -
         _earliest_at_max(F.col("volume" + suffix)).alias("_t_volume"),
         _earliest_at_max(F.col("high" + suffix)).alias("_t_high"),
         _earliest_at_min(F.col("low" + suffix)).alias("_t_low"),
+        *more,
     )
     return daily.select(
         *ids,
@@ -59,6 +75,7 @@ def daily_rows(bars: DataFrame, compare: str = NUMERIC, bar_minutes: int = 15) -
         interval_label("_t_volume", bar_minutes).alias("max_value_time"),
         interval_label("_t_high", bar_minutes).alias("max_price_time"),
         interval_label("_t_low", bar_minutes).alias("min_price_time"),
+        *(["first"] if more else []),
     )
 
 

@@ -91,8 +91,10 @@ def batch_upsert_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed bar classed new, same or changed against the current raw history, counted per batch."""
-    incoming = loading.payload_bars(loading.decoded(tables.quote_payloads(spark, tables_dir)))
-    current = layers.raw_data(spark, tables_dir).where(has_key()).select(
+    incoming = materialize(loading.payload_bars(loading.decoded(tables.quote_payloads(spark, tables_dir))))
+    # Only bars that arrive again are compared, so the rest of the log is left out before it is deduplicated.
+    met = tables.bar_log(spark, tables_dir).join(incoming.select("currency", "date").distinct(), ["currency", "date"], "left_semi")
+    current = keep_latest(met).select(
         "currency", "date", F.struct(*S.MEASURES).alias("_old")
     )
     new_vals = F.struct(*S.MEASURES)
@@ -137,7 +139,7 @@ def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only symbol-days that receive a loaded bar can change, so both sides are
     computed for those days alone.
     """
-    new_rows = payload_rows(spark, tables_dir)
+    new_rows = materialize(payload_rows(spark, tables_dir))
     days = materialize(incremental.affected_days(new_rows))
     log = tables.bar_log(spark, tables_dir)
     before = incremental.daily_for(log, days).withColumn("_seen", F.lit(True))
@@ -157,10 +159,8 @@ def mart_full_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the daily mart over bar_log, load the landed payloads, then update only the
     symbol-days their bars touch; return the updated stored mart."""
     wh = layers.seeded_warehouse(spark, tables_dir)
-    wh.refresh_core()
-    wh.refresh_marts()
-    touched = wh.land(tables.quote_payloads(spark, tables_dir))
-    wh.update_marts(wh.batches(touched))
+    wh.build_marts()
+    wh.update_marts(wh.land(tables.quote_payloads(spark, tables_dir)))
     return wh.read("mart_full")
 
 

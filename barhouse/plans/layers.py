@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.operators import core, marts
+from barhouse.operators.bars import typed
 from barhouse.operators.dedup import keep_latest
 from barhouse.plans.payload_sql import COMBINED_LOG_CTE
 from barhouse.plans.warehouse import LAYER_SCHEMAS, Warehouse
@@ -60,8 +61,8 @@ def raw_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the raw log into a deduplicated snapshot and return the snapshot's rows."""
     wh = seeded_warehouse(spark, tables_dir)
-    path = wh.compact_raw()
-    return spark.read.schema(S.RAW_DATA).parquet(path).select(*S.RAW_DATA.fieldNames())
+    wh.compact_raw()
+    return wh.raw_data()
 
 
 # -- core layer ------------------------------------------------------------------
@@ -107,9 +108,9 @@ def mart_full_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_full_query(spark, tables_dir, marts.TEXT)
 
 
-def daily_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, bars = dimension_and_bars(spark, tables_dir)
-    return marts.daily_rows(bars)
+def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily mart's rows by symbol text, without ids, so that no dimension is built."""
+    return marts.daily_rows(typed(raw_data(spark, tables_dir)))
 
 
 def mart_last_two_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def mart_last_two_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every symbol-day's change from the symbol's previous observed day."""
-    return marts.day_over_day(daily_with_ids(spark, tables_dir))
+    return marts.day_over_day(daily(spark, tables_dir))
 
 
 # -- whole refresh -----------------------------------------------------------------

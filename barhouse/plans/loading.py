@@ -14,9 +14,20 @@ def decoded(payloads: DataFrame) -> DataFrame:
     return P.decode(payloads)
 
 
-def rejected(decoded_payloads: DataFrame) -> DataFrame:
-    """Quarantine rows (``schemas.QUARANTINE``) for payloads that cannot be loaded."""
-    return decoded_payloads.where(F.col("reason").isNotNull()).select(*S.QUARANTINE.fieldNames())
+def parsed(payloads: DataFrame) -> DataFrame:
+    """One row per series entry of a loadable payload, and one per rejected payload, from one pass over the bodies."""
+    rows = P.flatten_all(P.decode(payloads))
+    return rows.where(F.col("position").isNotNull() | F.col("reason").isNotNull())
+
+
+def rejected(parsed_rows: DataFrame) -> DataFrame:
+    """Quarantine rows (``schemas.QUARANTINE``) among ``parsed`` rows."""
+    return parsed_rows.where(F.col("reason").isNotNull()).select(*S.QUARANTINE.fieldNames())
+
+
+def accepted(parsed_rows: DataFrame) -> DataFrame:
+    """Flattened entries (``schemas.PAYLOAD_BARS``) among ``parsed`` rows."""
+    return parsed_rows.where(F.col("reason").isNull()).select(*S.PAYLOAD_BARS.fieldNames())
 
 
 def payload_bars(decoded_payloads: DataFrame) -> DataFrame:
@@ -26,11 +37,11 @@ def payload_bars(decoded_payloads: DataFrame) -> DataFrame:
 
 def raw_batches(decoded_payloads: DataFrame) -> DataFrame:
     """Raw log rows (``schemas.BAR_LOG``) for loadable payloads."""
-    return number_batches(payload_bars(decoded_payloads))
+    return number_batches(payload_bars(decoded_payloads)).select(*S.BAR_LOG.fieldNames())
 
 
 def number_batches(payload_rows: DataFrame) -> DataFrame:
-    """Raw log rows from flattened payload rows (``schemas.PAYLOAD_BARS``), numbered per batch.
+    """Raw log rows (``schemas.LANDED_BARS``) from flattened payload rows (``schemas.PAYLOAD_BARS``), numbered per batch.
 
     ``index`` counts a batch's rows from 0 by request_seq, then document order.  Rows logged twice (a
     replayed landing) collapse first.  A request starts where the earlier requests of its batch end,
@@ -43,4 +54,4 @@ def number_batches(payload_rows: DataFrame) -> DataFrame:
         .withColumn("_start", F.coalesce(F.sum("_entries").over(earlier), F.lit(0)))
     )
     numbered = unique.join(starts, ["batch_id", "request_seq"]).withColumn("index", F.col("_start") + F.col("position"))
-    return numbered.select(*S.BAR_LOG.fieldNames())
+    return numbered.select(*S.LANDED_BARS.fieldNames())

@@ -1,39 +1,45 @@
-"""The stored warehouse: a raw log of batches, a core layer and two marts.
+"""The stored warehouse: a raw history of batches, a core layer and two marts.
 
 Layout below a root folder on shared storage::
 
-    raw_log/batch_id=<b>/        appended batches; rewriting a batch replaces it
-    payload_log/batch_id=<b>/    flattened rows of landed payloads, before numbering
-    quarantine/batch_id=<b>/     payloads that could not be loaded, with the reason
-    core_currencies/<version>/   symbol dimension
-    core_facts/<version>/cur_id=<id>/   typed facts, one partition per symbol
+    raw_log/landing=<n>/day=<d>/       rows of the batches that a landing touched, each batch whole
+    landed_batches/landing=<n>/        ids of those batches
+    quarantine/landing=<n>/            payloads that could not be loaded, with the reason
+    raw_snapshot/<version>/day=<d>/    the deduplicated history, laid out by day
+    core_currencies/<version>/         symbol dimension
+    core_facts/<version>/cur_id=<id>/  typed facts, one partition per symbol
+    daily_state/<version>/             one row per symbol and day, from which the marts are made
     mart_full/<version>/, mart_delta/<version>/
-    _manifest/<seq>/             which version of each table is current
-
-Replaced tables are never overwritten in place: each write goes to a new
-version folder, and a manifest entry naming the new versions is written only
-after every table of the step is complete and checked.  Readers follow the
-latest manifest, so they never see a half-written table, and the dimension and
-facts always change together.  The raw log starts from read-only seed logs (the
-history already appended elsewhere) and grows by batches.
+    _manifest/<seq>/                   which landings exist and which version of each table is current
+
+Nothing is overwritten in place: each write goes to a new folder, and a manifest entry naming the new
+folders is written only after every table of the step is complete and checked.  Readers follow the newest
+entry, so they never see a half-written table, a batch that is landed again switches at once, and the
+dimension and facts always change together.  The history starts from read-only seed logs (rows already
+appended elsewhere) and grows by landings.
+
+A load costs what it brings.  The snapshot is kept per day, so a compaction rewrites only the days that
+landings since the last one touched, and an update of the marts reads only the days of the new bars.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
 from barhouse import schemas as S
 from barhouse.functions.measures import safe_view_name
 from barhouse.operators import core, incremental, marts
 from barhouse.operators.checks import assert_keys
 from barhouse.operators.dedup import keep_latest
-from barhouse.operators.sizing import WRITE_OPTIONS, materialize
+from barhouse.operators.sizing import WRITE_OPTIONS, discard, materialize
+from barhouse.operators.versions import version_history
 from barhouse.plans import loading
 from barhouse.session import configure, default_partitions
 
@@ -45,12 +51,31 @@ LAYER_SCHEMAS = {
     "mart_delta": S.MART_DELTA,
 }
 
-FILE_ROWS = 5_000_000  # of one batch in one file
+# Days rewritten on their own since the last whole snapshot, beyond which the next one is whole again.
+MOST_REWRITTEN_DAYS = 400
 
+_DAY = StructField("day", DateType())
+_LANDING = StructField("landing", StringType())
+_SNAPSHOT = StructType([*S.RAW_DATA, _DAY])
+_LANDED = StructType([*S.LANDED_BARS, _DAY, _LANDING])
+_BATCHES = StructType([StructField("batch_id", LongType()), _LANDING])
 _MANIFEST = StructType(
-    [StructField("seq", LongType()), StructField("tables", MapType(StringType(), StringType()))]
+    [StructField("seq", LongType()), StructField("tables", MapType(StringType(), StringType())), _LANDING]
 )
 
+Days = Iterable[dt.date | None]
+
+
+def _in_days(day: Column, days: Days) -> Column:
+    days = set(days)
+    dated = day.isin(sorted(d for d in days if d is not None))
+    return dated | day.isNull() if None in days else dated
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows with their calendar day, each day in few tasks and a large day in several."""
+    return rows.withColumn("day", F.to_date("date")).hint("rebalance", "day")
+
 
 class Warehouse:
     """A warehouse below ``root``; ``seed_logs`` are bar-log paths read as its oldest history."""
@@ -60,62 +85,61 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.seed_logs = list(seed_logs)
-        self._state: tuple[int, dict] | None = (0, {}) if new else None
+        self._state: tuple[int, dict, list] | None = (0, {}, []) if new else None
 
     # -- storage helpers ---------------------------------------------------
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log(self, name: str, schema: StructType) -> DataFrame | None:
-        """An append-only log of this warehouse, or None before its first write."""
-        if self.current_path(name) is None:
-            return None
-        return self._read(self._path(name), schema)
-
-    def _mark_logs(self, *names: str) -> None:
-        """Record in the manifest that these logs have been written to."""
-        new = {n: self._path(n) for n in names if self.current_path(n) is None}
-        if new:
-            self.publish(**new)
-
     def _read(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    def _read_landings(self, name: str, schema: StructType, landings: Sequence[str]) -> DataFrame:
+        """The given landings' part of a table, with ``landing`` as a column."""
+        paths = [f"{self._path(name)}/landing={n}" for n in landings]
+        return self.spark.read.schema(schema).option("basePath", self._path(name)).parquet(*paths)
+
     def _new_version(self, name: str) -> str:
         return f"{self._path(name)}/{uuid.uuid4().hex}"
 
     # -- manifest ------------------------------------------------------------
-    def _manifest(self) -> tuple[int, dict]:
+    def _manifest(self) -> tuple[int, dict, list]:
         # One writer per warehouse: after the first read the manifest is kept in
         # memory and updated by ``publish``.
         if self._state is None:
             self._state = self._read_manifest()
-        return self._state[0], dict(self._state[1])
+        return self._state[0], dict(self._state[1]), list(self._state[2])
 
-    def _read_manifest(self) -> tuple[int, dict]:
-        """The newest entry; only a missing manifest means a new warehouse, a damaged one is an error."""
+    def _read_manifest(self) -> tuple[int, dict, list]:
+        """The newest tables and all landings; only a missing manifest means a new warehouse, a damaged one is an error."""
         try:
             entries = self.spark.read.schema(_MANIFEST).option("mode", "FAILFAST").json(self._path("_manifest") + "/*")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0, {}
-        rows = entries.orderBy(F.col("seq").desc()).limit(1).collect()
-        if not rows:
-            return 0, {}
-        return rows[0]["seq"], dict(rows[0]["tables"])
-
-    def publish(self, **paths: str) -> None:
-        """Make the given table versions current, all at once."""
-        seq, tables = self._manifest()
+            return 0, {}, []
+        newest = entries.orderBy(F.col("seq").desc()).limit(1).collect()
+        if not newest:
+            return 0, {}, []
+        landings = entries.where(F.col("landing").isNotNull()).select("seq", "landing").orderBy("seq").collect()
+        return newest[0]["seq"], dict(newest[0]["tables"]), [tuple(r) for r in landings]
+
+    def publish(self, landing: str | None = None, drop: Iterable[str] = (), **paths: str) -> None:
+        """Make the given table versions (and a landing) current, and forget the tables in ``drop``, all at once."""
+        seq, tables, landings = self._manifest()
+        for name in drop:
+            del tables[name]
         tables.update(paths)
-        entry = self.spark.createDataFrame([(seq + 1, tables)], _MANIFEST)
+        entry = self.spark.createDataFrame([(seq + 1, tables, landing)], _MANIFEST)
         entry.coalesce(1).write.mode("errorifexists").json(f"{self._path('_manifest')}/{seq + 1:012d}")
-        self._state = (seq + 1, tables)
+        self._state = (seq + 1, tables, landings + [(seq + 1, landing)] if landing else landings)
 
     def current_path(self, name: str) -> str | None:
         return self._manifest()[1].get(name)
 
+    def _landings(self, after: int = 0) -> list[str]:
+        return [name for seq, name in self._manifest()[2] if seq > after]
+
     def read(self, name: str) -> DataFrame:
         """A published layer, read with its declared schema."""
         if name == "raw_data":
@@ -123,105 +147,175 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             raise LookupError(f"{name} has not been published in {self.root}")
-        return self._read(path, LAYER_SCHEMAS[name])
+        return self._read(path, S.BAR_VERSIONS if name == "bar_versions" else LAYER_SCHEMAS[name])
 
     # -- raw layer -----------------------------------------------------------
+    def _landed(self, landings: Sequence[str], days: Days | None = None) -> DataFrame:
+        """Rows of the given landings, without batches that a later one replaced."""
+        rows = self._read_landings("raw_log", _LANDED, landings)
+        if days is not None:
+            rows = rows.where(_in_days(F.col("day"), days))
+        replaced = self.current_path("replaced_batches")
+        return rows if replaced is None else rows.join(self._read(replaced, _BATCHES), ["batch_id", "landing"], "left_anti")
+
+    def _seeded(self, days: Days | None = None) -> DataFrame:
+        """Rows of the seed logs; ``days`` reach their files as a range of bar times."""
+        rows = self.spark.createDataFrame([], S.BAR_LOG) if not self.seed_logs else None
+        for seed in self.seed_logs:
+            more = self._read(seed, S.BAR_LOG)
+            rows = more if rows is None else rows.unionByName(more)
+        if days is None:
+            return rows
+        dates = sorted({d for d in days if d is not None})
+        span = F.lit(False)
+        if dates:
+            span = F.col("date").between(*(F.lit(dt.datetime.combine(d, t)).cast("timestamp_ntz") for d, t in ((dates[0], dt.time.min), (dates[-1], dt.time.max))))
+        if None in set(days):
+            span = span | F.col("date").isNull()
+        return rows.where(span & _in_days(F.to_date("date"), days))
+
+    def _history(self, days: Days | None = None, undone: str | None = None) -> DataFrame:
+        """Every appended row (of ``days``), without batches undone so far (or those listed at ``undone``)."""
+        rows, landings = self._seeded(days), self._landings()
+        if landings:
+            landed = self._landed(landings, days).select(*S.BAR_LOG.fieldNames())
+            rows = rows.unionByName(landed) if self.seed_logs else landed
+        undone = undone or self.current_path("undone_batches")
+        return rows if undone is None else rows.join(self.spark.read.schema("batch_id long").parquet(undone), "batch_id", "left_anti")
+
     def raw_log(self) -> DataFrame:
         """Every appended row: the seed logs followed by this warehouse's own batches."""
-        logs = [self._read(seed, S.BAR_LOG) for seed in self.seed_logs]
-        own = self._log("raw_log", S.BAR_LOG)
-        if own is not None:
-            logs.append(own)
-        if not logs:
-            return self.spark.createDataFrame([], S.BAR_LOG)
-        log = logs[0]
-        for more in logs[1:]:
-            log = log.unionByName(more)
-        return log
-
-    def raw_data(self) -> DataFrame:
-        """The deduplicated raw table: the latest version of every bar.
-
-        With a snapshot, batches written after it (whatever their ids) are taken whole from the log
-        and everything else from the snapshot.
+        return self._history()
+
+    def _snapshot(self, days: Days | None = None) -> DataFrame:
+        """The stored deduplicated history; days rewritten since the last whole snapshot come from folders of their own."""
+        tables = self._manifest()[1]
+        rewritten: dict[str, set] = {}
+        for name, path in tables.items():
+            if name.startswith("raw_day:"):
+                day = name.removeprefix("raw_day:")
+                rewritten.setdefault(path, set()).add(dt.date.fromisoformat(day) if day else None)
+        moved = set().union(*rewritten.values())
+        rows = self._read(tables["raw_snapshot"], _SNAPSHOT)
+        rows = rows.where(~F.coalesce(_in_days(F.col("day"), moved), F.lit(False))) if moved else rows
+        rows = rows if days is None else rows.where(_in_days(F.col("day"), days))
+        for path, own in rewritten.items():
+            own = own if days is None else own & set(days)
+            if own:
+                rows = rows.unionByName(self._read(path, _SNAPSHOT).where(_in_days(F.col("day"), own)))
+        return rows
+
+    def raw_data(self, days: Days | None = None) -> DataFrame:
+        """The deduplicated raw table, the latest version of every bar; with ``days`` only bars of those (None: no time).
+
+        With a snapshot, only batches landed after it are read from the log, whatever their ids.
         """
-        snapshot = self.current_path("raw_snapshot")
-        if snapshot is None:
-            return keep_latest(self.raw_log())
-        base = self._read(snapshot, S.BAR_LOG)
-        written = self.spark.read.schema("batch_id long").parquet(self.current_path("raw_snapshot_later")).distinct()
-        later = self.raw_log().join(written, "batch_id", "left_semi")
-        return keep_latest(base.join(written, "batch_id", "left_anti").unionByName(later))
-
-    def _append(self, rows: DataFrame, batches: DataFrame) -> None:
-        """Replace the raw-log partitions of ``batches`` by ``rows``, each written by few tasks."""
-        later = self.current_path("raw_snapshot_later")
-        if later is not None:  # noted first: a batch noted without need is only read from the log
-            batches.write.options(**WRITE_OPTIONS).mode("append").parquet(later)
-        (
-            rows.select(*S.BAR_LOG.fieldNames())
-            .repartition("batch_id", F.floor(F.col("index") / FILE_ROWS))
-            .write.options(**WRITE_OPTIONS).mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self._path("raw_log"))
-        )
+        days = None if days is None else set(days)
+        if self.current_path("raw_snapshot") is None:
+            return keep_latest(self._history(days))
+        base = self._snapshot(days).select(*S.RAW_DATA.fieldNames())
+        later = self._landings(after=int(self.current_path("raw_snapshot_seq")))
+        if not later:
+            return base
+        # A batch that is landed again is whole there, so none of its older rows count.
+        base = base.join(self._read_landings("landed_batches", _BATCHES, later), "batch_id", "left_anti")
+        rows = self._landed(later, days).select(*S.RAW_DATA.fieldNames())
+        undone = self.current_path("undone_batches")
+        if undone is not None:
+            rows = rows.join(self.spark.read.schema("batch_id long").parquet(undone), "batch_id", "left_anti")
+        return keep_latest(base.unionByName(rows))
 
     def quarantined(self) -> DataFrame:
         """Payloads rejected so far, once each even if their landing was replayed."""
-        log = self._log("quarantine", S.QUARANTINE)
-        if log is None:
+        if not self._landings():
             return self.spark.createDataFrame([], S.QUARANTINE)
-        return log.dropDuplicates(["request_seq"])
+        rows = self._read_landings("quarantine", StructType([*S.QUARANTINE, _LANDING]), self._landings())
+        return rows.select(*S.QUARANTINE.fieldNames()).dropDuplicates(["request_seq"])
 
     def land(self, payloads: DataFrame) -> DataFrame:
-        """Load landed payloads; return the ``batch_id`` rows of the batches that were rewritten.
-
-        Bad payloads are appended to the quarantine and the flattened rows of good
-        ones to the payload log.  Every batch touched is then renumbered in full
-        from the payload log and its raw-log partition replaced, so a batch whose
-        payloads arrive in several parts ends up exactly as if it came at once,
-        and landing the same payloads again changes nothing.  The JSON is parsed
-        by each of the two writes rather than stored parsed, which would be larger
-        than the bodies themselves.
+        """Load landed payloads; return the raw rows of the batches they belong to.
+
+        Every body is parsed once.  Bad payloads go to the quarantine.  A batch whose payloads arrive in
+        several landings is numbered in full again and replaces its earlier rows, so it ends up exactly as if
+        it came at once, and landing the same payloads again changes nothing.
+        """
+        landing = f"{self._manifest()[0] + 1:012d}-{uuid.uuid4().hex[:12]}"
+        parsed = materialize(loading.parsed(payloads))
+        loading.rejected(parsed).write.options(**WRITE_OPTIONS).parquet(f"{self._path('quarantine')}/landing={landing}")
+        bars, changes = loading.accepted(parsed), {}
+        bars.select("batch_id").distinct().coalesce(1).write.parquet(f"{self._path('landed_batches')}/landing={landing}")
+        if self._landings():
+            touched = self._read_landings("landed_batches", _BATCHES, [landing]).select("batch_id")
+            met = self._read_landings("landed_batches", _BATCHES, self._landings()).join(touched, "batch_id", "left_semi")
+            earlier = [r["landing"] for r in met.select("landing").distinct().collect()]
+            if earlier:
+                bars = bars.unionByName(self._landed(earlier).join(touched, "batch_id", "left_semi").select(*S.PAYLOAD_BARS.fieldNames()))
+                old, changes["replaced_batches"] = self.current_path("replaced_batches"), self._new_version("replaced_batches")
+                met = met if old is None else met.unionByName(self._read(old, _BATCHES)).distinct()
+                met.coalesce(1).write.parquet(changes["replaced_batches"])
+        numbered = _by_day(loading.number_batches(bars))
+        numbered.write.options(**WRITE_OPTIONS).partitionBy("day").parquet(f"{self._path('raw_log')}/landing={landing}")
+        self.publish(landing=landing, **changes)
+        discard(parsed)
+        return self._read_landings("raw_log", _LANDED, [landing]).select(*S.BAR_LOG.fieldNames())
+
+    def _write_days(self, rows: DataFrame, days: Days) -> dict[str, str]:
+        """Store the history of ``days`` in a new folder; return what to publish."""
+        path = self._new_version("raw_snapshot")
+        _by_day(rows).write.options(**WRITE_OPTIONS).partitionBy("day").parquet(path)
+        return {f"raw_day:{day or ''}": path for day in days}
+
+    def compact_raw(self) -> None:
+        """Bring the snapshot up to date: later reads start from it and leave the log before it alone.
+
+        The first snapshot is whole; after that only days that landings since the last one touched are written again.
         """
-        decoded = loading.decoded(payloads)
-        loading.rejected(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
-            self._path("quarantine")
-        )
-        loading.payload_bars(decoded).write.options(**WRITE_OPTIONS).mode("append").partitionBy("batch_id").parquet(
-            self._path("payload_log")
-        )
-        touched = materialize(payloads.select("batch_id").distinct())
-        logged = self._read(self._path("payload_log"), S.PAYLOAD_BARS).join(touched, "batch_id", "left_semi")
-        self._append(loading.number_batches(logged), touched)
-        self._mark_logs("quarantine", "payload_log", "raw_log")
-        return touched
-
-    def batches(self, touched: DataFrame) -> DataFrame:
-        """The raw-log rows of the batches that ``land`` returned."""
-        own = self._log("raw_log", S.BAR_LOG)
-        if own is None:
-            return self.spark.createDataFrame([], S.BAR_LOG)
-        return own.join(touched, "batch_id", "left_semi")
-
-    def compact_raw(self) -> str:
-        """Write the deduplicated raw table as a new snapshot, then switch readers to it.
-
-        The snapshot goes to a new folder and is published only once complete;
-        later reads, the next compaction included, start from it plus the batches written after it.
+        seq, tables, _ = self._manifest()
+        rewritten = [name for name in tables if name.startswith("raw_day:")]
+        if "raw_snapshot" in tables and len(rewritten) <= MOST_REWRITTEN_DAYS:
+            later = self._landings(after=int(tables["raw_snapshot_seq"]))
+            if later:
+                days = self._days_of(self._read_landings("raw_log", _LANDED, later).select("day"))
+                self.publish(raw_snapshot_seq=str(seq), **self._write_days(self.raw_data(days), days))
+            return
+        path = self._new_version("raw_snapshot")
+        _by_day(self.raw_data()).write.options(**WRITE_OPTIONS).partitionBy("day").parquet(path)
+        self.publish(drop=rewritten, raw_snapshot=path, raw_snapshot_seq=str(seq))
+
+    @staticmethod
+    def _days_of(rows: DataFrame) -> set[dt.date | None]:
+        """The distinct values of ``day``: as many as the calendar has, however long the table."""
+        return {r["day"] for r in rows.select("day").distinct().collect()}
+
+    def undo(self, batches: DataFrame) -> DataFrame:
+        """Take every row of ``batches`` (batch_id) out of the history; return the rows that left.
+
+        Where such a row had replaced an earlier version of a bar, that version counts again.  The ids stay
+        undone whatever is landed later; a corrected load needs a batch id of its own.
         """
-        path, later = self._new_version("raw_snapshot"), self._new_version("raw_snapshot_later")
-        self.raw_data().write.parquet(path)
-        self.spark.createDataFrame([], "batch_id long").write.parquet(later)
-        self.publish(raw_snapshot=path, raw_snapshot_later=later)
-        return path
+        ids = batches.select(F.col("batch_id").cast("long").alias("batch_id")).where(F.col("batch_id").isNotNull()).distinct()
+        gone = materialize(self.raw_log().join(ids, "batch_id", "left_semi"))
+        before, path = self.current_path("undone_batches"), self._new_version("undone_batches")
+        every = ids if before is None else ids.unionByName(self.spark.read.schema("batch_id long").parquet(before)).distinct()
+        every.coalesce(1).write.parquet(path)
+        days = self._days_of(gone.select(F.to_date("date").alias("day")))
+        changes = {}
+        if days and self.current_path("raw_snapshot") is not None:
+            changes = self._write_days(keep_latest(self._history(days, undone=path)), days)
+        self.publish(undone_batches=path, **changes)
+        return gone
+
+    def refresh_versions(self) -> None:
+        """Rebuild and publish the table of all versions that bars have had (``bar_versions``)."""
+        path = self._new_version("bar_versions")
+        version_history(self.raw_log()).write.options(**WRITE_OPTIONS).parquet(path)
+        self.publish(bar_versions=path)
 
     def schema_matches(self, name: str) -> bool:
         """Whether a stored layer's own columns have the declared names and types, in order."""
         path = self.current_path("raw_snapshot" if name == "raw_data" else name)
         # A partition column's values are folder names, so the files declare no type for it.
-        foldered = "cur_id" if name == "core_facts" else None
+        foldered = {"core_facts": "cur_id", "raw_data": "day"}.get(name)
         stored = [(f.name, f.dataType) for f in self.spark.read.parquet(path).schema if f.name != foldered]
         return stored == [(f.name, f.dataType) for f in LAYER_SCHEMAS[name] if f.name != foldered]
 
@@ -245,7 +339,8 @@ class Warehouse:
     # -- core layer ------------------------------------------------------------
     def refresh_core(self) -> None:
         """Rebuild the dimension and facts from raw_data; publish both only if the key checks pass."""
-        raw = materialize(self.raw_data())
+        self.compact_raw()
+        raw = self.raw_data()
         dim_path = self._new_version("core_currencies")
         core.symbol_dimension(raw).write.options(**WRITE_OPTIONS).parquet(dim_path)
         dim = self._read(dim_path, S.CORE_CURRENCIES)
@@ -260,44 +355,46 @@ class Warehouse:
         self.publish(core_currencies=dim_path, core_facts=facts_path)
 
     # -- marts -------------------------------------------------------------------
-    def _write_marts(self, daily: DataFrame) -> None:
-        """Write both marts from daily rows that carry cur_id, then publish them together."""
-        daily = materialize(daily)
-        full_path = self._new_version("mart_full")
-        delta_path = self._new_version("mart_delta")
+    def _write_marts(self, state: DataFrame) -> None:
+        """Store the daily state, make both marts from it, and publish all three together.
+
+        Symbols are numbered by the first positions that the state carries, one row per symbol and day, so no
+        bar is read for it.
+        """
+        state_path, full_path, delta_path = (self._new_version(n) for n in ("daily_state", "mart_full", "mart_delta"))
+        state.write.options(**WRITE_OPTIONS).parquet(state_path)
+        stored = self.spark.read.parquet(state_path)
+        dim = core.number_symbols(stored.groupBy(F.col("currency_name").alias("currency")).agg(F.min("first").alias("first")))
+        dated = stored.where(F.col("datestamp").isNotNull()).drop("first")
+        daily = materialize(dated.join(dim.withColumnRenamed("cur_name", "currency_name"), "currency_name"))
         marts.with_mart_index(daily).select(*S.MART_FULL.fieldNames()).write.options(**WRITE_OPTIONS).parquet(full_path)
         marts.mart_delta(daily).write.options(**WRITE_OPTIONS).parquet(delta_path)
-        self.publish(mart_full=full_path, mart_delta=delta_path)
+        self.publish(daily_state=state_path, mart_full=full_path, mart_delta=delta_path)
+        discard(daily)
 
-    def refresh_marts(self) -> None:
-        """Rebuild both marts from the published facts."""
-        self._write_marts(marts.daily_rows(self.read("core_facts")))
+    def build_marts(self) -> None:
+        """Rebuild both marts straight from raw_data, without the core layer."""
+        self.compact_raw()
+        self._write_marts(marts.daily_state(self.raw_data()))
 
-    def update_marts(self, new_rows: DataFrame) -> None:
-        """Bring both marts up to date after ``new_rows`` reached the raw log.
+    def update_marts(self, changed: DataFrame) -> None:
+        """Bring both marts up to date after the raw rows ``changed`` were landed or undone.
 
-        Only symbol-days holding a new bar are recomputed and merged into the
-        stored daily mart.  Symbol ids follow first appearance over the whole raw
-        table, so they are renumbered, and the index is reassigned from them.
+        Only symbol-days that hold a changed bar are computed again, from the days' own part of the history.
         """
-        if self.current_path("mart_full") is None:
+        path = self.current_path("daily_state")
+        if path is None:
             self.build_marts()
             return
-        days = materialize(incremental.affected_days(new_rows))
-        stored = self.read("mart_full").drop("index")
-        merged = incremental.merge_daily(stored, incremental.daily_for(self.raw_log(), days), days)
-        dim = core.symbol_dimension(self.raw_data()).withColumnRenamed("cur_name", "currency_name")
-        self._write_marts(merged.join(dim, "currency_name"))
-
-    def build_marts(self) -> None:
-        """Rebuild both marts straight from raw_data, without storing the core layer."""
-        raw = materialize(self.raw_data())
-        dim = core.symbol_dimension(raw)
-        self._write_marts(marts.daily_rows(core.typed_bars(raw, dim)))
+        pairs = materialize(incremental.affected_days(changed))
+        days = self._days_of(pairs.select(F.to_date("datestamp").alias("day")))
+        again = marts.daily_state(incremental.scoped(self.raw_data(days), pairs))
+        self._write_marts(incremental.merge_daily(self.spark.read.parquet(path), again, pairs))
+        discard(pairs)
 
     def refresh(self, payloads: DataFrame | None = None) -> None:
         """Load landed payloads (if any), then rebuild core and both marts."""
         if payloads is not None:
             self.land(payloads)
         self.refresh_core()
-        self.refresh_marts()
+        self.build_marts()

@@ -97,6 +97,16 @@ MART_DELTA = _schema(
     ("difference", DoubleType()),
 )
 
+# Every version of every bar, with the batches that opened it and the next one.
+BAR_VERSIONS = _schema(
+    ("currency", StringType()),
+    ("date", TimestampNTZType()),
+    ("version", LongType()),
+    *[(m, StringType()) for m in MEASURES],
+    ("valid_from", LongType()),
+    ("valid_to", LongType()),
+)
+
 # Flattened payload rows before they are numbered into a raw batch.
 PAYLOAD_BARS = _schema(
     ("request_seq", LongType()),
@@ -107,6 +117,9 @@ PAYLOAD_BARS = _schema(
     *[(m, StringType()) for m in MEASURES],
 )
 
+# Numbered rows of the raw log, which still know their place in the landed payloads.
+LANDED_BARS = StructType([*BAR_LOG, PAYLOAD_BARS["request_seq"], PAYLOAD_BARS["position"]])
+
 QUARANTINE = _schema(
     ("request_seq", LongType()),
     ("batch_id", LongType()),
@@ -116,16 +129,23 @@ QUARANTINE = _schema(
     ("body", StringType()),
 )
 
-# The feed's JSON document.  Series entries are read as JSON text and parsed one by one,
-# so one malformed entry does not hide the others.
+# The feed's JSON document.
 SERIES_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 SERIES_KEY = "Time Series (15min)"
 META_KEY = "Meta Data"
 SYMBOL_KEY = "2. Symbol"
 
-PAYLOAD_JSON = StructType(
-    [
-        StructField(META_KEY, MapType(StringType(), StringType()), True),
-        StructField(SERIES_KEY, MapType(StringType(), StringType()), True),
-    ]
-)
+
+def _document(entry):
+    return StructType(
+        [
+            StructField(META_KEY, MapType(StringType(), StringType()), True),
+            StructField(SERIES_KEY, MapType(StringType(), entry), True),
+        ]
+    )
+
+
+PAYLOAD_JSON = _document(_schema(*[(f, StringType()) for f in SERIES_FIELDS]))
+
+# The same with entries of any kind, to tell a malformed series from a missing one.
+LOOSE_PAYLOAD_JSON = _document(StringType())

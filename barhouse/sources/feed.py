@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.operators.ordinal import global_ordinal
-from barhouse.operators.sizing import materialize
+from barhouse.operators.sizing import discard, materialize
+from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.watch import active_entries
 
 # Query parameters of the feed's intraday request.
 FUNCTION = "TIME_SERIES_INTRADAY"
@@ -120,3 +122,14 @@ def fetch_quotes(plan: DataFrame, transport) -> DataFrame:
 
     ordered = plan.repartition("shard_id").sortWithinPartitions("shard_id", "rn")
     return materialize(ordered.mapInPandas(fetch, S.QUOTE_PAYLOADS))
+
+
+def load_watchlist(wh: Warehouse, watchlist: DataFrame, at: dt.datetime, transport, batch_id: int, first_request_seq: int = 0) -> None:
+    """One whole run: request every symbol listed at ``at``, land and load the responses, refresh core and marts.
+
+    Shards are requested side by side, the entries of a shard in order, each once.  The stored responses
+    are discarded once they are loaded; rejected ones stay in the warehouse's quarantine.
+    """
+    responses = fetch_quotes(request_plan(active_entries(watchlist, at), batch_id, first_request_seq), transport)
+    wh.refresh(responses)
+    discard(responses)

@@ -53,9 +53,9 @@ def run_ingest(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        touched = wh.land(batch)
-        if after_landing is not None and not touched.isEmpty():
-            after_landing(wh, touched)
+        landed = wh.land(batch)
+        if after_landing is not None and not landed.isEmpty():
+            after_landing(wh, landed)
 
     writer = payloads.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if until_caught_up:
@@ -68,14 +68,14 @@ def run_ingest(
 # -- per-micro-batch refresh steps -----------------------------------------------------
 
 
-def refresh_core(wh: Warehouse, touched: DataFrame) -> None:
+def refresh_core(wh: Warehouse, landed: DataFrame) -> None:
     """Rebuild and republish the dimension and facts together."""
     wh.refresh_core()
 
 
-def update_marts(wh: Warehouse, touched: DataFrame) -> None:
-    """Recompute the symbol-days the touched batches hold and republish both marts."""
-    wh.update_marts(wh.batches(touched))
+def update_marts(wh: Warehouse, landed: DataFrame) -> None:
+    """Recompute the symbol-days the landed batches hold and republish both marts."""
+    wh.update_marts(landed)
 
 
 def latest_of(rows: DataFrame) -> DataFrame:
@@ -98,14 +98,14 @@ def latest_view(state: DataFrame) -> DataFrame:
     return state.select("currency", "_v.date", *[f"_v.{m}" for m in S.MEASURES], "_v.batch_id")
 
 
-def update_latest(wh: Warehouse, touched: DataFrame) -> None:
-    """Merge the touched batches into the stored last-price state and publish it."""
+def update_latest(wh: Warehouse, landed: DataFrame) -> None:
+    """Merge the landed batches into the stored last-price state and publish it."""
     path = wh.current_path("latest_state")
     if path is None:
         state = latest_of(wh.raw_log())
     else:
         previous = wh.spark.read.parquet(path)
-        fresh = latest_of(wh.batches(touched))
+        fresh = latest_of(landed)
         state = previous.unionByName(fresh).groupBy("currency").agg(F.max("_v").alias("_v"))
     new_path = wh._new_version("latest_state")
     state.write.parquet(new_path)

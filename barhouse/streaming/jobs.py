@@ -22,9 +22,13 @@ def _as_stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def _streamed(spark: SparkSession, tables_dir: str, step=None) -> Warehouse:
+# Landed files merged at once, so that a backlog needs few micro-batches.
+FILES_PER_TRIGGER = 1000
+
+
+def _streamed(spark: SparkSession, tables_dir: str, step=None, files_per_trigger: int = FILES_PER_TRIGGER) -> Warehouse:
     wh = layers.seeded_warehouse(spark, tables_dir, "stream")
-    payloads = ingest.payload_stream(spark, _as_stream_path(tables_dir, "quote_payloads"), files_per_trigger=1)
+    payloads = ingest.payload_stream(spark, _as_stream_path(tables_dir, "quote_payloads"), files_per_trigger)
     ingest.run_ingest(wh, payloads, f"{wh.root}/_checkpoints/payloads", after_landing=step)
     return wh
 
@@ -68,7 +72,7 @@ def latest_bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_latest_run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shard's most recent run and its open failures, from a stream of run records."""
     wh = Warehouse(spark, fresh_dir(spark, "runs"), new=True)
-    runs = ingest.table_stream(spark, _as_stream_path(tables_dir, "load_runs"), S.LOAD_RUNS, files_per_trigger=1)
+    runs = ingest.table_stream(spark, _as_stream_path(tables_dir, "load_runs"), S.LOAD_RUNS, FILES_PER_TRIGGER)
     runs_board.run_board(wh, runs, f"{wh.root}/_checkpoints/runs")
     return runs_board.read_board(spark, wh)
 

@@ -67,9 +67,9 @@ def test_incremental_mart_equals_rebuild(spark, small_dir):
 
 def test_snapshot_compaction_is_stable(spark, small_dir):
     wh = layers.seeded_warehouse(spark, small_dir)
-    first = wh.compact_raw()
-    again = wh.compact_raw()
-    def read(path):
-        return spark.read.schema(S.RAW_DATA).parquet(path)
-
-    assert rows_of(read(first)) == rows_of(read(again)) == rows_of(layers.raw_latest_bars(spark, small_dir))
+    latest = rows_of(layers.raw_latest_bars(spark, small_dir))
+    wh.compact_raw()
+    assert rows_of(wh.raw_data()) == latest
+    wh.compact_raw()
+    assert rows_of(wh.raw_data()) == latest
+    assert rows_of(wh._snapshot().select(*S.RAW_DATA.fieldNames())) == latest

@@ -62,7 +62,7 @@ def test_late_batches_count_after_a_compaction(spark, scratch):
     late.build_marts()
     late.compact_raw()
     for part in parts[1:]:
-        late.update_marts(late.batches(late.land(payloads(spark, part))))
+        late.update_marts(late.land(payloads(spark, part)))
     for name in ("raw_data", "mart_full", "mart_delta"):
         assert rows_of(late.read(name)) == rows_of(fresh.read(name))
     late.compact_raw()
