@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from barhouse.operators.symbols import repair_symbols
 from barhouse.plans import layers
 from barhouse.sources import tables
 
+ARCHIVE_BEFORE = "2025-04-01 00:00:00"
+
 
 def latest_loads(runs: DataFrame) -> DataFrame:
     """Each shard's latest batch that was loaded."""
@@ -44,6 +47,14 @@ def raw_symbol_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "index", "date", "currency", "received_as", "open", "high", "low", "close", "volume")
 
 
+def raw_history_archive(spark: SparkSession, tables_dir: str, before: str = ARCHIVE_BEFORE) -> DataFrame:
+    """Archive the bars from before a time, then load the landed payloads; return the archive as the load left it."""
+    wh = layers.seeded_warehouse(spark, tables_dir)
+    wh.archive(dt.datetime.fromisoformat(before))
+    wh.land(tables.quote_payloads(spark, tables_dir))
+    return wh.archived()
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 UNDO_LOADS_SQL = f"""WITH undone AS (SELECT max(batch_id) AS batch_id FROM load_runs WHERE status = 'loaded' GROUP BY shard_id),
@@ -71,3 +82,6 @@ SELECT * FROM repaired WHERE currency IS NULL OR "date" IS NULL
 UNION ALL
 (SELECT * FROM repaired WHERE currency IS NOT NULL AND "date" IS NOT NULL
  QUALIFY row_number() OVER (PARTITION BY currency, "date" ORDER BY batch_id DESC, "index" DESC) = 1)"""
+
+RAW_HISTORY_ARCHIVE_SQL = layers.combined_sql(
+    f"""SELECT * FROM raw_data WHERE currency IS NOT NULL AND "date" < TIMESTAMP '{ARCHIVE_BEFORE}'""")

@@ -6,6 +6,7 @@ Layout below a root folder on shared storage::
     landed_batches/landing=<n>/        ids of those batches
     quarantine/landing=<n>/            payloads that could not be loaded, with the reason
     raw_snapshot/<version>/day=<d>/    the deduplicated history, laid out by day
+    raw_archive/<version>/day=<d>/     the latest versions of old bars that have left the history
     core_currencies/<version>/         symbol dimension
     core_facts/<version>/cur_id=<id>/  typed facts, one partition per symbol
     daily_state/<version>/             one row per symbol and day, from which the marts are made
@@ -37,7 +38,7 @@ from barhouse import schemas as S
 from barhouse.functions.measures import safe_view_name
 from barhouse.operators import core, incremental, marts
 from barhouse.operators.checks import assert_keys
-from barhouse.operators.dedup import keep_latest
+from barhouse.operators.dedup import has_key, keep_latest
 from barhouse.operators.sizing import WRITE_OPTIONS, discard, materialize
 from barhouse.operators.versions import version_history
 from barhouse.plans import loading
@@ -174,18 +175,26 @@ class Warehouse:
             span = span | F.col("date").isNull()
         return rows.where(span & _in_days(F.to_date("date"), days))
 
+    def _without_undone(self, rows: DataFrame, undone: str | None = None) -> DataFrame:
+        undone = undone or self.current_path("undone_batches")
+        return rows if undone is None else rows.join(self.spark.read.schema("batch_id long").parquet(undone), "batch_id", "left_anti")
+
+    def _is_archived(self) -> Column:
+        """Whether a row belongs to the archive: a complete key and a time before the archive's end."""
+        end = self.current_path("archived_before")
+        return F.lit(False) if end is None else F.coalesce(has_key() & (F.col("date") < F.lit(end).cast("timestamp_ntz")), F.lit(False))
+
     def _history(self, days: Days | None = None, undone: str | None = None) -> DataFrame:
-        """Every appended row (of ``days``), without batches undone so far (or those listed at ``undone``)."""
+        """Every appended row (of ``days``), archived ones included, without batches undone so far (or those listed at ``undone``)."""
         rows, landings = self._seeded(days), self._landings()
         if landings:
             landed = self._landed(landings, days).select(*S.BAR_LOG.fieldNames())
             rows = rows.unionByName(landed) if self.seed_logs else landed
-        undone = undone or self.current_path("undone_batches")
-        return rows if undone is None else rows.join(self.spark.read.schema("batch_id long").parquet(undone), "batch_id", "left_anti")
+        return self._without_undone(rows, undone)
 
     def raw_log(self) -> DataFrame:
-        """Every appended row: the seed logs followed by this warehouse's own batches."""
-        return self._history()
+        """Every appended row that is not archived: the seed logs followed by this warehouse's own batches."""
+        return self._history().where(~self._is_archived())
 
     def _snapshot(self, days: Days | None = None) -> DataFrame:
         """The stored deduplicated history; days rewritten since the last whole snapshot come from folders of their own."""
@@ -212,18 +221,51 @@ class Warehouse:
         """
         days = None if days is None else set(days)
         if self.current_path("raw_snapshot") is None:
-            return keep_latest(self._history(days))
-        base = self._snapshot(days).select(*S.RAW_DATA.fieldNames())
-        later = self._landings(after=int(self.current_path("raw_snapshot_seq")))
+            return keep_latest(self._history(days).where(~self._is_archived()))
+        return self._brought_up_to_date(self._snapshot(days), "raw_snapshot_seq", ~self._is_archived(), days)
+
+    def _brought_up_to_date(self, stored: DataFrame, seq: str, wanted: Column, days: Days | None) -> DataFrame:
+        """A stored deduplicated table with the ``wanted`` rows of the landings after its manifest entry."""
+        base = stored.select(*S.RAW_DATA.fieldNames())
+        later = self._landings(after=int(self.current_path(seq)))
         if not later:
             return base
         # A batch that is landed again is whole there, so none of its older rows count.
         base = base.join(self._read_landings("landed_batches", _BATCHES, later), "batch_id", "left_anti")
-        rows = self._landed(later, days).select(*S.RAW_DATA.fieldNames())
-        undone = self.current_path("undone_batches")
-        if undone is not None:
-            rows = rows.join(self.spark.read.schema("batch_id long").parquet(undone), "batch_id", "left_anti")
-        return keep_latest(base.unionByName(rows))
+        rows = self._landed(later, days).select(*S.RAW_DATA.fieldNames()).where(wanted)
+        return keep_latest(base.unionByName(self._without_undone(rows)))
+
+    def archived(self, days: Days | None = None) -> DataFrame:
+        """The latest version of every archived bar; versions that arrive late revise it."""
+        path = self.current_path("raw_archive")
+        if path is None:
+            return self.spark.createDataFrame([], S.RAW_DATA)
+        stored = self._read(path, _SNAPSHOT)
+        stored = stored if days is None else stored.where(_in_days(F.col("day"), days))
+        return self._brought_up_to_date(stored, "raw_archive_seq", self._is_archived(), days)
+
+    def all_bars(self, days: Days | None = None) -> DataFrame:
+        """The deduplicated history together with the archive, from which core and marts are made."""
+        raw = self.raw_data(days)
+        return raw if self.current_path("raw_archive") is None else raw.unionByName(self.archived(days))
+
+    def archive(self, before: dt.datetime) -> None:
+        """Move every bar from before a time out of the history; the archive keeps its latest version.
+
+        Rows without a symbol or a time stay.  The archive is complete before readers lose the bars, and
+        archiving up to an earlier time again changes nothing.
+        """
+        end = self.current_path("archived_before")
+        if end is not None and before <= dt.datetime.fromisoformat(end):
+            return
+        old = has_key() & (F.col("date") < F.lit(before).cast("timestamp_ntz"))
+        old = F.coalesce(old, F.lit(False))
+        raw = self.raw_data()
+        moved = self._stored_by_day("raw_archive", raw.where(old).unionByName(self.archived()))
+        rest = self._stored_by_day("raw_snapshot", raw.where(~old))
+        seq, tables, _ = self._manifest()
+        self.publish(drop=[t for t in tables if t.startswith("raw_day:")], raw_archive=moved, raw_archive_seq=str(seq),
+                     archived_before=before.isoformat(), raw_snapshot=rest, raw_snapshot_seq=str(seq))
 
     def quarantined(self) -> DataFrame:
         """Payloads rejected so far, once each even if their landing was replayed."""
@@ -259,10 +301,15 @@ class Warehouse:
         discard(parsed)
         return self._read_landings("raw_log", _LANDED, [landing]).select(*S.BAR_LOG.fieldNames())
 
+    def _stored_by_day(self, name: str, rows: DataFrame) -> str:
+        """Store rows in a new version of a table laid out by day; return its folder."""
+        path = self._new_version(name)
+        _by_day(rows).write.options(**WRITE_OPTIONS).partitionBy("day").parquet(path)
+        return path
+
     def _write_days(self, rows: DataFrame, days: Days) -> dict[str, str]:
         """Store the history of ``days`` in a new folder; return what to publish."""
-        path = self._new_version("raw_snapshot")
-        _by_day(rows).write.options(**WRITE_OPTIONS).partitionBy("day").parquet(path)
+        path = self._stored_by_day("raw_snapshot", rows)
         return {f"raw_day:{day or ''}": path for day in days}
 
     def compact_raw(self) -> None:
@@ -278,8 +325,7 @@ class Warehouse:
                 days = self._days_of(self._read_landings("raw_log", _LANDED, later).select("day"))
                 self.publish(raw_snapshot_seq=str(seq), **self._write_days(self.raw_data(days), days))
             return
-        path = self._new_version("raw_snapshot")
-        _by_day(self.raw_data()).write.options(**WRITE_OPTIONS).partitionBy("day").parquet(path)
+        path = self._stored_by_day("raw_snapshot", self.raw_data())
         self.publish(drop=rewritten, raw_snapshot=path, raw_snapshot_seq=str(seq))
 
     @staticmethod
@@ -294,14 +340,19 @@ class Warehouse:
         undone whatever is landed later; a corrected load needs a batch id of its own.
         """
         ids = batches.select(F.col("batch_id").cast("long").alias("batch_id")).where(F.col("batch_id").isNotNull()).distinct()
-        gone = materialize(self.raw_log().join(ids, "batch_id", "left_semi"))
+        gone = materialize(self._history().join(ids, "batch_id", "left_semi"))
         before, path = self.current_path("undone_batches"), self._new_version("undone_batches")
         every = ids if before is None else ids.unionByName(self.spark.read.schema("batch_id long").parquet(before)).distinct()
         every.coalesce(1).write.parquet(path)
         days = self._days_of(gone.select(F.to_date("date").alias("day")))
         changes = {}
         if days and self.current_path("raw_snapshot") is not None:
-            changes = self._write_days(keep_latest(self._history(days, undone=path)), days)
+            left = keep_latest(self._history(days, undone=path))
+            changes = self._write_days(left.where(~self._is_archived()), days)
+            if not gone.where(self._is_archived()).isEmpty():
+                other = self.archived().where(~F.coalesce(_in_days(F.to_date("date"), days), F.lit(False)))
+                changes["raw_archive"] = self._stored_by_day("raw_archive", other.unionByName(left.where(self._is_archived())))
+                changes["raw_archive_seq"] = str(self._manifest()[0])
         self.publish(undone_batches=path, **changes)
         return gone
 
@@ -340,7 +391,7 @@ class Warehouse:
     def refresh_core(self) -> None:
         """Rebuild the dimension and facts from raw_data; publish both only if the key checks pass."""
         self.compact_raw()
-        raw = self.raw_data()
+        raw = self.all_bars()
         dim_path = self._new_version("core_currencies")
         core.symbol_dimension(raw).write.options(**WRITE_OPTIONS).parquet(dim_path)
         dim = self._read(dim_path, S.CORE_CURRENCIES)
@@ -375,7 +426,7 @@ class Warehouse:
     def build_marts(self) -> None:
         """Rebuild both marts straight from raw_data, without the core layer."""
         self.compact_raw()
-        self._write_marts(marts.daily_state(self.raw_data()))
+        self._write_marts(marts.daily_state(self.all_bars()))
 
     def update_marts(self, changed: DataFrame) -> None:
         """Bring both marts up to date after the raw rows ``changed`` were landed or undone.
@@ -388,7 +439,7 @@ class Warehouse:
             return
         pairs = materialize(incremental.affected_days(changed))
         days = self._days_of(pairs.select(F.to_date("datestamp").alias("day")))
-        again = marts.daily_state(incremental.scoped(self.raw_data(days), pairs))
+        again = marts.daily_state(incremental.scoped(self.all_bars(days), pairs))
         self._write_marts(incremental.merge_daily(self.spark.read.parquet(path), again, pairs))
         discard(pairs)
 

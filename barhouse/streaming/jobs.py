@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse import schemas as S
 from barhouse.plans import layers
+from barhouse.plans.payload_sql import DECODED_CTE
 from barhouse.plans.warehouse import Warehouse
-from barhouse.session import fresh_dir
-from barhouse.streaming import ingest, runs_board
+from barhouse.session import configure, fresh_dir
+from barhouse.streaming import alerts, ingest, runs_board
 
 
 def _as_stream_path(tables_dir: str, name: str) -> str:
@@ -77,6 +78,14 @@ def shard_latest_run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs_board.read_board(spark, wh)
 
 
+def price_alert_stream(spark: SparkSession, tables_dir: str, percent: float = alerts.PERCENT) -> DataFrame:
+    """Stream the landed payloads and return the alerts raised, one per symbol and day."""
+    root = fresh_dir(configure(spark), "alerts")
+    payloads = ingest.payload_stream(spark, _as_stream_path(tables_dir, "quote_payloads"), FILES_PER_TRIGGER)
+    alerts.run_alerts(payloads, f"{root}/price_alerts", f"{root}/_checkpoints/payloads", percent)
+    return alerts.first_alerts(spark.read.parquet(f"{root}/price_alerts"))
+
+
 # -- reference SQL (DuckDB): what each stream has published once it is caught up ------
 
 _CORE = f"{layers.DIMENSION_CTE}, {layers.FACTS_CTE}"
@@ -115,3 +124,15 @@ SELECT shard_id, batch_id, "trigger", attempt, started_at, finished_at, status,
        (SELECT count(*) FROM load_runs f WHERE f.shard_id = r.shard_id AND f.status IN ('failed', 'stopped')
           AND (r.loaded_at IS NULL OR f.started_at > r.loaded_at)) AS open_failures
 FROM ranked r WHERE rn = 1"""
+
+
+PRICE_ALERT_STREAM_SQL = f"""WITH {DECODED_CTE},
+today AS (
+  SELECT b.request_seq, v.requested_at, b.currency, b."date", {layers.sql_number('b."open"')} AS o, {layers.sql_number('b."close"')} AS c
+  FROM payload_bars b JOIN v USING (request_seq) WHERE b."date"::DATE = v.requested_at::DATE
+  QUALIFY row_number() OVER (PARTITION BY b.request_seq, b."date" ORDER BY b.position DESC) = 1),
+moved AS (SELECT *, first_value(o) OVER (PARTITION BY request_seq ORDER BY "date") AS day_open FROM today)
+SELECT currency, requested_at::DATE AS day, request_seq, requested_at, "date" AS bar_time, day_open, c AS price,
+       c / day_open * 100 - 100 AS difference
+FROM moved WHERE day_open <> 0 AND abs(c / day_open * 100 - 100) >= 5
+QUALIFY row_number() OVER (PARTITION BY currency, requested_at::DATE ORDER BY requested_at, request_seq, "date") = 1"""

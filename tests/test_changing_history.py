@@ -13,7 +13,7 @@ from barhouse.operators.symbols import repair_symbols
 from barhouse.plans import history, layers, market
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources import feed, tables
-from barhouse.streaming import ingest
+from barhouse.streaming import alerts, ingest
 from tests.helpers import TS, rows_of, write_tables
 from tests.test_properties import _land_parts
 from tests.test_warehouse_storage import CountingTransport, bar, payload, payloads
@@ -62,6 +62,30 @@ def test_undone_batches_leave_log_snapshot_and_marts(spark, scratch):
     _same(Warehouse(spark, f"{scratch}/wh", [seeds]), expected)
 
 
+def test_archived_bars_leave_the_history_but_not_the_marts(spark, scratch):
+    seeds = f"{write_tables(spark, f'{scratch}/all', bar_log=LOG)}/bar_log.parquet"
+    late = payloads(spark, payload(1, 4, bar("BBB", "2025-01-01 10:00:00")), payload(2, 5, bar("DDD", "2025-01-03 10:00:00")))
+    plain = Warehouse(spark, f"{scratch}/plain", [seeds], new=True)
+    plain.refresh(late)
+
+    wh = Warehouse(spark, f"{scratch}/wh", [seeds], new=True)
+    wh.build_marts()
+    wh.archive(TS("2025-01-02 00:00:00"))
+    wh.archive(TS("2025-01-01 00:00:00"))
+    assert sorted(r.currency for r in wh.archived().collect()) == ["AAA", "BBB"]
+    wh.update_marts(wh.land(late))
+    assert wh.raw_log().where("date < '2025-01-02'").count() == wh._snapshot().where("date < '2025-01-02'").count() == 0
+    assert rows_of(wh.all_bars()) == rows_of(plain.raw_data())
+    for name in ("mart_full", "mart_delta"):
+        assert rows_of(wh.read(name)) == rows_of(plain.read(name))
+    assert {(r.currency, r.batch_id) for r in wh.archived().collect()} == {("AAA", 2), ("BBB", 4)}
+    ids = spark.createDataFrame([(2,), (4,)], "batch_id long")
+    wh.update_marts(wh.undo(ids))
+    plain.update_marts(plain.undo(ids))
+    assert [(r.currency, r.batch_id) for r in wh.archived().collect()] == [("AAA", 1)]
+    assert rows_of(wh.read("mart_full")) == rows_of(plain.read("mart_full"))
+
+
 def test_a_reader_keeps_the_rows_it_opened(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh", new=True)
     wh.land(payloads(spark, payload(2, 7, bar("BBB", "2025-01-02 10:00:00"))))
@@ -152,3 +176,11 @@ def test_a_watchlist_run_asks_once_per_entry(spark, scratch):
     feed.load_watchlist(wh, spark.createDataFrame(entries, S.WATCHLIST), TS("2025-01-03 00:00:00"), CountingTransport(f"{scratch}/asked"), batch_id=8)
     assert sorted(f.split("-")[0] for f in os.listdir(f"{scratch}/asked")) == ["AAA", "AAA", "BBB"]
     assert {r.currency_name for r in wh.read("mart_full").collect()} == {"AAA", "BBB"}
+
+
+def test_alerts_do_not_depend_on_micro_batches(spark, small_dir, scratch):
+    whole = rows_of(alerts.alerts_of(tables.quote_payloads(spark, small_dir)))
+    for which in ([1, 2], [3]):
+        _land_parts(spark, small_dir, f"{scratch}/landing", 3, which)
+        alerts.run_alerts(ingest.payload_stream(spark, f"{scratch}/landing/*/*.parquet", 1), f"{scratch}/alerts", f"{scratch}/progress")
+    assert whole and rows_of(alerts.first_alerts(spark.read.parquet(f"{scratch}/alerts"))) == whole
