@@ -9,9 +9,10 @@ of the number of words, and rarer ones share ids by hash.  The network predicts
 dealt to its words by their counts, and a word that was never counted is taken as the id's next new word, seen once.
 Every task holds the counts of the ``KEPT`` most frequent words; the texts' other words are joined with the stored counts.
 
-An id has a group and a place in it, predicted one after the other, so a prediction costs two
-small softmaxes.  Training predicts every word of every text in each round: each task takes gradient steps on its
-own texts from common weights, and the tasks' weights are averaged by how many words they saw.
+An id is written with three digits, predicted one after the other, so a prediction costs three
+softmaxes over one digit each.  Training predicts every word of every text in each round: each task takes gradient
+steps on its own texts from common weights, and the tasks' weights are averaged by how many words they saw.  A step
+changes only those rows of the large tables that its words use.
 """
 
 from __future__ import annotations
@@ -29,19 +30,21 @@ from barhouse.llm.stored import materialize
 from barhouse.llm.summed import summed_array
 from barhouse.llm.text_blocks import Words, word_blocks
 
-LEAST_SIDE = 32  # groups, and places in a group, of the smallest vocabulary
+DIGITS = 3
+LEAST_SIDE = 11  # values of one digit in the smallest vocabulary
 KEPT = 1 << 18
 AROUND = (-2, -1, 1, 2)
 EMBEDDED, HIDDEN = 8, 16
 BATCH = 4096
+ROW_RATE = 3  # how much longer first steps of single rows are than those of the common weights
 LEAST = np.finfo(np.float32).tiny  # no probability counts as less
 SCORED = 1024  # words scored at once, few enough for the processor's cache
 
 
 def _shapes(side: int) -> dict[str, tuple[int, ...]]:
     return {
-        "embedding": (side * side, EMBEDDED), "a": (len(AROUND) * EMBEDDED, HIDDEN), "b": (HIDDEN,),
-        "group": (HIDDEN, side), "group_bias": (side,), "place": (HIDDEN, side), "place_bias": (side, side),
+        "embedding": (side**DIGITS, EMBEDDED), "a": (len(AROUND) * EMBEDDED, HIDDEN), "b": (HIDDEN,),
+        "out": (HIDDEN, DIGITS * side), **{f"bias{k}": (side**k, side) for k in range(DIGITS)},
     }
 
 
@@ -63,9 +66,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _summed_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """``size`` rows, each the sum of the ``rows`` whose number in ``at`` is its own."""
-    return np.stack([np.bincount(at, column, size) for column in rows.T], 1)
+class RowSteps:
+    """Steps for single rows of a large table, each shorter the more its row has been changed already."""
+
+    def __init__(self, table: np.ndarray, rate: float) -> None:
+        self.table, self.rate, self.moved = table, rate, np.full(len(table), 1e-12, np.float32)
+
+    def apply(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        moved = self.moved.take(rows) + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self.moved[rows] = moved
+        self.table[rows] = self.table.take(rows, 0) - gradient * (self.rate / np.sqrt(moved))[:, None]
 
 
 def _word_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,11 +101,15 @@ class Vocabulary:
 
     @property
     def shared(self) -> int:
-        return self.side * self.side // 2
+        return self.size // 2
+
+    @property
+    def size(self) -> int:
+        return self.side**DIGITS
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's id, and its place in ``words`` or -1."""
-        ids = self.shared + (hashes >> np.uint64(33)).astype(np.int64) % (self.side * self.side - self.shared)
+        ids = self.shared + (hashes >> np.uint64(33)).astype(np.int64) % (self.size - self.shared)
         if not len(self.words):
             return ids, np.full(len(ids), -1)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -108,8 +122,9 @@ def count_words(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, DataFr
     of its share exceeds that of a word without a count (``more``)."""
     counts = materialize(docs.select(text).mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     levels = np.array(sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True), np.int64).reshape(-1, 2)
-    side = max(LEAST_SIDE, int(np.ceil((4.0 * (levels[:, 0] * levels[:, 1]).sum()) ** 0.25)))
-    shared = side * side // 2
+    side = max(LEAST_SIDE, int(np.ceil((4.0 * (levels[:, 0] * levels[:, 1]).sum()) ** (0.5 / DIGITS))))
+    every = side**DIGITS
+    shared = every // 2
 
     def least_count(most: int) -> int:
         """The least count at and above which there are at most ``most`` words."""
@@ -117,9 +132,9 @@ def count_words(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, DataFr
         return int(levels[fitting - 1, 0]) if fitting else int(levels[:1, 0].sum()) + 1
 
     least_own, least_kept = least_count(shared - 1), least_count(max(KEPT, shared - 1))
-    rarer = counts.where(F.col("n") < least_own).withColumn("id", shared + F.shiftrightunsigned("word", 33) % (side * side - shared))
+    rarer = counts.where(F.col("n") < least_own).withColumn("id", shared + F.shiftrightunsigned("word", 33) % (every - shared))
     sizes = rarer.groupBy("id").agg(F.sum("n").alias("size"))
-    size = np.zeros(side * side)
+    size = np.zeros(every)
     for row in sizes.collect():
         size[row["id"]] = row["size"]
 
@@ -145,23 +160,34 @@ class WindowModel:
     weights: dict[str, np.ndarray]
     others: DataFrame | None = None
 
-    def contexts(self, words: Words, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Ids around the words at ``at``; 0 where the text has no more words."""
-        out = np.zeros((len(at), len(AROUND)), np.int64)
+    @staticmethod
+    def contexts(words: Words, ids: np.ndarray) -> np.ndarray:
+        """Ids around every word; 0 where the text has no more words."""
+        out = np.zeros((len(ids), len(AROUND)), np.int64)
         for k, step in enumerate(AROUND):
-            there = np.clip(at + step, 0, len(ids) - 1)
-            inside = (at + step == there) & (words.row[there] == words.row[at])
-            out[:, k] = np.where(inside, ids[there], 0)
+            n = abs(step)
+            same = words.row[n:] == words.row[:-n]
+            if step < 0:
+                out[n:, k] = ids[:-n] * same
+            else:
+                out[:-n, k] = ids[n:] * same
         return out
 
-    def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden values, and the probabilities of all groups and of all places in the target's group."""
-        w = self.weights
+    def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs, hidden values, and for each digit of the target the probabilities of all its values after the digits before."""
+        w, side = self.weights, self.vocabulary.side
         x = w["embedding"].take(around, 0).reshape(len(around), -1)
         h = np.tanh(x @ w["a"] + w["b"])
-        place = h @ w["place"]
-        place += w["place_bias"].take(target // self.vocabulary.side, 0)
-        return x, h, _softmax(h @ w["group"] + w["group_bias"]), _softmax(place)
+        logits = (h @ w["out"]).reshape(-1, DIGITS, side)
+        for k in range(DIGITS):
+            logits[:, k] += w[f"bias{k}"].take(target // side ** (DIGITS - k), 0)
+        return x, h, _softmax(logits.reshape(-1, side)).reshape(logits.shape)
+
+    def digits(self, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where in the probabilities the target's own digits are."""
+        side = self.vocabulary.side
+        own = np.stack([target // side ** (DIGITS - 1 - k) % side for k in range(DIGITS)], 1)
+        return np.arange(len(target))[:, None], np.arange(DIGITS), own
 
     def log_likelihoods(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Words and summed log-probability per text, both 0 for NULL and empty texts, and the words taken as unseen."""
@@ -174,12 +200,11 @@ class WindowModel:
             unseen.append(words.hash[new].view(np.int64))
             share = v.unseen[ids]
             share[~new] = v.shares[known[~new]]
+            around = self.contexts(words, ids)
             for start in range(0, len(ids), SCORED):
-                at = np.arange(start, min(start + SCORED, len(ids)))
-                target = ids[at]
-                _, _, group, place = self.forward(self.contexts(words, at, ids), target)
-                rows = np.arange(len(at))
-                share[at] += np.log(np.maximum(group[rows, target // v.side], LEAST)) + np.log(np.maximum(place[rows, target % v.side], LEAST))
+                at = slice(start, start + SCORED)
+                _, _, found = self.forward(around[at], ids[at])
+                share[at] += np.log(np.maximum(found[self.digits(ids[at])], LEAST)).sum(1)
             total += np.bincount(words.row, share, len(texts))
             count += np.bincount(words.row, minlength=len(texts))
         ends = np.searchsorted(np.concatenate(rows_of), np.arange(1, len(texts)))
@@ -206,27 +231,35 @@ class WindowModel:
 def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) -> np.ndarray:
     """Weights after one task's steps, times the words it learned from, followed by that number."""
     w, side, seen = model.weights, model.vocabulary.side, 0
-    adam = Adam(w, rate)
+    adam = Adam({k: w[k] for k in ("a", "b", "out", "bias0")}, rate)
+    rows = {k: RowSteps(w[k], ROW_RATE * rate) for k in ("bias1", "bias2", "embedding")}
+    place = np.zeros(model.vocabulary.size, np.int64)
     for batch in batches:
         for words in word_blocks(batch.iloc[:, 0]):
             ids, _ = model.vocabulary.find(words.hash)
+            contexts = model.contexts(words, ids)
             chosen = np.random.default_rng(len(ids)).permutation(len(ids))
             for start in range(0, len(chosen), BATCH):
                 at = chosen[start : start + BATCH]
-                at = at[np.argsort(ids[at])]  # each group's words in one stretch
-                target, around, rows = ids[at], model.contexts(words, at, ids), np.arange(len(at))
-                x, h, group, place = model.forward(around, target)
-                group[rows, target // side] -= 1
-                place[rows, target % side] -= 1
-                group /= len(at)
-                place /= len(at)
-                back = (group @ w["group"].T + place @ w["place"].T) * (1 - h * h)
-                first = np.flatnonzero(np.diff(target // side, prepend=-1))
-                bias = np.zeros_like(w["place_bias"])
-                bias[target[first] // side] = np.add.reduceat(place, first)
-                embedding = _summed_rows((back @ w["a"].T).reshape(-1, EMBEDDED), around.ravel(), side * side)
-                adam.apply({"embedding": embedding, "a": x.T @ back, "b": back.sum(0), "group": h.T @ group,
-                            "group_bias": group.sum(0), "place": h.T @ place, "place_bias": bias})
+                at = at[np.argsort(ids[at])]  # words with the same first digits in one stretch
+                target, around = ids[at], contexts[at]
+                x, h, error = model.forward(around, target)
+                error[model.digits(target)] -= 1
+                flat = error.reshape(len(at), -1)
+                back = (flat @ w["out"].T) * (1 - h * h)
+                adam.apply({"a": x.T @ back, "b": back.sum(0), "out": h.T @ flat, "bias0": error[:, 0].sum(0, keepdims=True)})
+                for k in range(1, DIGITS):
+                    before = target // side ** (DIGITS - k)
+                    first = np.flatnonzero(np.diff(before, prepend=-1))
+                    rows[f"bias{k}"].apply(before[first], np.add.reduceat(error[:, k], first))
+                # Each id around gets a row of the sums: the place of its last occurrence stands for it.
+                near, order = around.ravel(), np.arange(around.size)
+                place[near] = order
+                used = near[place[near] == order]
+                place[used] = np.arange(len(used))
+                inputs, near = (back @ w["a"].T).reshape(-1, EMBEDDED), place.take(near)
+                sums = np.stack([np.bincount(near, column, len(used)) for column in inputs.T], 1)
+                rows["embedding"].apply(used, sums.astype(np.float32))
                 seen += len(at)
     return np.append(np.concatenate([w[k].ravel() for k in _shapes(side)]) * seen, seen)
 
@@ -236,7 +269,7 @@ def fit_window_model(docs: DataFrame, *, text: str = "text", rounds: int = 2, ra
     rng = np.random.default_rng(17)
     vocabulary, others = count_words(docs, text)
     side = vocabulary.side
-    flat = np.concatenate([(rng.normal(size=s) / np.sqrt(s[0]) if len(s) > 1 and k != "place_bias" else np.zeros(s)).ravel()
+    flat = np.concatenate([(rng.normal(size=s) / np.sqrt(s[0]) if len(s) > 1 and not k.startswith("bias") else np.zeros(s)).ravel()
                            for k, s in _shapes(side).items()])
     model = WindowModel(vocabulary, _unpacked(flat, side))
     for k in range(rounds):
