@@ -38,7 +38,7 @@ EMBEDDED, HIDDEN = 8, 16
 BATCH = 4096
 ROW_RATE = 3  # how much longer first steps of single rows are than those of the common weights
 LEAST = np.finfo(np.float32).tiny  # no probability counts as less
-SCORED = 1024  # words scored at once, few enough for the processor's cache
+SCORED = 2048  # words scored at once, few enough for the processor's cache
 
 
 def _shapes(side: int) -> dict[str, tuple[int, ...]]:
@@ -58,12 +58,16 @@ def _unpacked(flat: np.ndarray, side: int) -> dict[str, np.ndarray]:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    """The probabilities, in place of the logits."""
-    if max(logits.max(), -logits.min()) > 60:  # else no exponential or sum leaves the range of its type
-        logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
-    return logits
+    """The probabilities of each row of logits."""
+    ones = np.ones(logits.shape[1], logits.dtype)
+    with np.errstate(over="ignore", invalid="ignore"):
+        found = np.exp(logits)
+        total = found @ ones
+    if not 1e-25 < total.min() <= total.max() < 1e25:  # some exponential may have left the range of its type
+        found = np.exp(logits - logits.max(1, keepdims=True))
+        total = found @ ones
+    found /= total[:, None]
+    return found
 
 
 class RowSteps:
@@ -173,21 +177,25 @@ class WindowModel:
                 out[:-n, k] = ids[n:] * same
         return out
 
-    def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden values, and for each digit of the target the probabilities of all its values after the digits before."""
+    def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden values, the probabilities of all values of each digit after the target's digits before it,
+        where among them the target's own digits are, and the target without its last one and two digits."""
         w, side = self.weights, self.vocabulary.side
         x = w["embedding"].take(around, 0).reshape(len(around), -1)
         h = np.tanh(x @ w["a"] + w["b"])
         logits = (h @ w["out"]).reshape(-1, DIGITS, side)
+        logits[:, 0] += w["bias0"]
+        own = np.empty((len(target), DIGITS), np.int64)
+        before, begun = 0, []
         for k in range(DIGITS):
-            logits[:, k] += w[f"bias{k}"].take(target // side ** (DIGITS - k), 0)
-        return x, h, _softmax(logits.reshape(-1, side)).reshape(logits.shape)
-
-    def digits(self, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Where in the probabilities the target's own digits are."""
-        side = self.vocabulary.side
-        own = np.stack([target // side ** (DIGITS - 1 - k) % side for k in range(DIGITS)], 1)
-        return np.arange(len(target))[:, None], np.arange(DIGITS), own
+            now = target // side ** (DIGITS - 1 - k)
+            own[:, k] = now - before * side
+            if k < DIGITS - 1:
+                logits[:, k + 1] += w[f"bias{k + 1}"].take(now, 0)
+                begun.append(now)
+            before = now
+        own += np.arange(0, own.size * side, side).reshape(own.shape)
+        return x, h, _softmax(logits.reshape(-1, side)), own, begun
 
     def log_likelihoods(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Words and summed log-probability per text, both 0 for NULL and empty texts, and the words taken as unseen."""
@@ -203,8 +211,8 @@ class WindowModel:
             around = self.contexts(words, ids)
             for start in range(0, len(ids), SCORED):
                 at = slice(start, start + SCORED)
-                _, _, found = self.forward(around[at], ids[at])
-                share[at] += np.log(np.maximum(found[self.digits(ids[at])], LEAST)).sum(1)
+                _, _, found, own, _ = self.forward(around[at], ids[at])
+                share[at] += np.log(np.maximum(found.take(own), LEAST).prod(1, dtype=np.float64))
             total += np.bincount(words.row, share, len(texts))
             count += np.bincount(words.row, minlength=len(texts))
         ends = np.searchsorted(np.concatenate(rows_of), np.arange(1, len(texts)))
@@ -233,7 +241,7 @@ def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) ->
     w, side, seen = model.weights, model.vocabulary.side, 0
     adam = Adam({k: w[k] for k in ("a", "b", "out", "bias0")}, rate)
     rows = {k: RowSteps(w[k], ROW_RATE * rate) for k in ("bias1", "bias2", "embedding")}
-    place = np.zeros(model.vocabulary.size, np.int64)
+    place, ones = np.zeros(model.vocabulary.size, np.int64), np.ones(BATCH, np.float32)
     for batch in batches:
         for words in word_blocks(batch.iloc[:, 0]):
             ids, _ = model.vocabulary.find(words.hash)
@@ -243,13 +251,12 @@ def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) ->
                 at = chosen[start : start + BATCH]
                 at = at[np.argsort(ids[at])]  # words with the same first digits in one stretch
                 target, around = ids[at], contexts[at]
-                x, h, error = model.forward(around, target)
-                error[model.digits(target)] -= 1
-                flat = error.reshape(len(at), -1)
+                x, h, error, own, begun = model.forward(around, target)
+                error.ravel()[own] -= 1
+                error, flat = error.reshape(-1, DIGITS, side), error.reshape(len(at), -1)
                 back = (flat @ w["out"].T) * (1 - h * h)
-                adam.apply({"a": x.T @ back, "b": back.sum(0), "out": h.T @ flat, "bias0": error[:, 0].sum(0, keepdims=True)})
-                for k in range(1, DIGITS):
-                    before = target // side ** (DIGITS - k)
+                adam.apply({"a": x.T @ back, "b": back.sum(0), "out": h.T @ flat, "bias0": (ones[: len(at)] @ flat)[None, :side]})
+                for k, before in enumerate(begun, 1):
                     first = np.flatnonzero(np.diff(before, prepend=-1))
                     rows[f"bias{k}"].apply(before[first], np.add.reduceat(error[:, k], first))
                 # Each id around gets a row of the sums: the place of its last occurrence stands for it.
@@ -258,8 +265,10 @@ def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) ->
                 used = near[place[near] == order]
                 place[used] = np.arange(len(used))
                 inputs, near = (back @ w["a"].T).reshape(-1, EMBEDDED), place.take(near)
-                sums = np.stack([np.bincount(near, column, len(used)) for column in inputs.T], 1)
-                rows["embedding"].apply(used, sums.astype(np.float32))
+                sums = np.empty((len(used), EMBEDDED), np.float32)
+                for column, values in enumerate(inputs.T.astype(np.float64, order="C")):
+                    sums[:, column] = np.bincount(near, values, len(used))
+                rows["embedding"].apply(used, sums)
                 seen += len(at)
     return np.append(np.concatenate([w[k].ravel() for k in _shapes(side)]) * seen, seen)
 
