@@ -190,8 +190,8 @@ class Hits:
     term: np.ndarray
     edits: np.ndarray
     around: np.ndarray
-    first_word: np.ndarray  # of each text in the block: its number and how many words it has there
-    n_words: np.ndarray
+    texts: np.ndarray  # numbers of the texts in the block
+    n_words: np.ndarray  # how many words each of them has there
 
 
 class _Remembered:
@@ -276,7 +276,7 @@ def inputs(texts: pd.Series, known: _Remembered, windows: WindowModel) -> np.nda
         for column, value in enumerate((meant * (hits.edits == 0), meant * (hits.edits == 1), weight * (hits.edits == 0), weight * (hits.edits == 1))):
             np.add.at(out[:, column], hits.row, value)
         np.maximum.at(strongest, hits.row, weight / (1 + hits.edits))
-        out[hits.first_word, 6] += hits.n_words
+        out[hits.texts, 6] += hits.n_words
     out[:, 4] = strongest
     out[:, 5] = out[:, 0] / np.maximum(out[:, 6], 1)
     out[:, [0, 1, 2, 3, 6]] = np.log1p(out[:, [0, 1, 2, 3, 6]])
