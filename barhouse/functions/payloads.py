@@ -97,5 +97,4 @@ def flatten(decoded: DataFrame) -> DataFrame:
 def flatten_all(decoded: DataFrame) -> DataFrame:
     """Like ``flatten``, with one more row (NULL position) for every payload without entries or with a ``reason``."""
     rejected = decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    kept = [c for c in S.QUARANTINE.fieldNames()]
-    return _exploded(rejected, kept, F.posexplode_outer)
+    return _exploded(rejected, S.QUARANTINE.fieldNames(), F.posexplode_outer)
