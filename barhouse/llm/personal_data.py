@@ -4,19 +4,22 @@ Strict patterns find e-mail addresses, IP addresses, payment cards (Luhn check)
 numbers; what they find is always kept.  Loose generators propose many more, overlapping spans: numbers
 written like phones or cards, addresses with "at" and "dot", and long mixed tokens like keys and
 passwords.  Gradient-boosted trees learn from the texts themselves which shapes and contexts go with
-confirmed data (a strict match, or a token announced as a password or key), and a proposal is added when
-its score passes its kind's threshold, calibrated to a required precision.
+confirmed data (a valid number or address, or a token announced as a password or key), and a proposal is added
+when its score passes its kind's threshold, calibrated to a required precision.  Whatever announces a token is
+hidden from the trees, so they find tokens of the same shape that nothing announces.
 
 Candidates are counted per distinct set of features before training, so the trees see a small weighted
 table that stands for every text.  Everything is a DataFrame or SQL expression: spans are arrays inside the
 document's row, and the trees are evaluated as expressions, so no text is shuffled.
 
-Offsets count characters (code points), with the end exclusive.
+Offsets count characters (code points), with the end exclusive.  The time for a text grows with its length,
+also if it holds very many numbers or addresses.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier
@@ -31,11 +34,11 @@ from barhouse.llm.stored import materialize
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?[0-9])++",
-    "phone": r"\+[0-9](?:[ ().-]*+[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
+    "phone": r"\+[0-9](?:[ ().-]*+[0-9]){8,14}+(?![ ().-]*+[0-9])",
 }
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]| at ) ?[A-Za-z0-9-]{1,63} ?(?:\.|[(\[]dot[)\]]| dot ) ?[A-Za-z]{2,10}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?@ ?| ?[(\[]at[)\]] ?| at )[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[A-Za-z0-9-]++)++",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ .-]?[0-9]{4}){2}[ .-]?[0-9]{1,7}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9A-Za-z])",
     "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+",
@@ -45,26 +48,52 @@ KINDS = ("email", "ip", "card", "phone", "key")
 STRICT_HINT = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 HINT = {"email": r"@|[(\[]at[)\]]| at "}
 CONTEXT = 24
+PIECE = 1024  # characters of a long text that are looked through to cut a part out
 CUES = r"(?i)(?:pass(?:word|wd)?|token|secret|api[ _-]?key|key|tel|phone|call|mail|card)[^A-Za-z0-9]{1,6}$"
 ANNOUNCED = r"(?i)(?:pass(?:word|wd)?|token|secret|key)[^A-Za-z0-9]{1,6}$"
-FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "cued", "opened", "closed")
+FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "changes", "cued", "opened", "closed")
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _ends_before(items: Column, end: Callable[[Column, Column], Column]) -> Column:
+    """For every item the end of the one before it, at first 0; ``end`` takes that and the item and returns the item's.
+
+    Every append copies the array so far, so long arrays are walked in blocks, whose first values are found beforehand.
+    """
+
+    def walked(items: Column, first: Column, end: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(items, F.struct(first.alias("at"), F.array().cast("array<int>").alias("before")), lambda s, item: F.struct(
+            end(s["at"], item).alias("at"), F.array_append(s["before"], s["at"]).alias("before")), lambda s: s["before"])
+
+    def blocks(items: Column) -> Column:
+        length = F.greatest(F.lit(16), F.cbrt(2 * F.size(items)).cast("int"))
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / length).cast("int")), lambda k: F.slice(items, k * length + 1, length))
+
+    def in_blocks(blocks: Column) -> Column:
+        firsts = walked(blocks, F.lit(0), lambda at, block: F.aggregate(block, at, end))
+        return _bound(firsts, lambda firsts: F.flatten(F.transform(blocks, lambda block, k: walked(block, F.get(firsts, k), end))))
+
+    return _bound(_bound(items, blocks), in_blocks)
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Array of ``(start, end, said)`` of a pattern's matches, left to right, without overlap."""
-    between = F.transform(F.split(text, pattern, -1), lambda s: F.length(s))
-    pairs = F.zip_with(between, F.regexp_extract_all(text, F.lit(pattern), 0), lambda gap, said: F.struct(gap.alias("gap"), said.alias("said")))
-    empty = F.array().cast("array<struct<start:int,end:int,said:string>>")
+    """Array of a pattern's matches, left to right, without overlap: ``start``, ``end``, ``said``, up to ``CONTEXT``
+    characters between it and the match before (``ahead``), and the character after it (``after``)."""
+    said = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = _bound(F.split(text, pattern, -1), lambda gaps: F.transform(said, lambda s, i: F.struct(
+        F.length(F.get(gaps, i)).alias("gap"), F.length(s).alias("length"), s.alias("said"),
+        F.substring(F.get(gaps, i), -CONTEXT, CONTEXT).alias("ahead"), F.substring(F.get(gaps, i + 1), 1, 1).alias("after"))))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["said"])
-        return F.struct(end.alias("at"), F.array_append(
-            state["spans"], F.struct(start.alias("start"), end.alias("end"), pair["said"].alias("said"))).alias("spans"))
+    def placed(pairs: Column) -> Column:
+        before = _ends_before(pairs, lambda at, p: at + p["gap"] + p["length"])
+        return F.zip_with(pairs, before, lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), (at + p["gap"] + p["length"]).alias("end"), *(p[c].alias(c) for c in ("said", "ahead", "after"))))
 
-    # The text after the last match has no partner.
-    whole = F.filter(pairs, lambda p: p["said"].isNotNull())
-    return F.aggregate(whole, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+    return _bound(pairs, placed)
 
 
 def _digits(said: Column) -> Column:
@@ -103,24 +132,30 @@ def _no_spans() -> Column:
     return F.array().cast("array<struct<kind:string,start:int,end:int>>")
 
 
-def _proposed(text: Column, strict: Column) -> Column:
+def _confirmed(kind: str, m: Column) -> Column:
+    """Whether a loose match is surely personal data."""
+    if kind == "key":
+        return m["ahead"].rlike(ANNOUNCED)
+    if kind == "phone":
+        return m["ahead"].endswith("+") & _valid("phone", m["said"])
+    return m["said"].rlike(STRICT["email"]) if kind == "email" else _valid(kind, m["said"])
+
+
+def _proposed(text: Column) -> Column:
     """Array of loosely matched spans with their features and whether they are confirmed."""
 
     def proposed(kind: str) -> Column:
         def described(m: Column) -> Column:
-            said, start, end = m["said"], m["start"], m["end"]
-            ahead = F.substring(text, F.greatest(F.lit(1), start + 1 - CONTEXT), F.least(start, F.lit(CONTEXT)))
-            if kind == "key":
-                confirmed = ahead.rlike(ANNOUNCED)
-            else:
-                confirmed = F.exists(strict, lambda s: (s["start"] < end) & (s["end"] > start) & (s["kind"] == kind))
+            said, ahead, announced = m["said"], m["ahead"], kind == "key"  # what confirms a key is no feature of it
             return F.struct(
-                F.lit(kind).alias("name"), start.alias("start"), end.alias("end"), confirmed.cast("int").alias("confirmed"),
+                F.lit(kind).alias("name"), m["start"].alias("start"), m["end"].alias("end"), _confirmed(kind, m).cast("int").alias("confirmed"),
                 F.lit(KINDS.index(kind)).alias("kind"), F.least(F.length(said), F.lit(48)).alias("length"),
                 _count(said, "0-9").alias("digits"), _count(said, "A-Z").alias("capitals"),
                 _count(said, "a-z").alias("letters"), _count(said, " -/:-@[-`{-~").alias("signs"),
-                ahead.rlike(CUES).cast("int").alias("cued"), ahead.rlike(r"[=:\"'(\[]$").cast("int").alias("opened"),
-                F.substring(text, end + 1, F.lit(1)).rlike(r"[\"')\]]").cast("int").alias("closed"))
+                F.least(F.regexp_count(said, F.lit("[0-9][A-Za-z]|[a-z][A-Z]")), F.lit(12)).alias("changes"),
+                (F.lit(0) if announced else ahead.rlike(CUES).cast("int")).alias("cued"),
+                (F.lit(0) if announced else ahead.rlike(r"[=:\"'(\[]$").cast("int")).alias("opened"),
+                (F.lit(0) if announced else m["after"].rlike(r"[\"')\]]").cast("int")).alias("closed"))
 
         return F.when(text.rlike(HINT.get(kind, "[0-9]")), F.transform(_matches(text, LOOSE[kind]), described))
 
@@ -168,11 +203,11 @@ def fit_spans(docs: DataFrame, *, text: str = "text", precision: float = 0.9, tr
     """Learn from all ``docs`` which proposed spans to add.
 
     A kind's threshold is the least score at and above which at least ``precision`` of its candidates are
-    confirmed.  Without both confirmed and unconfirmed candidates nothing is learned and nothing added.
+    confirmed.  Most keys are announced nowhere, so theirs is measured against the greatest share that is announced
+    among at least a tenth of the announced ones.  Without both confirmed and unconfirmed candidates nothing is learned and nothing added.
     """
     column = F.coalesce(F.col(text), F.lit(""))
-    spans = docs.where(column.rlike(f"[0-9]|{HINT['email']}")).select(column.alias("text")).select(
-        "text", strict_spans(F.col("text")).alias("strict")).select(F.inline(_proposed(F.col("text"), F.col("strict"))))
+    spans = docs.where(column.rlike(f"[0-9]|{HINT['email']}")).select(F.inline(_proposed(column)))
     seen = materialize(spans.groupBy("name", "confirmed", *FEATURES).agg(F.count("*").cast("double").alias("seen"))).coalesce(1)
     if seen.select("confirmed").distinct().count() < 2:
         return SpanModel()
@@ -185,12 +220,16 @@ def fit_spans(docs: DataFrame, *, text: str = "text", precision: float = 0.9, tr
     scored = fitted.transform(rows).select("name", (vector_to_array("rawPrediction")[1] / 2).alias("margin"), "confirmed", "seen")
     levels = scored.groupBy("name", F.round("margin", 3).alias("margin")).agg(
         F.sum("seen").alias("seen"), F.sum(F.col("seen") * F.col("confirmed")).alias("right"))
-    sums: dict[str, tuple[float, float]] = {}
+    found: dict[str, list[tuple[float, float, float]]] = {}
     for row in levels.orderBy("name", F.desc("margin")).collect():
-        seen_so_far, right = sums.get(row["name"], (0.0, 0.0))
-        sums[row["name"]] = now = (seen_so_far + row["seen"], right + row["right"])
-        if now[1] >= precision * now[0]:
-            model.thresholds[row["name"]] = row["margin"] - 0.0005
+        sums = found.setdefault(row["name"], [])
+        _, before, right = sums[-1] if sums else (0.0, 0.0, 0.0)
+        sums.append((row["margin"], before + row["seen"], right + row["right"]))
+    for name, sums in found.items():
+        certain = max((right / n for _, n, right in sums if 10 * right >= sums[-1][2] > 0), default=1.0) if name == "key" else 1.0
+        enough = [margin for margin, n, right in sums if right >= precision * certain * n]
+        if enough:
+            model.thresholds[name] = min(enough) - 0.0005
     return model
 
 
@@ -204,26 +243,32 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, text: str = "text")
     found = docs.withColumn("strict", strict_spans(column))
     if not model.thresholds:
         return found.withColumn("spans", F.col("strict"))
-    accepted = F.transform(F.filter(_proposed(column, F.col("strict")), model.accepts), lambda s: F.struct(
+    accepted = F.transform(F.filter(_proposed(column), model.accepts), lambda s: F.struct(
         s["name"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    every = F.when(column.rlike(f"[0-9]|{HINT['email']}"), F.array_union("strict", accepted)).otherwise(F.col("strict"))
+    every = F.when(column.rlike(f"[0-9]|{HINT['email']}"), F.concat("strict", accepted)).otherwise(F.col("strict"))
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
     ranked = F.array_sort(F.transform(every, lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return found.withColumn("spans", F.transform(ranked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
+    once = _bound(ranked, lambda spans: F.filter(spans, lambda s, i: (i == 0) | (s != F.get(spans, i - 1))))
+    return found.withColumn("spans", F.transform(once, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans by the first one's."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    last = F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit(None).cast("string").alias("kind")))
+
+    def replaced(pieces: Column) -> Column:
+        def part(s: Column, at: Column) -> Column:
+            first = F.floor(at / PIECE).cast("int")
+            near = F.array_join(F.slice(pieces, first + 1, F.greatest(F.lit(0), F.floor(s["start"] / PIECE).cast("int") - first + 1)), "")
+            name = F.coalesce(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")), F.lit(""))
+            return F.when(s["start"] >= at, F.concat(F.substring(near, at % PIECE + 1, s["start"] - at), name)).otherwise("")
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        part = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, F.array_append(state["parts"], part)).otherwise(state["parts"]).alias("parts"))
+        return _bound(F.concat(ordered, last), lambda spans: F.array_join(
+            F.zip_with(spans, _ends_before(spans, lambda at, s: F.greatest(at, s["end"])), part), ""))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, rest)).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _bound(pieces, replaced)).otherwise(text)
 
 
 def redact_personal_data(docs: DataFrame, *, text: str = "text", **options) -> DataFrame:

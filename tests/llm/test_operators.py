@@ -193,9 +193,29 @@ def test_long_keys_are_redacted_whole(spark):
 def test_spelled_addresses_do_not_depend_on_other_words(spark):
     # Made-up addresses.
     model = personal_data.SpanModel(thresholds={"email": 0.0})
-    docs = table(spark, [(0, "jane at example.org"), (1, "jane at example.org, dot"), (2, "jane (at) example dot org")])
+    docs = table(spark, [(0, "jane at example.org"), (1, "jane at example.org, dot"), (2, "jane (at) example dot org"),
+                         (3, "jane at mail.example.org"), (4, "jane (at) example dot photography"), (5, "stayed at home. Then")])
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs, model).collect()}
-    assert found == {0: [("email", 0, 19)], 1: [("email", 0, 19)], 2: [("email", 0, 25)]}
+    assert found == {0: [("email", 0, 19)], 1: [("email", 0, 19)], 2: [("email", 0, 25)],
+                     3: [("email", 0, 24)], 4: [("email", 0, 33)], 5: []}
+
+
+def test_texts_with_very_many_numbers(spark):
+    # Made-up phone number.
+    docs = table(spark, [(0, "é +49 30 90182012 " * 30000), (1, "1234567 " * 60000)])
+    found = personal_data.find_personal_data(docs, personal_data.SpanModel())
+    texts = {r.doc_id: r.t for r in found.select("doc_id", personal_data.redacted(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert texts == {0: "é <PHONE> " * 30000, 1: "1234567 " * 60000}
+
+
+def test_keys_that_nothing_announces(spark):
+    # Made-up secrets, most of them announced, among ordinary long words with a digit.
+    secret = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    docs = table(spark, [(i, f"token={secret(i)} end" if i % 3 else f"and {secret(i)} end") for i in range(90)] + [
+        (100 + i, f"see chapter-of-the-{WORDS[i]}-{i % 10} end") for i in range(200)])
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+    keys = {r.doc_id for r in found.where(F.exists("spans", lambda s: s["kind"] == "key")).collect()}
+    assert len([i for i in keys if i % 3 == 0 and i < 90]) >= 27 and max(keys) < 100
 
 
 def test_candidates_are_counted_in_many_tasks(spark, odd, monkeypatch):
