@@ -34,7 +34,7 @@ from barhouse.llm.stored import materialize
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
+    "card": r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9](?:[ ().-]*+[0-9]){8,14}+(?![ ().-]*+[0-9])",
 }
 LOOSE = {
@@ -203,8 +203,8 @@ def fit_spans(docs: DataFrame, *, text: str = "text", precision: float = 0.9, tr
     """Learn from all ``docs`` which proposed spans to add.
 
     A kind's threshold is the least score at and above which at least ``precision`` of its candidates are
-    confirmed.  Most keys are announced nowhere, so theirs is measured against the greatest share that is announced
-    among at least a tenth of the announced ones.  Without both confirmed and unconfirmed candidates nothing is learned and nothing added.
+    confirmed.  Not every key is announced, so theirs is measured against the share that is announced where nine
+    tenths of the announced ones are, taken as at least a half.  Without both confirmed and unconfirmed candidates nothing is learned and nothing added.
     """
     column = F.coalesce(F.col(text), F.lit(""))
     spans = docs.where(column.rlike(f"[0-9]|{HINT['email']}")).select(F.inline(_proposed(column)))
@@ -226,7 +226,7 @@ def fit_spans(docs: DataFrame, *, text: str = "text", precision: float = 0.9, tr
         _, before, right = sums[-1] if sums else (0.0, 0.0, 0.0)
         sums.append((row["margin"], before + row["seen"], right + row["right"]))
     for name, sums in found.items():
-        certain = max((right / n for _, n, right in sums if 10 * right >= sums[-1][2] > 0), default=1.0) if name == "key" else 1.0
+        certain = max(0.5, next(right / n for _, n, right in sums if right >= 0.9 * sums[-1][2])) if name == "key" else 1.0
         enough = [margin for margin, n, right in sums if right >= precision * certain * n]
         if enough:
             model.thresholds[name] = min(enough) - 0.0005

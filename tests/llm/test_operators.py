@@ -211,11 +211,11 @@ def test_texts_with_very_many_numbers(spark):
 def test_keys_that_nothing_announces(spark):
     # Made-up secrets, most of them announced, among ordinary long words with a digit.
     secret = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
-    docs = table(spark, [(i, f"token={secret(i)} end" if i % 3 else f"and {secret(i)} end") for i in range(90)] + [
-        (100 + i, f"see chapter-of-the-{WORDS[i]}-{i % 10} end") for i in range(200)])
+    docs = table(spark, [(i, f"token={secret(i)} end" if i % 3 else f"and {secret(i)} end") for i in range(900)] + [
+        (1000 + i, f"see chapter-of-the-{WORDS[i]}-{i % 10} end") for i in range(200)])
     found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
     keys = {r.doc_id for r in found.where(F.exists("spans", lambda s: s["kind"] == "key")).collect()}
-    assert len([i for i in keys if i % 3 == 0 and i < 90]) >= 27 and max(keys) < 100
+    assert len([i for i in keys if i % 3 == 0 and i < 900]) >= 270 and max(keys) < 1000
 
 
 def test_candidates_are_counted_in_many_tasks(spark, odd, monkeypatch):
