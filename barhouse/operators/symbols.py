@@ -26,7 +26,11 @@ def crosswalk(delivered: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def repair_symbols(log: DataFrame, listed: DataFrame) -> DataFrame:
-    """The bar log with ``currency`` repaired where the listing leaves no doubt; ``received_as`` keeps the delivered text."""
-    renamed = crosswalk(log, listed).withColumnRenamed("received_as", "_as")
+    """The bar log with ``currency`` repaired where the listing leaves no doubt; ``received_as`` keeps the delivered text.
+
+    The crosswalk has one short row per misspelt symbol and goes to every task, so the bars of a busy symbol never
+    meet in one.
+    """
+    renamed = F.broadcast(crosswalk(log, listed).withColumnRenamed("received_as", "_as"))
     return log.join(renamed, F.col("currency") == F.col("_as"), "left").select(
         *[F.coalesce("symbol", "currency").alias(c) if c == "currency" else c for c in log.columns], F.col("currency").alias("received_as"))
