@@ -34,6 +34,7 @@ from barhouse.operators.sizing import materialize
 from barhouse.plans import history
 from barhouse.plans.layers import sql_number
 from barhouse.plans.payload_sql import COMBINED_LOG_CTE
+from barhouse.session import default_partitions
 from barhouse.sources import tables
 
 FAR_FUTURE = dt.date(9999, 12, 31)
@@ -65,7 +66,9 @@ def day_summaries(rows: DataFrame) -> DataFrame:
     dv = F.coalesce(F.col("v"), F.lit(0.0)).cast("decimal(38,10)") - F.coalesce(prev["v"], F.lit(0.0)).cast(
         "decimal(38,10)")
     dn = F.col("v").isNotNull().cast("int") - F.coalesce(prev["v"].isNotNull().cast("int"), F.lit(0))
-    changes = keyed.repartition("currency", "day").select("*", dv.alias("dv"), dn.alias("dn"))
+    # The windows below sort whole partitions, one upon the other, so these are kept small.
+    width = 4 * default_partitions(rows.sparkSession)
+    changes = keyed.repartition(width, "currency", "day").select("*", dv.alias("dv"), dn.alias("dn"))
     running = Window.partitionBy("currency", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     states = changes.select(
         "currency", "day", "date", "batch_id", "index", "load_day", "o", "c",
