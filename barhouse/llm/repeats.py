@@ -6,8 +6,8 @@ most text is not repeated at all.  So the work is cut down in steps that lose no
 
 1. Every string of ``length`` bytes has an *anchor*, the least hash among its ``ANCHOR``-byte substrings.
    Equal strings have equal anchors.  Neighbouring strings mostly share theirs, so a text falls into runs of
-   strings with one anchor.  Runs whose anchor no other document has are dropped, by a bitmap of fixed size;
-   an accidental hit in the bitmap costs time and changes nothing.
+   strings with one anchor.  Runs whose anchor no other document has are dropped, by a bitmap that grows with
+   the anchors that several documents have; an accidental hit in the bitmap costs time and changes nothing.
 2. What is left is cut into sections at certain anchors, so equal passages are cut alike.  Of equal sections the
    one with the smallest key goes on; the others are repeats as a whole.  Copies end here.
 3. In the sections, runs are found again, of strings that also share a longer anchor with another section.  Equal
@@ -36,9 +36,11 @@ LONG_ANCHOR = 40
 LONGEST_RUN = 512  # strings in a run
 SECTION_RUNS = 8  # in a section, on average
 MARKED_AT_ONCE = 1 << 20
-PARTS = 1 << 10  # of the 32-bit anchors, by their first bits
-PART_SIZE = (1 << 32) // PARTS
-PER_BIT = 32  # anchors that share a bit of the bitmap, which has 16 MB
+MARK_BITS = 38  # of an anchor; with fewer, different anchors of a large corpus would often pass for one
+PARTS = 1 << 10  # of the marks, by their first bits
+PART_SIZE = (1 << MARK_BITS) // PARTS
+BITS_PER_MARK = 8  # in the bitmap, at least, unless it would be larger than 128 MB
+LEAST_BITS, MOST_BITS = 1 << 10, 1 << 20  # of a part in the bitmap
 SHARD_BYTES = 1 << 15
 ROWS_AT_ONCE = 1000
 CHUNK_BYTES = 1 << 17  # of runs that are compared at once, whole anchors
@@ -62,8 +64,13 @@ def _anchors(data: np.ndarray, length: int, size: int) -> np.ndarray:
 
 
 def _mark(anchors: np.ndarray) -> np.ndarray:
-    """32 bits of each anchor.  Anchors are least hashes, so their own first bits are mostly 0."""
-    return (mix(anchors * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+    """``MARK_BITS`` bits of each anchor.  Anchors are least hashes, so their own first bits are mostly 0."""
+    return mix(anchors * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MARK_BITS)
+
+
+def _places(marks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of each mark within its part's ``size`` (a power of two) bits."""
+    return marks & (size - 1), (marks >> 8) & (size - 1)
 
 
 def _pieces(raw: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -113,10 +120,10 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
     def packed(found: list[np.ndarray]) -> pd.DataFrame:
         marks = np.sort(np.concatenate(found))
         marks = marks[np.append(marks[2:] != marks[:-2], [True] * min(2, len(marks)))]  # twice says enough
-        part = marks // PART_SIZE
+        part = marks // np.uint64(PART_SIZE)
         cuts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
-        # First all high bytes, then the middle and the low ones: sorted numbers then compress well.
-        planes = (marks % PART_SIZE).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:]
+        # First all high bytes, then the next ones: sorted numbers then compress well.
+        planes = (marks % np.uint64(PART_SIZE)).astype(">u4").view(np.uint8).reshape(-1, 4)
         return pd.DataFrame({"part": part[cuts].astype(np.int64), "marks": [x.T.tobytes() for x in np.split(planes, cuts[1:])]})
 
     def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,9 +132,9 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
             for data, inside, text, starts, _ in _blocks(batch.iloc[:, 0], length):
                 anchors = _anchors(data, length, size)
                 new = np.flatnonzero(inside & np.append(True, (anchors[1:] != anchors[:-1]) | ~inside[:-1]))
-                of = text[np.searchsorted(starts, new, "right") - 1].astype(np.uint64) << np.uint64(32)
+                of = text[np.searchsorted(starts, new, "right") - 1].astype(np.uint64) << np.uint64(MARK_BITS)
                 marks = np.sort(of | _mark(anchors[new]))
-                found.append(marks[np.append(True, marks[1:] != marks[:-1])].astype(np.uint32))  # once for each text
+                found.append(marks[np.append(True, marks[1:] != marks[:-1])] & np.uint64((1 << MARK_BITS) - 1))  # once for each text
                 n += len(found[-1])
                 if n > MARKED_AT_ONCE:
                     yield packed(found)
@@ -136,30 +143,39 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
             yield packed(found)
 
     def merged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, twice, at = np.zeros(PART_SIZE, bool), np.zeros(PART_SIZE // PER_BIT, bool), None
+        held, at = [], None
 
-        def bits() -> pd.DataFrame:
-            return pd.DataFrame({"part": [at], "bits": [np.packbits(twice).tobytes()]})
+        def several() -> pd.DataFrame:
+            marks = np.sort(np.concatenate(held))
+            twice = marks[1:][marks[1:] == marks[:-1]]
+            twice = twice[np.append(True, twice[1:] != twice[:-1])[: len(twice)]]
+            return pd.DataFrame({"part": [at], "n": [len(twice)], "marks": [twice.tobytes()]})
 
         for batch in batches:
             for part, raw in zip(batch["part"], batch["marks"], strict=True):
                 if part != at:
-                    if at is not None:
-                        yield bits()
-                    at = part
-                    seen[:] = twice[:] = False
-                high, middle, low = np.frombuffer(raw, np.uint8).reshape(3, -1).astype(np.int32)
-                marks = (high << 16) | (middle << 8) | low
-                twice[marks[seen[marks]] // PER_BIT] = True
-                twice[marks[1:][marks[1:] == marks[:-1]] // PER_BIT] = True
-                seen[marks] = True
-        if at is not None:
-            yield bits()
+                    if held:
+                        yield several()
+                    held, at = [], part
+                held.append(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(">u4").ravel().astype(np.uint32))
+        if held:
+            yield several()
 
     marks = texts.mapInPandas(marked, "part long, marks binary").repartition("part").sortWithinPartitions("part")
-    bitmap = np.zeros((PARTS, PART_SIZE // PER_BIT // 8), np.uint8)
-    shared = materialize(marks.mapInPandas(merged, "part long, bits binary"))
-    for row in shared.collect():  # PARTS rows at most
+    shared = materialize(marks.mapInPandas(merged, "part long, n long, marks binary"))
+    wanted = (shared.agg(F.sum("n")).collect()[0][0] or 0) * BITS_PER_MARK // PARTS
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << wanted.bit_length()))
+
+    def bits(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, raw in zip(batch["part"], batch["marks"], strict=True):
+                told = np.zeros(size, bool)
+                for place in _places(np.frombuffer(raw, np.uint32), size):
+                    told[place] = True
+                yield pd.DataFrame({"part": [part], "bits": [np.packbits(told).tobytes()]})
+
+    bitmap = np.zeros((PARTS, size // 8), np.uint8)
+    for row in shared.where("n > 0").mapInPandas(bits, "part long, bits binary").collect():  # PARTS rows at most
         bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     discard(shared)
     return bitmap.ravel()
@@ -167,8 +183,15 @@ def _shared_anchors(texts: DataFrame, length: int, size: int) -> np.ndarray:
 
 def _shared(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Whether each anchor is in the bitmap."""
-    bit = _mark(anchors) // PER_BIT
-    return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+    marks, size = _mark(anchors).view(np.int64), len(bitmap) * 8 // PARTS
+    hit = np.arange(len(marks))
+    for place in (0, 1):
+        own = marks[hit]
+        bit = own // PART_SIZE * size + _places(own, size)[place]
+        hit = hit[(bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
+    found = np.zeros(len(marks), bool)
+    found[hit] = True
+    return found
 
 
 def _tables(rows: Iterable[tuple], columns: str, many: int) -> Iterator[pd.DataFrame]:

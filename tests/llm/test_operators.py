@@ -104,6 +104,13 @@ def test_repeated_passages_match_brute_force(spark, odd, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_different_anchors_do_not_pass_for_shared_ones(spark):
+    # Random letters, made up for the test: nothing in them repeats.
+    letters = np.random.default_rng(7).integers(97, 123, (8, 1 << 20), np.uint8)
+    texts = spark.createDataFrame([(bytearray(row.tobytes()),) for row in letters], "text binary")
+    assert np.unpackbits(repeats._shared_anchors(texts, 50, repeats.ANCHOR)).sum() <= 4
+
+
 def test_stretches_restore_the_arrays():
     arrays = [np.array(a) for a in ([5, 5], [5, 5], [1], [1, 2, 2, 1], [1, 1, 1])]
     ends, numbers = repeats._stretches(arrays)
