@@ -12,13 +12,15 @@ Every task holds the counts of the ``KEPT`` most frequent words; the texts' othe
 An id is written with three digits, predicted one after the other, so a prediction costs three
 softmaxes over one digit each.  Training predicts every word of every text in each round: each task takes gradient
 steps on its own texts from common weights, and the tasks' weights are averaged by how many words they saw.  A step
-changes only those rows of the large tables that its words use.
+changes only those rows of the large tables that its words use.  Probabilities of one digit at a time lie with the words
+along their last axis, so that numpy runs over long rows that stay in the processor's cache.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -58,15 +60,13 @@ def _unpacked(flat: np.ndarray, side: int) -> dict[str, np.ndarray]:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    """The probabilities of each row of logits."""
-    ones = np.ones(logits.shape[1], logits.dtype)
+    """The probabilities of each row of logits, as columns."""
+    found = np.empty(logits.shape[::-1], logits.dtype)
     with np.errstate(over="ignore", invalid="ignore"):
-        found = np.exp(logits)
-        total = found @ ones
+        total = np.exp(logits.T, out=found).sum(0)
     if not 1e-25 < total.min() <= total.max() < 1e25:  # some exponential may have left the range of its type
-        found = np.exp(logits - logits.max(1, keepdims=True))
-        total = found @ ones
-    found /= total[:, None]
+        total = np.exp(logits.T - logits.max(1), out=found).sum(0)
+    found /= total
     return found
 
 
@@ -77,9 +77,10 @@ class RowSteps:
         self.table, self.rate, self.moved = table, rate, np.full(len(table), 1e-12, np.float32)
 
     def apply(self, rows: np.ndarray, gradient: np.ndarray) -> None:
-        moved = self.moved.take(rows) + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        """Take a step for each of ``rows``; its gradient is a column of ``gradient``."""
+        moved = self.moved.take(rows) + np.einsum("ij,ij->j", gradient, gradient) / len(gradient)
         self.moved[rows] = moved
-        self.table[rows] = self.table.take(rows, 0) - gradient * (self.rate / np.sqrt(moved))[:, None]
+        self.table[rows] = self.table.take(rows, 0) - (gradient * (self.rate / np.sqrt(moved))).T
 
 
 def _word_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,14 +112,30 @@ class Vocabulary:
     def size(self) -> int:
         return self.side**DIGITS
 
+    @cached_property
+    def _begins(self) -> tuple[np.uint64, np.ndarray]:
+        """How far to shift a hash for its first bits, and where in ``words`` each value of those begins."""
+        bits = len(self.words).bit_length() + 1
+        shift = np.uint64(64 - bits)
+        sizes = np.bincount((self.words >> shift).view(np.int64), minlength=1 << bits)
+        return shift, np.cumsum(sizes) - sizes
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's id, and its place in ``words`` or -1."""
-        ids = self.shared + (hashes >> np.uint64(33)).astype(np.int64) % (self.size - self.shared)
+        ids = self.shared + (hashes >> np.uint64(33)).view(np.int64) % (self.size - self.shared)
         if not len(self.words):
             return ids, np.full(len(ids), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[at] == hashes
-        return np.where(known, self.ids[at], ids), np.where(known, at, -1)
+        # Hashes are spread evenly, so hardly any two words begin alike and the search ends after a few steps.
+        shift, begins = self._begins
+        last = len(self.words) - 1
+        at = np.minimum(begins.take((hashes >> shift).view(np.int64)), last)
+        before = np.flatnonzero((self.words.take(at) < hashes) & (at < last))
+        while len(before):
+            at[before] += 1
+            now = at[before]
+            before = before[(self.words.take(now) < hashes[before]) & (now < last)]
+        known = self.words.take(at) == hashes
+        return np.where(known, self.ids.take(at), ids), np.where(known, at, -1)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, DataFrame]:
@@ -166,36 +183,34 @@ class WindowModel:
 
     @staticmethod
     def contexts(words: Words, ids: np.ndarray) -> np.ndarray:
-        """Ids around every word; 0 where the text has no more words."""
-        out = np.zeros((len(ids), len(AROUND)), np.int64)
+        """Ids around every word, a row for each place; 0 where the text has no more words."""
+        out = np.zeros((len(AROUND), len(ids)), np.int64)
         for k, step in enumerate(AROUND):
             n = abs(step)
             same = words.row[n:] == words.row[:-n]
             if step < 0:
-                out[n:, k] = ids[:-n] * same
+                out[k, n:] = ids[:-n] * same
             else:
-                out[:-n, k] = ids[n:] * same
+                out[k, :-n] = ids[n:] * same
         return out
 
-    def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden values, the probabilities of all values of each digit after the target's digits before it,
-        where among them the target's own digits are, and the target without its last one and two digits."""
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs and hidden values, a row for each word."""
+        w = self.weights
+        x = w["embedding"].take(around.T, 0).reshape(around.shape[1], -1)
+        return x, np.tanh(x @ w["a"] + w["b"])
+
+    def digits(self, h: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each digit: the target's digits before it, the probabilities of all its values after those, and where
+        among them (flattened) the target's own is."""
         w, side = self.weights, self.vocabulary.side
-        x = w["embedding"].take(around, 0).reshape(len(around), -1)
-        h = np.tanh(x @ w["a"] + w["b"])
-        logits = (h @ w["out"]).reshape(-1, DIGITS, side)
-        logits[:, 0] += w["bias0"]
-        own = np.empty((len(target), DIGITS), np.int64)
-        before, begun = 0, []
+        before, order = np.zeros_like(target), np.arange(len(target))
         for k in range(DIGITS):
             now = target // side ** (DIGITS - 1 - k)
-            own[:, k] = now - before * side
-            if k < DIGITS - 1:
-                logits[:, k + 1] += w[f"bias{k + 1}"].take(now, 0)
-                begun.append(now)
+            logits = h @ w["out"][:, k * side : (k + 1) * side]
+            logits += w[f"bias{k}"].take(before, 0)
+            yield before, _softmax(logits), (now - before * side) * len(target) + order
             before = now
-        own += np.arange(0, own.size * side, side).reshape(own.shape)
-        return x, h, _softmax(logits.reshape(-1, side)), own, begun
 
     def log_likelihoods(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Words and summed log-probability per text, both 0 for NULL and empty texts, and the words taken as unseen."""
@@ -211,8 +226,10 @@ class WindowModel:
             around = self.contexts(words, ids)
             for start in range(0, len(ids), SCORED):
                 at = slice(start, start + SCORED)
-                _, _, found, own, _ = self.forward(around[at], ids[at])
-                share[at] += np.log(np.maximum(found.take(own), LEAST).prod(1, dtype=np.float64))
+                likely = np.ones(len(ids[at]))
+                for _, found, own in self.digits(self.hidden(around[:, at])[1], ids[at]):
+                    likely *= np.maximum(found.take(own), LEAST)
+                share[at] += np.log(likely)
             total += np.bincount(words.row, share, len(texts))
             count += np.bincount(words.row, minlength=len(texts))
         ends = np.searchsorted(np.concatenate(rows_of), np.arange(1, len(texts)))
@@ -241,7 +258,7 @@ def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) ->
     w, side, seen = model.weights, model.vocabulary.side, 0
     adam = Adam({k: w[k] for k in ("a", "b", "out", "bias0")}, rate)
     rows = {k: RowSteps(w[k], ROW_RATE * rate) for k in ("bias1", "bias2", "embedding")}
-    place, ones = np.zeros(model.vocabulary.size, np.int64), np.ones(BATCH, np.float32)
+    place, out = np.zeros(model.vocabulary.size, np.int64), np.empty(w["out"].shape[::-1], np.float32)
     for batch in batches:
         for words in word_blocks(batch.iloc[:, 0]):
             ids, _ = model.vocabulary.find(words.hash)
@@ -250,24 +267,30 @@ def _train(model: WindowModel, batches: Iterable[pd.DataFrame], rate: float) ->
             for start in range(0, len(chosen), BATCH):
                 at = chosen[start : start + BATCH]
                 at = at[np.argsort(ids[at])]  # words with the same first digits in one stretch
-                target, around = ids[at], contexts[at]
-                x, h, error, own, begun = model.forward(around, target)
-                error.ravel()[own] -= 1
-                error, flat = error.reshape(-1, DIGITS, side), error.reshape(len(at), -1)
-                back = (flat @ w["out"].T) * (1 - h * h)
-                adam.apply({"a": x.T @ back, "b": back.sum(0), "out": h.T @ flat, "bias0": (ones[: len(at)] @ flat)[None, :side]})
-                for k, before in enumerate(begun, 1):
-                    first = np.flatnonzero(np.diff(before, prepend=-1))
-                    rows[f"bias{k}"].apply(before[first], np.add.reduceat(error[:, k], first))
-                # Each id around gets a row of the sums: the place of its last occurrence stands for it.
-                near, order = around.ravel(), np.arange(around.size)
-                place[near] = order
-                used = near[place[near] == order]
+                target, around = ids[at], contexts.take(at, 1)
+                x, h = model.hidden(around)
+                back = np.zeros_like(h)
+                for k, (before, error, own) in enumerate(model.digits(h, target)):
+                    error.ravel()[own] -= 1
+                    of_digit = slice(k * side, (k + 1) * side)
+                    back += error.T @ w["out"].T[of_digit]
+                    out[of_digit] = error @ h
+                    if k:
+                        first = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+                        rows[f"bias{k}"].apply(before[first], np.add.reduceat(error, first, axis=1))
+                    else:
+                        bias0 = error.sum(1)[None]
+                back *= 1 - h * h
+                adam.apply({"a": x.T @ back, "b": back.sum(0), "out": out.T, "bias0": bias0})
+                inputs = (w["a"] @ back.T).reshape(len(AROUND), EMBEDDED, -1)
+                # Each id around gets a column of the sums.
+                met = np.zeros(len(place), bool)
+                met[around] = True
+                used = np.flatnonzero(met)
                 place[used] = np.arange(len(used))
-                inputs, near = (back @ w["a"].T).reshape(-1, EMBEDDED), place.take(near)
-                sums = np.empty((len(used), EMBEDDED), np.float32)
-                for column, values in enumerate(inputs.T.astype(np.float64, order="C")):
-                    sums[:, column] = np.bincount(near, values, len(used))
+                near, sums = place.take(around.ravel()), np.empty((EMBEDDED, len(used)), np.float32)
+                for k in range(EMBEDDED):
+                    sums[k] = np.bincount(near, inputs[:, k].ravel(), len(used))
                 rows["embedding"].apply(used, sums)
                 seen += len(at)
     return np.append(np.concatenate([w[k].ravel() for k in _shapes(side)]) * seen, seen)

@@ -343,3 +343,15 @@ def test_more_words_have_their_own_id_in_a_larger_corpus(spark):
 def test_training_predicts_every_word(empty):
     model = pseudo_likelihood.fit_window_model(empty)
     assert pseudo_likelihood._train(model, [pd.DataFrame({"text": [LONG, None, "a b"]})], 0.01)[-1] == 3002
+
+
+def test_words_are_found_whatever_their_hashes_begin_with():
+    # Made-up hashes: many begin alike, others stand at both ends.
+    words = np.array([0, *range(7, 90, 3), 1 << 40, 1 << 63, (1 << 64) - 2], np.uint64)
+    ids = np.arange(1, len(words) + 1)
+    v = pseudo_likelihood.Vocabulary(11, words, ids, np.zeros(len(words)), np.zeros(11**3))
+    asked = np.concatenate([words, words + np.uint64(1)])
+    place = {w: i for i, w in enumerate(words.tolist())}
+    found, at = v.find(asked)
+    assert at.tolist() == [place.get(w, -1) for w in asked.tolist()]
+    assert found[: len(words)].tolist() == ids.tolist() and found[len(words) :].min() >= v.shared
