@@ -6,6 +6,7 @@ import glob
 from pyspark.sql import functions as F
 
 from barhouse import schemas as S
+from barhouse.operators.dedup import keep_latest
 from barhouse.operators.symbols import repair_symbols
 from barhouse.plans import replay
 from barhouse.plans.warehouse import SYMBOLS_TOGETHER, Warehouse
@@ -62,3 +63,10 @@ def test_a_replay_sorts_small_partitions(spark):
     rows = spark.createDataFrame([_bar(1, i, "AAA") for i in range(3)], S.BAR_LOG).withColumn("load_day", F.lit(dt.date(2025, 1, 3)))
     width = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert f", {width})" in _plan(replay.day_summaries(rows))
+
+
+def test_a_task_that_reads_a_log_does_not_sort_its_part(spark):
+    log = spark.createDataFrame([_bar(batch, i, "AAA") for batch in (1, 2) for i in range(3)], S.BAR_LOG)
+    latest = keep_latest(log)
+    assert sorted((r["batch_id"], r["index"]) for r in latest.collect()) == [(2, 0), (2, 1), (2, 2)]
+    assert "Sort" not in _plan(keep_latest(log)).split("Exchange")[-1]
