@@ -11,12 +11,13 @@ from barhouse.operators.ordinal import global_ordinal, ordinal_within
 
 
 def first_appearance(raw: DataFrame) -> DataFrame:
-    """One row per symbol text with the smallest (batch_id, index) among its rows."""
-    return (
-        raw.where(F.col("currency").isNotNull())
-        .groupBy("currency")
-        .agg(F.min(F.struct("batch_id", "index")).alias("first"))
-    )
+    """One row per symbol text with the smallest (batch_id, index) among its rows.
+
+    Positions are compared in two steps, since Spark finds the least number of a group by hashing but has
+    to sort all rows for the least pair.
+    """
+    batches = raw.where(F.col("currency").isNotNull()).groupBy("currency", "batch_id").agg(F.min("index").alias("index"))
+    return batches.groupBy("currency").agg(F.min(F.struct("batch_id", "index")).alias("first"))
 
 
 def symbol_dimension(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.functions.measures import measure_value
-from barhouse.operators import marts
+from barhouse.operators import core, marts
 from tests.helpers import TS
 
 
@@ -26,3 +26,17 @@ def test_symbol_days_are_sorted_by_a_number_first(spark):
     days = marts.daily_state(spark.createDataFrame(rows, S.BAR_LOG))
     assert re.search(r"Sort \[\w+#\d+L ASC", _plan(days))  # Spark marks 64-bit numbers with an L
     assert days.where(F.col("total_volume") == 5).count() == 3 and "_hash" not in days.columns
+
+
+def test_exponents_names_and_suffixes_are_no_measures(spark):
+    texts = ["2e3", "0x1p3", "1f", "Infinity", "+-1", "1-", ".", "-", "\u0661", "-0.50"]  # made-up measures
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", measure_value("t").alias("v"))
+    assert [r.v for r in found.orderBy("i").collect()] == [None] * 9 + [-0.5]
+
+
+def test_first_appearances_are_found_without_sorting_the_bars(spark):
+    bars = [(2, 0, "AAA"), (1, 7, "AAA"), (1, 3, "AAA"), (1, 5, "BBB"), (3, 0, None)]  # made-up positions
+    rows = [(b, i, TS("2025-01-01 10:00:00"), s, "1", "1", "1", "1", "5") for b, i, s in bars]
+    found = core.first_appearance(spark.createDataFrame(rows, S.BAR_LOG))
+    assert {r.currency: tuple(r.first) for r in found.collect()} == {"AAA": (1, 3), "BBB": (1, 5)}
+    assert "Sort" not in _plan(found).split("Exchange")[-1]
