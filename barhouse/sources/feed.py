@@ -120,7 +120,9 @@ def fetch_quotes(plan: DataFrame, transport) -> DataFrame:
                 status, body = transport(symbol)
                 yield pd.DataFrame([(seq, batch, symbol, sent, status, body)], columns=S.QUOTE_PAYLOADS.fieldNames())
 
-    ordered = plan.repartition("shard_id").sortWithinPartitions("shard_id", "rn")
+    # A plan is small, so Spark would put all shards into one task unless their number is given.
+    side_by_side = 2 * plan.sparkSession.sparkContext.defaultParallelism
+    ordered = plan.repartition(side_by_side, "shard_id").sortWithinPartitions("shard_id", "rn")
     return materialize(ordered.mapInPandas(fetch, S.QUOTE_PAYLOADS))
 
 

@@ -2,11 +2,13 @@
 
 import re
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barhouse import schemas as S
 from barhouse.functions.measures import measure_value
 from barhouse.operators import core, marts
+from barhouse.sources import feed
 from tests.helpers import TS
 
 
@@ -40,3 +42,9 @@ def test_first_appearances_are_found_without_sorting_the_bars(spark):
     found = core.first_appearance(spark.createDataFrame(rows, S.BAR_LOG))
     assert {r.currency: tuple(r.first) for r in found.collect()} == {"AAA": (1, 3), "BBB": (1, 5)}
     assert "Sort" not in _plan(found).split("Exchange")[-1]
+
+
+def test_shards_are_requested_side_by_side(spark):
+    plan = spark.range(40).selectExpr("id request_seq", "1L batch_id", "id shard_id", "1 rn", "concat('S', id) requested_symbol")
+    found = feed.fetch_quotes(plan, lambda symbol: (200, str(TaskContext.get().partitionId())))  # made-up responses
+    assert found.count() == 40 and found.select("body").distinct().count() > 1
